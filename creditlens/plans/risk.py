@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,7 +21,7 @@ from creditlens.operators.snapshots import (
     SNAPSHOT_KEY, base_snapshots, period_changes, upsert_snapshots, valid_snapshots,
     validate_snapshots,
 )
-from creditlens.session import work_dir
+from creditlens.session import tune_for_scoring, work_dir
 from creditlens.sources.encodings import encoding_lookup, read_encodings as invert_doc
 from creditlens.sources.sinks import write_and_read, write_table
 from creditlens.sources.tables import read_table
@@ -47,24 +47,37 @@ class RiskModel:
 
 def load_risk_model(spark: SparkSession, root: str, version: str = DEFAULT_MODEL,
                     trees: DataFrame | None = None, docs: DataFrame | None = None) -> RiskModel:
+    tune_for_scoring(spark)
     trees = trees if trees is not None else read_table(spark, root, "model_trees")
     docs = docs if docs is not None else read_table(spark, root, "encoding_docs")
     return RiskModel(version, scoring.load_tree_model(trees, version),
                      encoding_lookup(invert_doc(docs, version)))
 
 
-def probability(df: DataFrame, model: RiskModel) -> Column:
-    """Unrounded delinquency probability of each row of a snapshot-shaped frame."""
+def with_probability(df: DataFrame, model: RiskModel, out: str = "probability",
+                     margin_out: str | None = None) -> DataFrame:
+    """Add the unrounded delinquency probability of each row of a snapshot-shaped frame.
+
+    Features are projected into their own columns first and the trees then
+    read those columns: keeping the stages apart stops the optimizer from
+    inlining every feature expression into every tree node.
+    """
     values = feat.feature_columns(df, model.lookup)
+    tmp = {f"__f{i}": c for i, c in enumerate(values.values())}
+    staged = df.withColumns(tmp)
+    refs = {n: F.col(f"__f{i}") for i, n in enumerate(values)}
     if model.trees.n_nodes <= scoring.MAX_EXPRESSION_NODES:
-        margin = scoring.margin_expression(model.trees, values)
+        margin = scoring.margin_expression(model.trees, refs)
     else:
-        margin = scoring.margin_udf(model.trees, model.names)(F.array(*values.values()))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+        margin = scoring.margin_udf(model.trees, model.names)(F.array(*refs.values()))
+    m = margin_out or "__margin"
+    staged = staged.withColumn(m, margin)
+    staged = staged.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(m))))
+    return staged.drop(*tmp, *([] if margin_out else [m]))
 
 
 def score(df: DataFrame, model: RiskModel, out: str = "probability") -> DataFrame:
-    return df.withColumn(out, probability(df, model))
+    return with_probability(df, model, out)
 
 
 # ---------------------------------------------------------------- stages
@@ -135,13 +148,8 @@ def prepare_features(spark: SparkSession, root: str, model_version: str = DEFAUL
 def score_risk(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
     """Margin and unrounded probability of every valid snapshot."""
     model = load_risk_model(spark, root, model_version)
-    valid = valid_current(spark, root)
-    values = feat.feature_columns(valid, model.lookup)
-    margin = scoring.margin_expression(model.trees, values) \
-        if model.trees.n_nodes <= scoring.MAX_EXPRESSION_NODES else \
-        scoring.margin_udf(model.trees, model.names)(F.array(*values.values()))
-    return (valid.select("customer_id", "quarter_order", margin.alias("margin"))
-            .withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))))
+    scored = with_probability(valid_current(spark, root), model, "probability", "margin")
+    return scored.select("customer_id", "quarter_order", "margin", "probability")
 
 
 def label_risk_query(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:

@@ -29,6 +29,7 @@ def local_session(cores: int = 8, app: str = "creditlens") -> SparkSession:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .getOrCreate()
     )
 
@@ -53,3 +54,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def tune_for_scoring(spark: SparkSession) -> None:
+    """Session settings that scoring plans need.
+
+    A compiled tree model and Python-style rounding are large conditional
+    expressions.  Catalyst's constraint propagation derives constraints from
+    every alias above a join, which grows combinatorially on such expressions
+    and can exhaust the driver's heap during optimisation, so it is switched
+    off.  It only infers extra ``IS NOT NULL`` filters; results do not change.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
