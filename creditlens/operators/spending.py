@@ -89,11 +89,16 @@ def join_peers(profiles: DataFrame, peers: DataFrame, group_col: str = "peer_gro
     return joined.withColumn("has_peers", F.coalesce(F.col("has_peers"), F.lit(False))).drop("__peer_key")
 
 
+def _pct_gap_decimal(value: Column, base: Column) -> Column:
+    """``(value - base) / base * 100`` as a decimal, null unless base > 0."""
+    # decimal(19,4) / decimal(18,4) keeps 19 fractional digits.
+    ratio = F.try_divide((value.cast(MONEY) - base.cast(MONEY)).cast("decimal(19,4)"), base.cast(MONEY))
+    return F.when(base > 0, ratio * 100)
+
+
 def _pct_gap(value: Column, base: Column) -> Column:
     """``(value - base) / base * 100`` as a double, null unless base > 0."""
-    # decimal(19,4) / decimal(18,4) keeps 19 fractional digits before the double conversion.
-    ratio = F.try_divide((value.cast(MONEY) - base.cast(MONEY)).cast("decimal(19,4)"), base.cast(MONEY))
-    return F.when(base > 0, (ratio * 100).cast("double"))
+    return _pct_gap_decimal(value, base).cast("double")
 
 
 def _direction(gap: Column) -> Column:
@@ -107,7 +112,8 @@ def with_total_gap(joined: DataFrame) -> DataFrame:
     peer_total = F.when(F.col("has_peers"), (peer_cats + peer_income).cast(MONEY))
     out = joined.withColumns({"peer_total": peer_total,
                               "__peer_total_excl": F.when(F.col("has_peers"), peer_cats)})
-    out = out.withColumns({"gap_pct": _pct_gap(F.col("total"), F.col("peer_total")),
+    out = out.withColumns({"gap_dec": _pct_gap_decimal(F.col("total"), F.col("peer_total")),
+                           "gap_pct": _pct_gap(F.col("total"), F.col("peer_total")),
                            "gap_pct_excl_income": _pct_gap(F.col("total"), F.col("__peer_total_excl"))})
     return out.withColumns({"direction": _direction(F.col("gap_pct")),
                             "direction_excl_income": _direction(F.col("gap_pct_excl_income"))}
@@ -119,7 +125,9 @@ def category_gap_array(joined: DataFrame) -> DataFrame:
     items = F.array(*[F.struct(
         F.lit(c).alias("category"), F.lit(i + 1).alias("ordinal"),
         F.col(c).cast(MONEY).alias("amount"), F.col(PEER_PREFIX + c).cast(MONEY).alias("peer_amount"),
-        _pct_gap(F.coalesce(F.col(c), F.lit(0).cast(MONEY)), F.col(PEER_PREFIX + c)).alias("gap_pct"))
+        _pct_gap(F.coalesce(F.col(c), F.lit(0).cast(MONEY)), F.col(PEER_PREFIX + c)).alias("gap_pct"),
+        _pct_gap_decimal(F.coalesce(F.col(c), F.lit(0).cast(MONEY)), F.col(PEER_PREFIX + c))
+        .alias("gap_dec"))
         for i, c in enumerate(PROFILE_COLUMNS)])
     return joined.withColumn("gaps", F.filter(items, lambda g: g["peer_amount"] > 0))
 
@@ -128,9 +136,10 @@ def with_top_gap(gapped: DataFrame) -> DataFrame:
     """The category with the largest absolute gap (lowest ordinal on ties), its signed gap, direction."""
     keyed = F.transform(F.col("gaps"), lambda g: F.struct(
         F.abs(g["gap_pct"]).alias("k"), (-g["ordinal"]).alias("o"),
-        g["category"].alias("category"), g["gap_pct"].alias("gap_pct")))
+        g["category"].alias("category"), g["gap_pct"].alias("gap_pct"), g["gap_dec"].alias("gap_dec")))
     top = F.array_max(keyed)
-    out = gapped.withColumns({"top_gap_category": top["category"], "top_gap_pct": top["gap_pct"]})
+    out = gapped.withColumns({"top_gap_category": top["category"], "top_gap_pct": top["gap_pct"],
+                              "top_gap_dec": top["gap_dec"]})
     return out.withColumn("top_gap_direction", F.when(F.col("top_gap_pct").isNull(), None)
                           .when(F.col("top_gap_pct") > 0, "MORE").otherwise("LESS"))
 
