@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions.rounding import format_fixed, format_grouped_decimal
+from creditlens.functions.rounding import format_fixed, format_grouped, format_grouped_decimal
 from creditlens.operators.commentary import chat
 from creditlens.operators.spending import PEER_PREFIX, PROFILE_COLUMNS
 
@@ -31,6 +31,13 @@ def _lines(*parts: Column) -> Column:
     return F.concat_ws("\n", *parts)
 
 
+def _money_text(df: DataFrame, col: str) -> Column:
+    """Comma-grouped whole amount: half-even for decimals, exact-binary rounding for doubles."""
+    if df.schema[col].dataType.typeName() == "decimal":
+        return format_grouped_decimal(F.col(col), 0)
+    return format_grouped(F.col(col), 0)
+
+
 def loan_prompts(loans: DataFrame, system: str = LOAN_SYSTEM) -> DataFrame:
     """Formatted loan facts and the system and user messages, one row per loan."""
     out = loans.withColumns({
@@ -39,8 +46,8 @@ def loan_prompts(loans: DataFrame, system: str = LOAN_SYSTEM) -> DataFrame:
         "progress_text": format_fixed(F.col("repayment_ratio"), 1),
         "probability_text": format_fixed(F.coalesce(F.col("delinquency_probability"), F.lit(0.0)), 2),
         "due_text": F.coalesce(F.col("next_due_date"), F.lit("")),
-        "remaining_text": format_grouped_decimal(F.col("remaining_principal"), 0),
-        "total_text": format_grouped_decimal(F.col("principal_amount"), 0),
+        "remaining_text": _money_text(loans, "remaining_principal"),
+        "total_text": _money_text(loans, "principal_amount"),
     })
     user = _lines(
         F.lit("Loan status:"),
