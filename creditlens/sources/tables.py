@@ -120,7 +120,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read a folder of ``name`` Parquet files as a stream with the declared schema."""
+    """Read ``<root>/<name>.parquet`` as a stream with the declared schema."""
     return (spark.readStream.schema(SCHEMAS[name])
+            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", max_files)
             .parquet(root))
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+    """Read a landing folder of Parquet files of table ``name`` as a stream."""
+    return (spark.readStream.schema(SCHEMAS[name])
+            .option("maxFilesPerTrigger", max_files)
+            .parquet(folder))
