@@ -45,13 +45,27 @@ class RiskModel:
         return feat.feature_names(self.lookup)
 
 
+_MODELS: dict[tuple[str, str, str], RiskModel] = {}
+
+
 def load_risk_model(spark: SparkSession, root: str, version: str = DEFAULT_MODEL,
                     trees: DataFrame | None = None, docs: DataFrame | None = None) -> RiskModel:
+    """Collect a model version (trees and dictionary) once per application, folder and version.
+
+    Stored model versions are immutable artifacts, so a loaded model is reused
+    by later jobs of the same application instead of being collected again.
+    """
     tune_for_scoring(spark)
-    trees = trees if trees is not None else read_table(spark, root, "model_trees")
-    docs = docs if docs is not None else read_table(spark, root, "encoding_docs")
-    return RiskModel(version, scoring.load_tree_model(trees, version),
-                     encoding_lookup(invert_doc(docs, version)))
+    key = (spark.sparkContext.applicationId, root, version)
+    if trees is None and docs is None and key in _MODELS:
+        return _MODELS[key]
+    trees_df = trees if trees is not None else read_table(spark, root, "model_trees")
+    docs_df = docs if docs is not None else read_table(spark, root, "encoding_docs")
+    model = RiskModel(version, scoring.load_tree_model(trees_df, version),
+                      encoding_lookup(invert_doc(docs_df, version)))
+    if trees is None and docs is None:
+        _MODELS[key] = model
+    return model
 
 
 def with_probability(df: DataFrame, model: RiskModel, out: str = "probability",
@@ -63,17 +77,16 @@ def with_probability(df: DataFrame, model: RiskModel, out: str = "probability",
     inlining every feature expression into every tree node.
     """
     values = feat.feature_columns(df, model.lookup)
-    tmp = {f"__f{i}": c for i, c in enumerate(values.values())}
-    staged = df.withColumns(tmp)
+    tmp = [c.alias(f"__f{i}") for i, c in enumerate(values.values())]
+    staged = df.select("*", *tmp)
     refs = {n: F.col(f"__f{i}") for i, n in enumerate(values)}
     if model.trees.n_nodes <= scoring.MAX_EXPRESSION_NODES:
         margin = scoring.margin_expression(model.trees, refs)
     else:
         margin = scoring.margin_udf(model.trees, model.names)(F.array(*refs.values()))
-    m = margin_out or "__margin"
-    staged = staged.withColumn(m, margin)
-    staged = staged.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(m))))
-    return staged.drop(*tmp, *([] if margin_out else [m]))
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    extra = [margin.alias(margin_out)] if margin_out else []
+    return staged.select(*[F.col(c) for c in df.columns], *extra, prob.alias(out))
 
 
 def score(df: DataFrame, model: RiskModel, out: str = "probability") -> DataFrame:
