@@ -73,48 +73,64 @@ def load_tree_model(model_trees: DataFrame, version: str) -> TreeModel:
     return model
 
 
-def _tree_expression(nodes: dict[int, Node], node_id: int, value: dict[str, Column],
+def _tree_expression(nodes: dict[int, Node], node_id: int | None, value: dict[str, Column],
                      depth: int = 0) -> Column:
-    node = nodes[node_id]
+    """Nested CASE for one (sub)tree.
+
+    Malformed tables are scored like a SQL walk of the node table would score
+    them: a missing child or a leaf without a value contributes 0, and a split
+    on an unknown feature or without a threshold takes the ``no`` branch.
+    """
+    node = nodes.get(node_id) if node_id is not None else None
+    if node is None:
+        return F.lit(0.0)
     if node.feature is None:
         return F.lit(float(node.leaf if node.leaf is not None else 0.0))
     if depth > 200:
-        raise ValueError("tree too deep for the expression scorer")
-    if node.feature not in value:
-        raise ValueError(f"model feature {node.feature!r} is not a prepared feature")
+        raise ValueError("tree too deep (or cyclic) for the expression scorer")
+    no = _tree_expression(nodes, node.no, value, depth + 1)
+    if node.feature not in value or node.threshold is None:
+        return no
     thr = float(np.float32(node.threshold))
     test = value[node.feature] < F.lit(thr).cast("float")
-    return F.when(test, _tree_expression(nodes, node.yes, value, depth + 1)).otherwise(
-        _tree_expression(nodes, node.no, value, depth + 1))
+    return F.when(test, _tree_expression(nodes, node.yes, value, depth + 1)).otherwise(no)
 
 
 def margin_expression(model: TreeModel, value: dict[str, Column]) -> Column:
     """Sum of reached leaves, as one Column over float32 feature columns."""
     terms = [_tree_expression(model.trees[t], 0, value) for t in sorted(model.trees)]
-    total = terms[0]
+    total = terms[0] if terms else F.lit(0.0)
     for t in terms[1:]:
         total = total + t
     return total.cast("double")
 
 
 def _flatten(model: TreeModel, names: list[str]):
-    """Arrays for vectorised traversal: per global node id, feature index, threshold, children, leaf."""
+    """Arrays for vectorised traversal, per global node id.
+
+    ``feat`` is the feature index of a split, -1 for a leaf and -2 for a split
+    that cannot be evaluated (unknown feature or no threshold), which follows
+    its ``no`` child like the expression scorer.  Missing children are -1.
+    """
     index = {n: i for i, n in enumerate(names)}
-    offsets, feat, thr, yes, no, leaf, roots = {}, [], [], [], [], [], []
+    feat, thr, yes, no, leaf, roots = [], [], [], [], [], []
     for t in sorted(model.trees):
-        base = len(feat)
         ids = sorted(model.trees[t])
-        offsets[t] = {nid: base + i for i, nid in enumerate(ids)}
-        roots.append(offsets[t][0])
+        base = len(feat)
+        where = {nid: base + i for i, nid in enumerate(ids)}
+        if 0 in where:
+            roots.append(where[0])
         for nid in ids:
             nd = model.trees[t][nid]
-            feat.append(-1 if nd.feature is None else index[nd.feature])
-            thr.append(np.float32(nd.threshold) if nd.threshold is not None else np.float32(0))
-            leaf.append(nd.leaf if nd.leaf is not None else 0.0)
-            yes.append(offsets[t].get(nd.yes, -1) if nd.yes is not None else -1)
-            no.append(offsets[t].get(nd.no, -1) if nd.no is not None else -1)
-    return (np.array(feat), np.array(thr, dtype=np.float32), np.array(yes), np.array(no),
-            np.array(leaf, dtype=np.float64), np.array(roots))
+            known = nd.feature in index and nd.threshold is not None
+            feat.append(-1 if nd.feature is None else (index[nd.feature] if known else -2))
+            thr.append(np.float32(nd.threshold) if known else np.float32(0))
+            leaf.append(float(nd.leaf) if (nd.feature is None and nd.leaf is not None) else 0.0)
+            yes.append(where.get(nd.yes, -1) if nd.yes is not None else -1)
+            no.append(where.get(nd.no, -1) if nd.no is not None else -1)
+    return (np.array(feat, dtype=np.int64), np.array(thr, dtype=np.float32),
+            np.array(yes, dtype=np.int64), np.array(no, dtype=np.int64),
+            np.array(leaf, dtype=np.float64), np.array(roots, dtype=np.int64))
 
 
 def margin_udf(model: TreeModel, names: list[str]):
@@ -129,15 +145,17 @@ def margin_udf(model: TreeModel, names: list[str]):
         total = np.zeros(len(x))
         for root in roots:
             cur = np.full(len(x), root)
+            alive = np.ones(len(x), dtype=bool)
             while True:
                 f = feat[cur]
-                inner = f >= 0
+                inner = alive & (f != -1)
                 if not inner.any():
                     break
-                go_yes = x[rows, np.where(inner, f, 0)] < thr[cur]
+                go_yes = (f >= 0) & (x[rows, np.where(f >= 0, f, 0)] < thr[cur])
                 nxt = np.where(go_yes, yes[cur], no[cur])
-                cur = np.where(inner, nxt, cur)
-            total += leaf[cur]
+                alive = alive & ~(inner & (nxt < 0))
+                cur = np.where(inner & (nxt >= 0), nxt, cur)
+            total += np.where(alive, leaf[cur], 0.0)
         return pd.Series(total)
 
     return _margin

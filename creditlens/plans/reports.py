@@ -149,11 +149,12 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
     borrowers = read_table(spark, root, "borrowers").select("customer_id").distinct()
     parts = []
     for name in ["card_txns", "quarter_snapshots", "loan_accounts", "scenario_changes"]:
-        ids = read_table(spark, root, name).select("customer_id")
-        orphans = ids.join(borrowers, "customer_id", "left_anti")
-        # Pre-aggregate per customer so a hot customer collapses before the count.
-        per_customer = orphans.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_customer.agg(
+        # Count rows per customer first: a customer holding a large share of a
+        # table collapses map-side to one row before the anti-join shuffles.
+        per_customer = (read_table(spark, root, name).groupBy("customer_id")
+                        .agg(F.count(F.lit(1)).alias("n")))
+        orphans = per_customer.join(borrowers, "customer_id", "left_anti")
+        parts.append(orphans.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"),
             F.count(F.lit(1)).alias("orphan_customers")))

@@ -54,3 +54,20 @@ def test_label_uses_unrounded_probability(spark):
     assert [r.delinquency_probability for r in rows] == [0.88, 0.88, 0.5]
     assert [r.delinquency_label for r in rows] == [0, 1, 0]
     assert {r.model_version for r in rows} == {"v"} and {r.threshold for r in rows} == {0.88}
+
+
+def test_malformed_trees_score_like_a_table_walk(spark):
+    # Made-up broken model: a split without a 'no' child, a leaf without a value,
+    # a split on a feature that is not prepared, and a tree without a root.
+    nodes = [("m", 0, 0, "a", 10.0, 1, None, None, 1.0),
+             ("m", 0, 1, None, None, None, None, None, None),
+             ("m", 1, 0, "zzz", 1.0, 1, 2, None, 1.0),
+             ("m", 1, 1, None, None, None, None, 5.0, None),
+             ("m", 1, 2, None, None, None, None, 0.5, None),
+             ("m", 2, 3, None, None, None, None, 9.0, None)]
+    model = scoring.load_tree_model(spark.createDataFrame(nodes, SCHEMAS["model_trees"]), "m")
+    df = spark.createDataFrame([(1.0,), (20.0,)], "a double").withColumn(
+        "features", F.array(F.col("a").cast("float")))
+    by_expr = [r.margin for r in scoring.score_features(df, model, ["a"]).collect()]
+    by_udf = [r.m for r in df.withColumn("m", scoring.margin_udf(model, ["a"])(F.col("features"))).collect()]
+    assert by_expr == [0.5, 0.5] and by_udf == [0.5, 0.5]
