@@ -23,8 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_D38 = "decimal(38,18)"
-_INT38 = "decimal(38,0)"
 _SPLITTER = 134217729.0  # 2**27 + 1, Veltkamp's splitting constant for doubles
 
 
@@ -34,73 +32,82 @@ def _split(v: float) -> tuple[float, float]:
     return hi, v - hi
 
 
-def round_exact(x: Column, places: int) -> Column:
-    """Round a double to ``places`` decimals like Python's ``round``; returns decimal(38, places).
+def _d(v: float) -> str:
+    """A double literal in Spark SQL."""
+    return f"{float(v)!r}D"
 
-    NaN and infinities give null; callers decide how to show them.  Ties are
-    resolved exactly for magnitudes below ``2**52 / 10**(places+1)``.
-    """
+
+def round_exact_sql(x: str, places: int) -> str:
+    """SQL text of ``round_exact``; ``x`` is a SQL expression of a double."""
     if places < 0 or places > 10:
         raise ValueError("places must be between 0 and 10")
-    x = x.cast("double")
-    a = F.abs(x)
-    d = a.try_cast(_D38)
-    scaled = d * F.lit(10 ** places).cast("decimal(12,0)")
-    low = F.floor(scaled)
-    tie = (scaled - low) == F.lit(0.5).cast("decimal(2,1)")
+    v = f"CAST(({x}) AS DOUBLE)"
+    a = f"abs({v})"
+    d = f"try_cast({a} AS DECIMAL(38,18))"
+    scaled = f"({d} * CAST({10 ** places} AS DECIMAL(12,0)))"
+    low = f"floor({scaled})"
+    tie = f"(({scaled} - {low}) = CAST(0.5 AS DECIMAL(2,1)))"
     c = float(10 ** (places + 1))
     c_hi, c_lo = _split(c)
-    ca = a * _SPLITTER
-    a_hi = ca - (ca - a)
-    a_lo = a - a_hi
-    p = a * c
-    err = ((a_hi * c_hi - p) + a_hi * c_lo + a_lo * c_hi) + a_lo * c_lo
-    diff = (p - (low * 10 + 5).cast("double")) + err
-    exact_range = a < (2.0 ** 52) / c
-    down = exact_range & ((diff < 0) | ((diff == 0) & ((low % 2) == 0)))
-    rounded = F.when(tie & down, low).otherwise(F.round(scaled, 0))
-    magnitude = (rounded.cast(f"decimal(38,{places})") / F.lit(10 ** places)).cast(
-        f"decimal(38,{places})")
-    finite = ~(F.isnan(x) | a.isin(float("inf")))
-    return F.when(finite & d.isNotNull(),
-                  F.when(x < 0, -magnitude).otherwise(magnitude).cast(f"decimal(38,{places})"))
-
-
-def round_double(x: Column, places: int) -> Column:
-    """Python's ``round(x, places)`` for a double column, as a double (NaN stays NaN)."""
-    x = x.cast("double")
-    return F.when(F.isnan(x) | F.abs(x).isin(float("inf")), x).otherwise(
-        round_exact(x, places).cast("double"))
-
-
-def _is_negative(x: Column) -> Column:
-    """True for negative doubles including -0.0 (atan2 keeps the sign of zero)."""
-    return (x < 0) | ((x == 0) & (F.atan2(x, F.lit(-1.0)) < 0))
-
-
-def format_fixed(x: Column, places: int) -> Column:
-    """Python's ``f"{x:.{places}f}"`` for a double: no grouping, 'nan'/'inf' spelled out."""
-    x = x.cast("double")
-    r = round_exact(x, places)
+    ca = f"({a} * {_d(_SPLITTER)})"
+    a_hi = f"({ca} - ({ca} - {a}))"
+    a_lo = f"({a} - {a_hi})"
+    prod = f"({a} * {_d(c)})"
+    err = (f"((({a_hi} * {_d(c_hi)} - {prod}) + {a_hi} * {_d(c_lo)} + {a_lo} * {_d(c_hi)})"
+           f" + {a_lo} * {_d(c_lo)})")
+    diff = f"(({prod} - CAST({low} * 10 + 5 AS DOUBLE)) + {err})"
+    down = f"({a} < {_d(2.0 ** 52 / c)} AND ({diff} < 0 OR ({diff} = 0 AND {low} % 2 = 0)))"
+    rounded = f"CASE WHEN {tie} AND {down} THEN {low} ELSE round({scaled}, 0) END"
+    magnitude = (f"CAST(CAST({rounded} AS DECIMAL(38,{places})) / {10 ** places} "
+                 f"AS DECIMAL(38,{places}))")
+    finite = f"(NOT (isnan({v}) OR {a} = double('inf')) AND {d} IS NOT NULL)"
+    return (f"CASE WHEN {finite} THEN CAST(CASE WHEN {v} < 0 THEN -{magnitude} ELSE {magnitude} END "
+            f"AS DECIMAL(38,{places})) END")
+
+
+def round_exact(x: str, places: int) -> Column:
+    """Round a double (SQL expression ``x``) like Python's ``round``; returns decimal(38, places).
+
+    NaN and infinities give null; callers decide how to show them.  Ties are
+    resolved exactly for magnitudes below ``2**52 / 10**(places+1)``.
+    """
+    return F.expr(round_exact_sql(x, places))
+
+
+def round_double_sql(x: str, places: int) -> str:
+    v = f"CAST(({x}) AS DOUBLE)"
+    return (f"CASE WHEN isnan({v}) OR abs({v}) = double('inf') THEN {v} "
+            f"ELSE CAST({round_exact_sql(x, places)} AS DOUBLE) END")
+
+
+def round_double(x: str, places: int) -> Column:
+    """Python's ``round(x, places)`` for a double SQL expression, as a double (NaN stays NaN)."""
+    return F.expr(round_double_sql(x, places))
+
+
+def _special(v: str, body: str) -> str:
+    """Python's spelling of NaN and infinities, and the sign of negative values (also -0.0)."""
+    negative = f"({v} < 0 OR ({v} = 0 AND atan2({v}, -1.0D) < 0))"
+    return (f"CASE WHEN isnan({v}) THEN 'nan' WHEN {v} = double('inf') THEN 'inf' "
+            f"WHEN {v} = double('-inf') THEN '-inf' "
+            f"WHEN {negative} THEN concat('-', {body}) ELSE {body} END")
+
+
+def format_fixed(x: str, places: int) -> Column:
+    """Python's ``f"{x:.{places}f}"`` for a double SQL expression: no grouping."""
+    if places > 6:
+        raise ValueError("at most 6 places")
+    v = f"CAST(({x}) AS DOUBLE)"
     # Decimal text keeps exactly ``places`` digits (plain notation up to 6 places).
-    body = F.abs(r).cast("string")
-    text = F.when(_is_negative(x), F.concat(F.lit("-"), body)).otherwise(body)
-    return (F.when(F.isnan(x), F.lit("nan"))
-            .when(x == float("inf"), F.lit("inf"))
-            .when(x == float("-inf"), F.lit("-inf"))
-            .otherwise(text))
-
-
-def format_grouped(x: Column, places: int = 0) -> Column:
-    """Python's ``f"{x:,.{places}f}"`` for a double: comma groups, exact-binary rounding."""
-    x = x.cast("double")
-    r = round_exact(x, places)
-    body = F.format_number(F.abs(r), places)
-    text = F.when(_is_negative(x), F.concat(F.lit("-"), body)).otherwise(body)
-    return (F.when(F.isnan(x), F.lit("nan"))
-            .when(x == float("inf"), F.lit("inf"))
-            .when(x == float("-inf"), F.lit("-inf"))
-            .otherwise(text))
+    body = f"CAST(abs({round_exact_sql(x, places)}) AS STRING)"
+    return F.expr(_special(v, body))
+
+
+def format_grouped(x: str, places: int = 0) -> Column:
+    """Python's ``f"{x:,.{places}f}"`` for a double SQL expression: comma groups."""
+    v = f"CAST(({x}) AS DOUBLE)"
+    body = f"format_number(abs({round_exact_sql(x, places)}), {places})"
+    return F.expr(_special(v, body))
 
 
 def format_grouped_decimal(x: Column, places: int = 0) -> Column:

@@ -27,16 +27,24 @@ def feature_names(lookup: dict[str, dict[str, int]]) -> list[str]:
     return names + list(TREND_FIELDS)
 
 
-def _literal_map(entries: dict[str, int]) -> Column:
-    flat = []
-    for label, code in entries.items():
-        flat += [F.lit(label), F.lit(code)]
-    return F.create_map(*flat)
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def encoded(col: str, entries: dict[str, int]) -> Column:
+def _literal_map_sql(entries: dict[str, int]) -> str:
+    if not entries:
+        return "map()"
+    return "map(" + ", ".join(f"{sql_string(k)}, {int(v)}" for k, v in entries.items()) + ")"
+
+
+def encoded_sql(col: str, entries: dict[str, int]) -> str:
     """Integer code of the exactly equal label; unseen or null gives -1."""
-    return F.coalesce(F.try_element_at(_literal_map(entries), F.col(col)), F.lit(-1))
+    return f"coalesce(try_element_at({_literal_map_sql(entries)}, `{col}`), -1)"
+
+
+def encoded(col: str, entries: dict[str, int]) -> Column:
+    return F.expr(encoded_sql(col, entries))
 
 
 def encode_categories(df: DataFrame, lookup: dict[str, dict[str, int]]) -> DataFrame:
@@ -49,27 +57,26 @@ def encode_categories(df: DataFrame, lookup: dict[str, dict[str, int]]) -> DataF
     return df.withColumns(cols) if cols else df
 
 
-def numeric_value(df: DataFrame, name: str, lookup: dict[str, dict[str, int]]) -> Column:
+def numeric_value_sql(df: DataFrame, name: str, lookup: dict[str, dict[str, int]]) -> str:
     """A feature as a double: dictionary code, number, or numeric text; else null."""
     if name in lookup and name in df.columns:
-        return encoded(name, lookup[name]).cast("double")
-    dtype = df.schema[name].dataType.simpleString()
-    col = F.col(name)
-    if dtype == "string":
-        return F.when(col.rlike(_NUMERIC_TEXT), F.trim(col).try_cast("double"))
-    return col.cast("double")
+        return f"CAST({encoded_sql(name, lookup[name])} AS DOUBLE)"
+    if df.schema[name].dataType.simpleString() == "string":
+        return (f"CASE WHEN `{name}` RLIKE {sql_string(_NUMERIC_TEXT)} "
+                f"THEN try_cast(trim(`{name}`) AS DOUBLE) END")
+    return f"CAST(`{name}` AS DOUBLE)"
 
 
-def as_float32(value: Column) -> Column:
+def float32_sql(value: str) -> str:
     """Replace null, NaN and +-infinity with 0, then round to the nearest float32."""
-    v = value.cast("double")
-    bad = v.isNull() | F.isnan(v) | F.abs(v).isin(float("inf"))
-    return F.when(bad, F.lit(0.0)).otherwise(v).cast("float")
+    v = f"({value})"
+    return (f"CAST(CASE WHEN {v} IS NULL OR isnan({v}) OR abs({v}) = double('inf') "
+            f"THEN 0.0D ELSE {v} END AS FLOAT)")
 
 
 def feature_columns(df: DataFrame, lookup: dict[str, dict[str, int]]) -> dict[str, Column]:
     """Ordered float32 feature columns keyed by feature name."""
-    return {n: as_float32(numeric_value(df, n, lookup)) for n in feature_names(lookup)}
+    return {n: F.expr(float32_sql(numeric_value_sql(df, n, lookup))) for n in feature_names(lookup)}
 
 
 def prepare_features(df: DataFrame, lookup: dict[str, dict[str, int]],

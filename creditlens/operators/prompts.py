@@ -35,16 +35,16 @@ def _money_text(df: DataFrame, col: str) -> Column:
     """Comma-grouped whole amount: half-even for decimals, exact-binary rounding for doubles."""
     if df.schema[col].dataType.typeName() == "decimal":
         return format_grouped_decimal(F.col(col), 0)
-    return format_grouped(F.col(col), 0)
+    return format_grouped(f"`{col}`", 0)
 
 
 def loan_prompts(loans: DataFrame, system: str = LOAN_SYSTEM) -> DataFrame:
     """Formatted loan facts and the system and user messages, one row per loan."""
     out = loans.withColumns({
         "name_text": F.coalesce(F.col("loan_name"), F.lit(DEFAULT_LOAN_NAME)),
-        "rate_text": format_fixed(F.col("interest_rate"), 2),
-        "progress_text": format_fixed(F.col("repayment_ratio"), 1),
-        "probability_text": format_fixed(F.coalesce(F.col("delinquency_probability"), F.lit(0.0)), 2),
+        "rate_text": format_fixed("interest_rate", 2),
+        "progress_text": format_fixed("repayment_ratio", 1),
+        "probability_text": format_fixed("coalesce(delinquency_probability, 0.0D)", 2),
         "due_text": F.coalesce(F.col("next_due_date"), F.lit("")),
         "remaining_text": _money_text(loans, "remaining_principal"),
         "total_text": _money_text(loans, "principal_amount"),

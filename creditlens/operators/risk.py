@@ -10,30 +10,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions.rounding import round_double, round_exact
+from creditlens.functions.rounding import round_double, round_double_sql, round_exact
 from creditlens.operators.scoring import THRESHOLD, label_expression
 
 
 def label_risk(scored: DataFrame, model_version: str, threshold: float = THRESHOLD) -> DataFrame:
     """Prediction fields from ``probability``: rounded probability, label, threshold, version."""
     return scored.withColumns({
-        "delinquency_probability": round_double(F.col("probability"), 4),
+        "delinquency_probability": round_double("probability", 4),
         "delinquency_label": label_expression(F.col("probability"), threshold),
         "threshold": F.lit(float(threshold)),
         "model_version": F.lit(model_version),
     })
 
 
-def spending_ratio(spending: Column, salary: Column) -> Column:
-    """``spending / salary`` in doubles, rounded to 2 places like Python; 0 when salary is 0 or null."""
-    s = F.coalesce(spending.cast("double"), F.lit(0.0))
-    pay = salary.cast("double")
-    return F.when(pay.isNull() | (pay == 0), F.lit(0.0)).otherwise(round_double(s / pay, 2))
+def spending_ratio(spending: str, salary: str) -> Column:
+    """``spending / salary`` in doubles, rounded to 2 places like Python; 0 when salary is 0 or null.
 
+    Both arguments are column names.
+    """
+    s = f"coalesce(CAST(`{spending}` AS DOUBLE), 0.0D)"
+    pay = f"CAST(`{salary}` AS DOUBLE)"
+    return F.expr(f"CASE WHEN {pay} IS NULL OR {pay} = 0 THEN 0.0D "
+                  f"ELSE {round_double_sql(f'{s} / {pay}', 2)} END")
 
-def ratio_percent(ratio: Column) -> Column:
-    """Spending ratio times 100 as a whole number, nearest (Python's ``f"{r*100:.0f}"``)."""
-    return round_exact(ratio * 100, 0).cast("int")
+
+def ratio_percent(ratio: str) -> Column:
+    """Spending ratio (a column name) times 100 as a whole number, nearest (``f"{r*100:.0f}"``)."""
+    return round_exact(f"`{ratio}` * 100", 0).cast("int")
 
 
 def reason_code(label: Column, ratio: Column, balance: Column, salary: Column) -> Column:
@@ -61,8 +65,8 @@ def explanation_text(reason: Column, pct: Column) -> Column:
 def explain_risk(labelled: DataFrame, spending: str = "TOT_USE_AM", salary: str = "salary",
                  balance: str = "balance") -> DataFrame:
     """Add ``spending_ratio``, ``ratio_pct``, ``reason`` and ``explanation`` from raw inputs."""
-    out = labelled.withColumn("spending_ratio", spending_ratio(F.col(spending), F.col(salary)))
-    out = out.withColumn("ratio_pct", ratio_percent(F.col("spending_ratio")))
+    out = labelled.withColumn("spending_ratio", spending_ratio(spending, salary))
+    out = out.withColumn("ratio_pct", ratio_percent("spending_ratio"))
     out = out.withColumn("reason", reason_code(F.col("delinquency_label"), F.col("spending_ratio"),
                                                F.col(balance), F.col(salary)))
     return out.withColumn("explanation", explanation_text(F.col("reason"), F.col("ratio_pct")))

@@ -73,9 +73,9 @@ def load_tree_model(model_trees: DataFrame, version: str) -> TreeModel:
     return model
 
 
-def _tree_expression(nodes: dict[int, Node], node_id: int | None, value: dict[str, Column],
-                     depth: int = 0) -> Column:
-    """Nested CASE for one (sub)tree.
+def _tree_sql(nodes: dict[int, Node], node_id: int | None, value: dict[str, str],
+              depth: int = 0) -> str:
+    """SQL ``CASE`` text of one (sub)tree over float32 feature expressions.
 
     Malformed tables are scored like a SQL walk of the node table would score
     them: a missing child or a leaf without a value contributes 0, and a split
@@ -83,26 +83,28 @@ def _tree_expression(nodes: dict[int, Node], node_id: int | None, value: dict[st
     """
     node = nodes.get(node_id) if node_id is not None else None
     if node is None:
-        return F.lit(0.0)
+        return "0.0D"
     if node.feature is None:
-        return F.lit(float(node.leaf if node.leaf is not None else 0.0))
+        return f"{float(node.leaf if node.leaf is not None else 0.0)!r}D"
     if depth > 200:
         raise ValueError("tree too deep (or cyclic) for the expression scorer")
-    no = _tree_expression(nodes, node.no, value, depth + 1)
+    no = _tree_sql(nodes, node.no, value, depth + 1)
     if node.feature not in value or node.threshold is None:
         return no
-    thr = float(np.float32(node.threshold))
-    test = value[node.feature] < F.lit(thr).cast("float")
-    return F.when(test, _tree_expression(nodes, node.yes, value, depth + 1)).otherwise(no)
+    thr = repr(float(np.float32(node.threshold)))
+    yes = _tree_sql(nodes, node.yes, value, depth + 1)
+    return f"CASE WHEN {value[node.feature]} < CAST('{thr}' AS FLOAT) THEN {yes} ELSE {no} END"
 
 
-def margin_expression(model: TreeModel, value: dict[str, Column]) -> Column:
-    """Sum of reached leaves, as one Column over float32 feature columns."""
-    terms = [_tree_expression(model.trees[t], 0, value) for t in sorted(model.trees)]
-    total = terms[0] if terms else F.lit(0.0)
-    for t in terms[1:]:
-        total = total + t
-    return total.cast("double")
+def margin_sql(model: TreeModel, value: dict[str, str]) -> str:
+    """Sum of reached leaves as SQL text over float32 feature expressions."""
+    terms = [_tree_sql(model.trees[t], 0, value) for t in sorted(model.trees)]
+    return "CAST(" + (" + ".join(f"({t})" for t in terms) if terms else "0.0D") + " AS DOUBLE)"
+
+
+def margin_expression(model: TreeModel, value: dict[str, str]) -> Column:
+    """Sum of reached leaves as one Column; ``value`` maps features to SQL expressions."""
+    return F.expr(margin_sql(model, value))
 
 
 def _flatten(model: TreeModel, names: list[str]):
@@ -165,7 +167,7 @@ def score_features(df: DataFrame, model: TreeModel, names: list[str],
                    features_col: str = "features") -> DataFrame:
     """Add ``margin`` and ``probability`` to a frame holding ``features array<float>``."""
     if model.n_nodes <= MAX_EXPRESSION_NODES:
-        value = {n: F.col(features_col)[i] for i, n in enumerate(names)}
+        value = {n: f"`{features_col}`[{i}]" for i, n in enumerate(names)}
         margin = margin_expression(model, value)
     else:
         margin = margin_udf(model, names)(F.col(features_col))

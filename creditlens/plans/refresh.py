@@ -52,7 +52,7 @@ def daily_risk_refresh(spark: SparkSession, root: str, model_version: str = DEFA
     def build_what_if() -> DataFrame:
         base = latest_by_key(valid_snapshots(validated), ["customer_id"], "quarter_order")
         base = whatif.with_probability(base, model, "__p")
-        base = base.withColumn("base_risk_score", whatif.round_double(F.col("__p"), 4)).drop("__p")
+        base = base.withColumn("base_risk_score", whatif.round_double("__p", 4)).drop("__p")
         sums = whatif.sum_changes(spark, root)
         return whatif.what_if_frame(base, sums, model).select(*whatif.WHAT_IF_COLUMNS)
 

@@ -79,11 +79,12 @@ def with_probability(df: DataFrame, model: RiskModel, out: str = "probability",
     values = feat.feature_columns(df, model.lookup)
     tmp = [c.alias(f"__f{i}") for i, c in enumerate(values.values())]
     staged = df.select("*", *tmp)
-    refs = {n: F.col(f"__f{i}") for i, n in enumerate(values)}
+    refs = {n: f"`__f{i}`" for i, n in enumerate(values)}
     if model.trees.n_nodes <= scoring.MAX_EXPRESSION_NODES:
         margin = scoring.margin_expression(model.trees, refs)
     else:
-        margin = scoring.margin_udf(model.trees, model.names)(F.array(*refs.values()))
+        margin = scoring.margin_udf(model.trees, model.names)(
+            F.array(*[F.col(f"__f{i}") for i in range(len(refs))]))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     extra = [margin.alias(margin_out)] if margin_out else []
     return staged.select(*[F.col(c) for c in df.columns], *extra, prob.alias(out))
@@ -177,7 +178,7 @@ def risk_spending_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Spending-to-salary ratio of each valid snapshot, as used to explain predictions."""
     return valid_current(spark, root).select(
         "customer_id", "quarter_order",
-        spending_ratio(F.col("TOT_USE_AM"), F.col("salary")).alias("spending_ratio"))
+        spending_ratio("TOT_USE_AM", "salary").alias("spending_ratio"))
 
 
 def explain_risk_query(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from creditlens.functions.rounding import format_fixed, format_grouped, round_double
 
@@ -17,9 +16,9 @@ def test_round_and_format_match_python(spark):
     values += [rng.random() for _ in range(2000)]
     values += [a / b for a in range(1, 60) for b in range(1, 40)]
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    rows = df.select("x", round_double(F.col("x"), 2).alias("r2"), round_double(F.col("x"), 4).alias("r4"),
-                     format_fixed(F.col("x"), 2).alias("f2"), format_fixed(F.col("x"), 1).alias("f1"),
-                     format_grouped(F.col("x"), 0).alias("g0")).collect()
+    rows = df.select("x", round_double("x", 2).alias("r2"), round_double("x", 4).alias("r4"),
+                     format_fixed("x", 2).alias("f2"), format_fixed("x", 1).alias("f1"),
+                     format_grouped("x", 0).alias("g0")).collect()
     for r in rows:
         x = r.x
         if x != x:
