@@ -10,6 +10,8 @@ is the latest entry per key, so unchanged keys are never rewritten.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from creditlens.plans.risk import (
     predictions,
 )
 from creditlens.session import work_dir
-from creditlens.sources.sinks import read_text, table_done, write_table, write_text
+from creditlens.sources.sinks import (
+    append_attempt, is_committed, path_exists, read_latest, stage, write_marker,
+)
 from creditlens.sources.tables import read_table
 
 STAGES = ["current_snapshots", "quarantine", "predictions", "what_if", "latest_risk"]
@@ -37,10 +41,8 @@ def daily_risk_refresh(spark: SparkSession, root: str, model_version: str = DEFA
     model = load_risk_model(spark, root, model_version)
     path = {s: f"{out_dir}/{s}" for s in STAGES}
 
-    def run(stage: str, build) -> DataFrame:
-        if not table_done(spark, path[stage]):
-            write_table(build(), path[stage])
-        return spark.read.parquet(path[stage])
+    def run(name: str, build) -> DataFrame:
+        return stage(spark, path[name], build)
 
     current = run("current_snapshots",
                   lambda: upsert_snapshots(read_table(spark, root, "quarter_snapshots")))
@@ -59,9 +61,9 @@ def daily_risk_refresh(spark: SparkSession, root: str, model_version: str = DEFA
     run("what_if", build_what_if)
     run("latest_risk", lambda: latest_customer_risk_from(preds))
     counts = None
-    for stage in STAGES:
-        c = spark.read.parquet(path[stage]).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(stage).alias("stage"), "rows")
+    for name in STAGES:
+        c = read_latest(spark, path[name]).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("stage"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
@@ -91,10 +93,9 @@ def incremental_rescoring(spark: SparkSession, root: str, model_version: str = D
     cutoffs = cutoffs if cutoffs is not None else default_cutoffs(snaps)
     bounds = [None, *cutoffs, None]
     progress = f"{out_dir}/progress"
-    done = int(read_text(spark, progress) or -1)
     log_path, pred_path = f"{out_dir}/snapshot_log", f"{out_dir}/prediction_log"
     for i in range(len(bounds) - 1):
-        if i <= done:
+        if is_committed(spark, f"{progress}/load_id={i}"):
             continue
         lo, hi = bounds[i], bounds[i + 1]
         cond = F.lit(True)
@@ -102,9 +103,9 @@ def incremental_rescoring(spark: SparkSession, root: str, model_version: str = D
             cond = cond & (F.col("__t") > lo)
         if hi is not None:
             cond = cond & (F.col("__t") <= hi)
-        load = snaps.filter(cond).drop("__t").withColumn("load_id", F.lit(i))
-        write_table(load, f"{log_path}/load_id={i}")
-        history = spark.read.parquet(log_path)
+        load = snaps.filter(cond).drop("__t")
+        append_attempt(load, f"{log_path}/load_id={i}")
+        history = spark.read.parquet(log_path).drop("attempt")
         changed = load.select(*SNAPSHOT_KEY).distinct()
         current = upsert_snapshots(history.join(changed, SNAPSHOT_KEY, "left_semi").drop("load_id"))
         validated = validate_snapshots(current)
@@ -115,9 +116,13 @@ def incremental_rescoring(spark: SparkSession, root: str, model_version: str = D
             deleted.withColumns({"delinquency_probability": F.lit(None).cast("double"),
                                  "delinquency_label": F.lit(None).cast("int"),
                                  "deleted": F.lit(True)}))
-        write_table(entries.withColumn("load_id", F.lit(i)), f"{pred_path}/load_id={i}")
-        write_text(spark, progress, str(i))
-    log = spark.read.parquet(pred_path)
+        append_attempt(entries, f"{pred_path}/load_id={i}")
+        write_marker(spark, f"{progress}/load_id={i}")
+    if not path_exists(spark, pred_path):
+        return spark.createDataFrame([], "customer_id bigint, quarter_order int, "
+                                         "delinquency_probability double, delinquency_label int, "
+                                         "loaded_at timestamp")
+    log = spark.read.parquet(pred_path).drop("attempt")
     view = latest_by_key(log, SNAPSHOT_KEY, "load_id")
     return view.filter(~F.col("deleted")).select(
         *SNAPSHOT_KEY, "delinquency_probability", "delinquency_label", "loaded_at")
@@ -130,5 +135,6 @@ def prediction_records_export(spark: SparkSession, root: str, model_version: str
     fields = ["customer_id", "BAS_YH", "delinquency_probability", "delinquency_label", "threshold",
               "model_version", "explanation"]
     records = predictions(spark, root, model_version).select(*fields)
-    records.write.mode("overwrite").json(f"{out_dir}/records")
-    return spark.read.schema(records.schema).json(f"{out_dir}/records")
+    path = f"{out_dir}/records/version-{uuid.uuid4().hex}"
+    records.write.mode("errorifexists").json(path)
+    return spark.read.schema(records.schema).json(path)

@@ -1,14 +1,31 @@
-"""Writing tables so that a job can stop and resume.
-
-A table is a Parquet folder written through Spark's commit protocol: the
-``_SUCCESS`` marker appears only after every task's output is committed, so a
-folder without it is an interrupted write and is simply written again.
+"""Write-once table versions, so that jobs can stop, resume and re-run without deleting anything.
+
+A table lives in a base folder.  Every write creates a new version folder
+inside it (``version-<time>-<id>``) through Spark's commit protocol, whose
+``_SUCCESS`` marker appears only after all task output is committed.  Readers
+take the newest committed version; an interrupted write leaves an
+uncommitted folder that readers ignore.  Nothing is ever overwritten or
+removed, so a re-run cannot destroy an earlier result.
+
+Logs (incremental loads, stream batches) add one ``attempt=<time>-<id>``
+partition per write below their own key partition; a retried write adds an
+identical attempt, which the latest-per-key views collapse.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION_PREFIX = "version-"
+
+
+def _stamp() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:12]
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -22,33 +39,81 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def table_done(spark: SparkSession, path: str) -> bool:
-    """True when a table folder was completely written (its commit marker exists)."""
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a folder was completely written (its commit marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+def _children(spark: SparkSession, base: str) -> list[str]:
+    fs, hpath = _fs_path(spark, base)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest committed version of a table, or None."""
+    versions = [n for n in _children(spark, base) if n.startswith(VERSION_PREFIX)]
+    for name in reversed(versions):
+        path = f"{base.rstrip('/')}/{name}"
+        if is_committed(spark, path):
+            return path
+    return None
+
+
+def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``base``; returns the version path."""
+    path = f"{base.rstrip('/')}/{VERSION_PREFIX}{_stamp()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return path
+
 
+def write_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+    return write_version(df, base, partition_by)
 
-def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a table and read it back, cutting the lineage at the written files."""
-    write_table(df, path, partition_by)
+
+def write_and_read(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a new version and read it back, cutting the lineage at the written files."""
+    path = write_version(df, base, partition_by)
     return df.sparkSession.read.parquet(path)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file (a progress marker); None when absent."""
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path).collect()
-    return "\n".join(r[0] for r in rows)
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    path = latest_version(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {base}")
+    return spark.read.parquet(path)
+
+
+def stage(spark: SparkSession, base: str, build: Callable[[], DataFrame],
+          partition_by: list[str] | None = None) -> DataFrame:
+    """A restartable stage: reuse the committed table at ``base`` or build and write it once."""
+    path = latest_version(spark, base)
+    if path is None:
+        path = write_version(build(), base, partition_by)
+    return spark.read.parquet(path)
+
+
+def append_attempt(df: DataFrame, partition: str, partition_by: list[str] | None = None) -> str:
+    """Add one write attempt below a log partition (``.../key=value``)."""
+    path = f"{partition.rstrip('/')}/attempt={_stamp()}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def has_committed_attempt(spark: SparkSession, partition: str) -> bool:
+    """True when some attempt below a log partition was completely written."""
+    return any(is_committed(spark, f"{partition.rstrip('/')}/{n}")
+               for n in _children(spark, partition) if n.startswith("attempt="))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a progress marker) atomically via the commit protocol."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Record progress as an (empty) committed table at ``path`` if not recorded yet."""
+    if not is_committed(spark, path):
+        spark.range(0).write.mode("errorifexists").parquet(path)

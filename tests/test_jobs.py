@@ -38,7 +38,9 @@ def test_dictionary_round_trip_and_export(spark, sf0001, scratch):
     assert codes == list(range(len(codes)))
     export = refresh.prediction_records_export(spark, sf0001, out_dir=os.path.join(scratch, "x"))
     assert export.count() == risk.predictions(spark, sf0001).count()
-    files = [f for f in os.listdir(os.path.join(scratch, "x", "records")) if f.endswith(".json")]
-    record = json.loads(open(os.path.join(scratch, "x", "records", files[0])).readline())
+    records = os.path.join(scratch, "x", "records")
+    folder = os.path.join(records, os.listdir(records)[0])
+    files = [f for f in os.listdir(folder) if f.endswith(".json")]
+    record = json.loads(open(os.path.join(folder, files[0])).readline())
     assert isinstance(record["delinquency_probability"], float)
     assert isinstance(record["delinquency_label"], int)
