@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import transactions as tx
 from creditlens.plans.risk import current_snapshots
 from creditlens.session import work_dir
-from creditlens.sources.sinks import write_and_read
+from creditlens.sources.sinks import latest_version, write_and_read
 from creditlens.sources.tables import read_table
 
 TXN_COLUMNS = ["txn_id", "customer_id", "txn_ts", "ingest_ts", "amount", "category",
@@ -30,6 +30,19 @@ def txn_dedup_load(spark: SparkSession, root: str, out_dir: str | None = None) -
     return table.select(*TXN_COLUMNS)
 
 
+def merge_transaction_load(spark: SparkSession, table: str, deliveries: DataFrame) -> DataFrame:
+    """Merge a load of deliveries into the current transaction table at ``table`` (a new version).
+
+    The latest delivery per txn_id wins, so re-running a load, or loading
+    pieces in any order, gives the same table; an interrupted run leaves an
+    uncommitted version that is ignored, and running it again is safe.
+    """
+    current = latest_version(spark, table)
+    merged = (tx.current_transactions(deliveries) if current is None
+              else tx.merge_transactions(spark.read.parquet(current), deliveries))
+    return write_and_read(merged, table, ["month"])
+
+
 def quarterly_spend_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write each customer's quarterly spending fields (thousands of won), partitioned by quarter."""
     out_dir = out_dir or work_dir(spark, "quarterly_spend_features")

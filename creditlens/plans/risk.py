@@ -18,12 +18,12 @@ from creditlens.operators import features as feat
 from creditlens.operators import scoring
 from creditlens.operators.risk import explain_risk, label_risk, spending_ratio
 from creditlens.operators.snapshots import (
-    SNAPSHOT_KEY, base_snapshots, period_changes, upsert_snapshots, valid_snapshots,
-    validate_snapshots,
+    SNAPSHOT_KEY, base_snapshots, merge_snapshots, period_changes, upsert_snapshots,
+    valid_snapshots, validate_snapshots,
 )
 from creditlens.session import tune_for_scoring, work_dir
 from creditlens.sources.encodings import encoding_lookup, read_encodings as invert_doc
-from creditlens.sources.sinks import write_and_read, write_table
+from creditlens.sources.sinks import latest_version, write_and_read, write_table
 from creditlens.sources.tables import read_table
 
 DEFAULT_MODEL = "risk_gbt_v2"
@@ -100,6 +100,17 @@ def current_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return upsert_snapshots(read_table(spark, root, "quarter_snapshots"))
 
 
+def merge_snapshot_load(spark: SparkSession, table: str, load: DataFrame) -> DataFrame:
+    """Merge a snapshot load into the current snapshot table at ``table`` (a new version).
+
+    Later ``loaded_at`` wins per (customer, quarter); re-running a load changes nothing.
+    """
+    current = latest_version(spark, table)
+    merged = (upsert_snapshots(load) if current is None
+              else merge_snapshots(spark.read.parquet(current), load))
+    return write_and_read(merged, table)
+
+
 def validated_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return validate_snapshots(current_snapshots(spark, root))
 

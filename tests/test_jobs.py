@@ -44,3 +44,58 @@ def test_dictionary_round_trip_and_export(spark, sf0001, scratch):
     record = json.loads(open(os.path.join(folder, files[0])).readline())
     assert isinstance(record["delinquency_probability"], float)
     assert isinstance(record["delinquency_label"], int)
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_loads_merge_idempotently(spark, sf0001, scratch):
+    from creditlens.plans import cardfeed
+    from creditlens.sources.tables import read_table
+
+    feed = read_table(spark, sf0001, "card_txns")
+    a, b = feed.randomSplit([0.5, 0.5], seed=3)
+    table = os.path.join(scratch, "txns")
+    cardfeed.merge_transaction_load(spark, table, b)
+    cardfeed.merge_transaction_load(spark, table, a)
+    again = cardfeed.merge_transaction_load(spark, table, a)  # the same load twice
+    whole = cardfeed.current_txns(spark, sf0001)
+    assert _rows(again.select(*whole.columns)) == _rows(whole)
+
+    snaps = read_table(spark, sf0001, "quarter_snapshots")
+    first, second = snaps.randomSplit([0.5, 0.5], seed=4)
+    stable = os.path.join(scratch, "snaps")
+    risk.merge_snapshot_load(spark, stable, second)
+    risk.merge_snapshot_load(spark, stable, first)
+    merged = risk.merge_snapshot_load(spark, stable, first)
+    assert _rows(merged) == _rows(risk.current_snapshots(spark, sf0001))
+
+
+class FailingBackend:
+    """Fails for every prompt whose monthly income starts with 3 (a made-up outage)."""
+
+    model_version = "failing-1"
+
+    def generate(self, batch, max_new_tokens=250):
+        out = []
+        for messages in batch:
+            if "- Monthly income: 3," in messages[-1]["content"]:
+                raise RuntimeError("outage")
+            out.append("A made-up comment long enough to keep.")
+        return out
+
+
+def test_failed_comments_regenerate_without_duplicates(spark, sf0001, scratch):
+    from creditlens.operators.commentary import TemplateBackend
+    from creditlens.plans import commentary
+
+    table = commentary.spending_insight_job(spark, sf0001, backend=FailingBackend(), out_dir=scratch)
+    failed = table.filter(F.col("error").isNotNull()).count()
+    total = table.count()
+    assert failed > 0 and table.filter(F.col("error").isNull()).count() == total - failed
+    redone = commentary.regenerate_failed(spark, sf0001, table, "2024-12", TemplateBackend(),
+                                          os.path.join(scratch, "redone"))
+    assert redone.count() == total
+    assert redone.select("customer_id", "month").distinct().count() == total
+    assert redone.filter(F.col("error").isNotNull()).count() == 0
