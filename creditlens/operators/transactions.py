@@ -11,6 +11,8 @@ share of the feed collapses to a few partial rows per task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,30 @@ def merge_transactions(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     return current_transactions(current.select(*cols).unionByName(deliveries.select(*cols)))
 
 
+def current_in_period(feed: DataFrame, start, end) -> DataFrame:
+    """Current transactions purchased in ``[start, end)``, reading only that period in full.
+
+    The purchase-time range is a plain predicate on ``txn_ts``, so it reaches
+    the Parquet scan and prunes row groups.  A delivery kept from the period
+    must also be the transaction's latest delivery overall; that is checked
+    against a narrow (``txn_id``, ``ingest_ts``) scan of the whole feed, so
+    a transaction re-sent with another purchase time is never miscounted.
+    """
+    in_period = feed.filter((F.col("txn_ts") >= F.lit(start)) & (F.col("txn_ts") < F.lit(end)))
+    candidates = latest_by_key(in_period, ["txn_id"], "ingest_ts")
+    latest = feed.groupBy("txn_id").agg(F.max("ingest_ts").alias("ingest_ts"))
+    return (candidates.join(latest, ["txn_id", "ingest_ts"], "left_semi")
+            .withColumn("month", utc_month(F.col("txn_ts"))))
+
+
+def month_bounds(month: str):
+    """First instants (UTC) of a ``yyyy-MM`` month and of the next month."""
+    year, mon = (int(p) for p in month.split("-"))
+    start = dt.datetime(year, mon, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(year + (mon == 12), mon % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    return start, end
+
+
 def counted(current: DataFrame) -> DataFrame:
     """Current transactions that count towards spending: status is not CANCELLED (null counts)."""
     return current.filter(F.col("status").isNull() | (F.col("status") != "CANCELLED"))

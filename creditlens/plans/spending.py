@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.topk import top_k_per_group
 from creditlens.operators import spending as sp
+from creditlens.operators import transactions as tx
 from creditlens.plans.cardfeed import counted_txns
 from creditlens.session import work_dir
 from creditlens.sources.sinks import write_and_read
@@ -16,13 +17,19 @@ DEFAULT_MONTH = "2024-12"
 KEYS = ["customer_id", "month"]
 
 
-def profiles(spark: SparkSession, root: str) -> DataFrame:
-    return sp.monthly_profiles(counted_txns(spark, root), read_table(spark, root, "borrowers"))
+def profiles(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Monthly spending profiles; with ``month``, only that month is read in full."""
+    if month is None:
+        txns = counted_txns(spark, root)
+    else:
+        start, end = tx.month_bounds(month)
+        txns = tx.counted(tx.current_in_period(read_table(spark, root, "card_txns"), start, end))
+    return sp.monthly_profiles(txns, read_table(spark, root, "borrowers"))
 
 
 def compared(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """Profiles with totals, peer row, total gap, category gaps, top gap and top spend."""
-    prof = profiles(spark, root)
+    prof = profiles(spark, root, month)
     if month is not None:
         prof = prof.filter(F.col("month") == month)
     joined = sp.join_peers(sp.with_totals(prof), read_table(spark, root, "peer_averages"))
@@ -88,7 +95,7 @@ def customers_without_peers(spark: SparkSession, root: str) -> DataFrame:
 def top_spenders_by_peer(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
                          k: int = 10) -> DataFrame:
     """The k highest-spending customers of each peer group in a month."""
-    totals = sp.with_totals(profiles(spark, root).filter(
+    totals = sp.with_totals(profiles(spark, root, month).filter(
         (F.col("month") == month) & F.col("peer_group").isNotNull()))
     ranked = top_k_per_group(totals, ["peer_group"],
                              [F.col("total").desc(), F.col("customer_id").asc()], k, "customer_id")
