@@ -18,7 +18,7 @@ from creditlens.operators import features as feat
 from creditlens.operators import scoring
 from creditlens.operators.risk import explain_risk, label_risk, spending_ratio
 from creditlens.operators.snapshots import (
-    SNAPSHOT_KEY, base_snapshots, merge_snapshots, period_changes, upsert_snapshots,
+    base_snapshots, merge_snapshots, period_changes, upsert_snapshots,
     valid_snapshots, validate_snapshots,
 )
 from creditlens.session import tune_for_scoring, work_dir

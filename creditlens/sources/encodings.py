@@ -7,12 +7,10 @@ entry that comes last in the document wins.  Labels compare as exact strings.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dictionary is a model artifact; beyond this many entries it is looked up by join.
+# A dictionary is a model artifact collected to the driver; larger ones are refused.
 MAX_LITERAL_ENTRIES = 10_000
 
 
@@ -65,17 +63,3 @@ def encoding_doc_text(encodings: DataFrame) -> DataFrame:
         "feature", F.transform_keys("entries", lambda k, v: k.cast("string")).alias("entries"))
     return per_feature.agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct("feature", "entries")))).alias("doc"))
-
-
-def parse_doc_locally(doc: str) -> dict[str, dict[str, int]]:
-    """Invert one document in Python (for small documents already on the driver)."""
-    out: dict[str, dict[str, int]] = {}
-    for feature, entries in json.loads(doc).items():
-        inv = out.setdefault(feature, {})
-        for code, label in entries.items():
-            inv[label] = int(code)
-    return out
-
-
-def load_encodings(spark: SparkSession, docs: DataFrame, model_version: str) -> dict[str, dict[str, int]]:
-    return encoding_lookup(read_encodings(docs, model_version))

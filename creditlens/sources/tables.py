@@ -27,12 +27,6 @@ SNAPSHOT_FIELDS = [
     "remaining_principal_diff", "remaining_principal_pct_change",
 ]
 
-# The ten quarterly category amounts of a snapshot, in schema order.
-SNAPSHOT_CATEGORY_FIELDS = [
-    "INTERIOR_AM", "INSUHOS_AM", "OFFEDU_AM", "TRVLEC_AM", "FSBZ_AM",
-    "SVCARC_AM", "DIST_AM", "PLSANIT_AM", "CLOTHGDS_AM", "AUTO_AM",
-]
-
 # Trend inputs: absent means 0.
 TREND_FIELDS = [
     "salary_diff", "salary_pct_change", "balance_diff", "balance_pct_change",
