@@ -98,3 +98,105 @@ def test_break_even_salary_matches_search(spark, sf0001):
         assert (got[cid].break_even_salary is None) == (s is None)
         if s is not None:
             assert float(got[cid].break_even_salary) == s
+
+
+def _auc(pairs):
+    """Area under the ROC curve, ties counted half (plain O(n log n) ranking)."""
+    pos = [p for p, y in pairs if y == 1]
+    neg = sorted(p for p, y in pairs if y != 1)
+    if not pos or not neg:
+        return None
+    import bisect
+    area = 0.0
+    for p in pos:
+        lo, hi = bisect.bisect_left(neg, p), bisect.bisect_right(neg, p)
+        area += lo + (hi - lo) / 2
+    return area / (len(pos) * len(neg))
+
+
+def test_evaluate_risk_model_matches_python(spark, sf001):
+    from creditlens.plans import reports
+
+    got = {r.model_version: r for r in reports.evaluate_risk_model(spark, sf001).collect()}
+    valid = [r for r in valid_current(sf001).values() if r["is_delinquent"] is not None]
+    for version in ("risk_gbt_v1", "risk_gbt_v2"):
+        trees, codes = python_model(sf001, version)
+        pairs = [(python_score(r, trees, codes), r["is_delinquent"]) for r in valid]
+        flagged = [y for p, y in pairs if p > 0.88]
+        g = got[version]
+        assert g.rows == len(pairs) and g.positives == sum(1 for _, y in pairs if y == 1)
+        assert g.flagged == len(flagged) and g.true_positives == sum(1 for y in flagged if y == 1)
+        assert math.isclose(g.auc, _auc(pairs), rel_tol=1e-12)
+
+
+def test_peer_averages_and_approximate_statistics(spark, sf001):
+    from collections import defaultdict
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from creditlens.operators import spending as sp
+    from creditlens.plans import cardfeed, spending
+
+    profiles = spending.profiles(spark, sf001).collect()
+    by_group = defaultdict(list)
+    for p in profiles:
+        by_group[p.peer_group].append(p)
+    got = {r.peer_group: r for r in spending.peer_average_build(spark, sf001).collect()}
+    assert set(got) == {g for g in by_group if g is not None}
+    q = Decimal("0.0001")
+    for g, rows in by_group.items():
+        if g is None:
+            continue
+        assert got[g].profiles == len(rows)
+        for c in sp.PROFILE_COLUMNS:
+            mean = (sum(r[c] for r in rows) / Decimal(len(rows))).quantize(q, ROUND_HALF_EVEN)
+            assert got[g][c] == mean, (g, c)
+        incomes = [r.income for r in rows if r.income is not None]
+        want = (sum(incomes) / Decimal(len(incomes))).quantize(q, ROUND_HALF_EVEN) if incomes else None
+        assert got[g].income == want
+
+    # quantiles: the returned total's rank lies within 1% of n around p * n
+    totals = defaultdict(list)
+    for r in sp.with_totals(spending.profiles(spark, sf001)).select("peer_group", "total").collect():
+        totals[r.peer_group].append(r.total)
+    for r in spending.approx_spend_quantiles(spark, sf001).collect():
+        values = sorted(totals[r.peer_group])
+        n = len(values)
+        assert r.profiles == n
+        for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+    # distinct merchants: within 5% or 2 of the exact count
+    exact = defaultdict(set)
+    counts = defaultdict(int)
+    from creditlens.functions.timeparts import utc_quarter_order
+    from pyspark.sql import functions as F
+    rows = (cardfeed.counted_txns(spark, sf001).filter(F.col("merchant_id").isNotNull())
+            .select("customer_id", utc_quarter_order(F.col("txn_ts")).alias("q"), "merchant_id").collect())
+    for r in rows:
+        exact[(r.customer_id, r.q)].add(r.merchant_id)
+        counts[(r.customer_id, r.q)] += 1
+    for r in cardfeed.approx_distinct_merchants(spark, sf001).collect():
+        key = (r.customer_id, r.quarter_order)
+        assert r.transactions == counts[key]
+        assert abs(r.merchants - len(exact[key])) <= max(2, 0.05 * len(exact[key]))
+
+
+def test_approximate_peer_median_gap(spark, sf001):
+    from collections import defaultdict
+
+    from creditlens.operators import spending as sp
+    from creditlens.plans import spending
+
+    gaps = defaultdict(list)
+    for r in sp.category_gap_rows(spending.compared(spark, sf001)).select(
+            "peer_group", "category", "gap_pct").collect():
+        gaps[(r.peer_group, r.category)].append(r.gap_pct)
+    got = spending.approx_peer_median_gap(spark, sf001).collect()
+    assert {(r.peer_group, r.category) for r in got} == set(gaps)
+    for r in got:
+        values = sorted(gaps[(r.peer_group, r.category)])
+        n = len(values)
+        assert r.rows == n
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.median_gap_pct]
+        assert ranks and min(abs(k - 0.5 * n) for k in ranks) <= 0.01 * n + 1
