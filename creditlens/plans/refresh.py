@@ -10,8 +10,6 @@ is the latest entry per key, so unchanged keys are never rewritten.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from creditlens.plans.risk import (
     predictions,
 )
 from creditlens.session import work_dir
+from creditlens.sources.records import write_results
 from creditlens.sources.sinks import (
     append_attempt, is_committed, path_exists, read_latest, stage, write_marker,
 )
@@ -132,9 +131,5 @@ def prediction_records_export(spark: SparkSession, root: str, model_version: str
                               out_dir: str | None = None) -> DataFrame:
     """Write each prediction as a JSON record (numbers as numbers) and return the records read back."""
     out_dir = out_dir or work_dir(spark, "prediction_records_export")
-    fields = ["customer_id", "BAS_YH", "delinquency_probability", "delinquency_label", "threshold",
-              "model_version", "explanation"]
-    records = predictions(spark, root, model_version).select(*fields)
-    path = f"{out_dir}/records/version-{uuid.uuid4().hex}"
-    records.write.mode("errorifexists").json(path)
-    return spark.read.schema(records.schema).json(path)
+    return write_results(predictions(spark, root, model_version), "prediction", f"{out_dir}/records",
+                         keys=["customer_id", "BAS_YH"])

@@ -40,8 +40,9 @@ def test_dictionary_round_trip_and_export(spark, sf0001, scratch):
     assert export.count() == risk.predictions(spark, sf0001).count()
     records = os.path.join(scratch, "x", "records")
     folder = os.path.join(records, os.listdir(records)[0])
-    files = [f for f in os.listdir(folder) if f.endswith(".json")]
-    record = json.loads(open(os.path.join(folder, files[0])).readline())
+    lines = [line for f in os.listdir(folder) if f.endswith(".json")
+             for line in open(os.path.join(folder, f)) if line.strip()]
+    record = json.loads(lines[0])
     assert isinstance(record["delinquency_probability"], float)
     assert isinstance(record["delinquency_label"], int)
 
@@ -99,3 +100,19 @@ def test_failed_comments_regenerate_without_duplicates(spark, sf0001, scratch):
     assert redone.count() == total
     assert redone.select("customer_id", "month").distinct().count() == total
     assert redone.filter(F.col("error").isNotNull()).count() == 0
+
+
+def test_result_records_write_numbers(spark, scratch):
+    from decimal import Decimal
+
+    from creditlens.sources.records import write_results
+
+    df = spark.createDataFrame([(1, Decimal("0.5"), Decimal("0.75"), 0.25, "UP: rises")],
+                               "customer_id long, base_risk_score decimal(18,4), "
+                               "simulated_risk_score decimal(18,4), delta double, explanation string")
+    back = write_results(df, "what_if", os.path.join(scratch, "w"), keys=["customer_id"]).collect()
+    assert back[0].base_risk_score == 0.5 and back[0].simulated_risk_score == 0.75
+    folder = os.path.join(scratch, "w", os.listdir(os.path.join(scratch, "w"))[0])
+    lines = [line for f in os.listdir(folder) if f.endswith(".json")
+             for line in open(os.path.join(folder, f)) if line.strip()]
+    assert json.loads(lines[0])["base_risk_score"] == 0.5
