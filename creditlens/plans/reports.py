@@ -162,3 +162,26 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quarter_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter labels of valid snapshots that a model version's dictionary does not code.
+
+    Such labels (other spellings such as ``2022q3`` or quarters after the
+    model was fitted) silently encode to -1; this report counts them per
+    version so that data or dictionary can be fixed.  Snapshots are counted
+    per label first; the model versions (a short list of artifacts) are then
+    attached to each label as a literal array, and coded labels are removed
+    with an anti-join on the small dictionary rows.
+    """
+    docs = read_table(spark, root, "encoding_docs")
+    versions = sorted(r[0] for r in docs.select("model_version").distinct().collect())
+    labels = (valid_current(spark, root).groupBy(F.col("BAS_YH").alias("label"))
+              .agg(F.count(F.lit(1)).alias("snapshots"),
+                   F.countDistinct("customer_id").alias("customers")))
+    per_version = labels.withColumn("model_version",
+                                    F.explode(F.array(*[F.lit(v) for v in versions])))
+    coded = (invert_encoding_docs(docs).filter(F.col("feature") == "BAS_YH")
+             .select("model_version", "label"))
+    return per_version.join(coded, ["model_version", "label"], "left_anti").select(
+        "model_version", "label", "snapshots", "customers")
