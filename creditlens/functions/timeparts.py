@@ -30,6 +30,12 @@ def quarter_label(ts: Column) -> Column:
     return F.concat(F.year(w).cast("string"), F.lit("Q"), F.quarter(w).cast("string"))
 
 
+def label_of_quarter_order(order: Column, first_year: int = FIRST_YEAR) -> Column:
+    """Quarter label like ``2022Q2`` of a quarter_order (the inverse of ``utc_quarter_order``)."""
+    year = F.floor((order - 1) / 4) + first_year
+    return F.concat(year.cast("string"), F.lit("Q"), (F.pmod(order - 1, F.lit(4)) + 1).cast("string"))
+
+
 def next_quarter_start(ts: Column) -> Column:
     """First instant (UTC wall clock, ``timestamp_ntz``) of the quarter after the instant's quarter."""
     start = F.date_trunc("quarter", utc_wall_clock(ts)).cast("date")

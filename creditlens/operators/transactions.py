@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.timeparts import (
-    next_quarter_start, quarter_label, utc_month, utc_quarter_order, utc_wall_clock,
+    label_of_quarter_order, next_quarter_start, utc_month, utc_quarter_order, utc_wall_clock,
 )
 from creditlens.operators.snapshots import latest_by_key
 from creditlens.sources.tables import MONEY
@@ -89,11 +89,13 @@ def quarterly_spend(counted_txns: DataFrame) -> DataFrame:
             _sum_where(F.col("pay_kind") == "CRDSL", amt).alias("CRDSL_USE_AM"),
             _sum_where(F.col("pay_kind") == "CNF", amt).alias("CNF_USE_AM")]
     sums += [_sum_where(cat == c, amt).alias(f"{c}_AM") for c in CARD_CATEGORIES]
-    keyed = counted_txns.withColumns({"quarter_order": utc_quarter_order(F.col("txn_ts")),
-                                      "BAS_YH": quarter_label(F.col("txn_ts"))})
-    agg = keyed.groupBy("customer_id", "quarter_order").agg(F.first("BAS_YH").alias("BAS_YH"), *sums)
+    # Only fixed-width buffers (decimal sums), so Spark uses a hash aggregate with
+    # map-side combining; the quarter label is derived after aggregation.
+    keyed = counted_txns.withColumn("quarter_order", utc_quarter_order(F.col("txn_ts")))
+    agg = keyed.groupBy("customer_id", "quarter_order").agg(*sums)
     money = ["TOT_USE_AM", "CRDSL_USE_AM", "CNF_USE_AM", *[f"{c}_AM" for c in CARD_CATEGORIES]]
-    return agg.select("customer_id", "quarter_order", "BAS_YH",
+    return agg.select("customer_id", "quarter_order",
+                      label_of_quarter_order(F.col("quarter_order")).alias("BAS_YH"),
                       *[(F.col(c) / UNIT).cast(MONEY).alias(c) for c in money])
 
 
@@ -114,17 +116,19 @@ def delivery_report(feed: DataFrame) -> DataFrame:
     """Per purchase month: rows, distinct transactions, exact repeats, re-sent ids, status changes.
 
     Three small aggregation levels (delivery, transaction, month); each
-    combines map-side and none gathers a month's rows into one task.
+    combines map-side and none gathers a month's rows into one task.  Status
+    values are compared through a 64-bit hash (null is its own value) so that
+    every aggregation buffer is fixed-width and Spark can hash-aggregate.
     """
     month = utc_month(F.col("txn_ts"))
+    status_hash = F.xxhash64(F.coalesce(F.col("status"), F.lit("\u0000null")), F.col("status").isNull())
     deliveries = feed.groupBy(month.alias("month"), "txn_id", "ingest_ts").agg(
-        F.count(F.lit(1)).alias("n"), F.first("status", ignorenulls=False).alias("status"))
+        F.count(F.lit(1)).alias("n"), F.max(status_hash).alias("status_hash"))
     per_txn = deliveries.groupBy("month", "txn_id").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("ingests"),
-        F.min("status").alias("lo"), F.max("status").alias("hi"),
-        F.count(F.when(F.col("status").isNull(), 1)).alias("nulls"))
-    changed = (F.col("lo") != F.col("hi")) | ((F.col("nulls") > 0) & (F.col("nulls") < F.col("ingests")))
+        F.min("status_hash").alias("lo"), F.max("status_hash").alias("hi"))
+    changed = F.col("lo") != F.col("hi")
     return per_txn.groupBy("month").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_txns"),
