@@ -77,21 +77,30 @@ def _as_transcript(value) -> list[dict]:
 
 def generate_text(df: DataFrame, backend, keys: list[str], messages: str = "messages",
                   max_new_tokens: int = MAX_NEW_TOKENS) -> DataFrame:
-    """Run ``backend`` over ``messages``; returns ``keys``, ``generated`` and ``error``."""
+    """Run ``backend`` over ``messages``; returns ``keys`` (any columns to carry), ``generated``, ``error``.
+
+    Rows whose ``messages`` is null are passed through without a call, so
+    callers can mark rows to skip instead of filtering (a filter would be
+    pushed below and re-evaluate the whole prompt plan), and carrying the
+    needed columns avoids joining the replies back to their prompts.
+    """
     schema = T.StructType([*[df.schema[k] for k in keys],
                            T.StructField("generated", T.StringType()),
                            T.StructField("error", T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            transcripts = [_as_transcript(v) for v in pdf[messages]]
-            texts: list[str | None] = [None] * len(transcripts)
-            errors: list[str | None] = [None] * len(transcripts)
+            raw = list(pdf[messages])
+            todo = [i for i, v in enumerate(raw) if v is not None]
+            transcripts = [_as_transcript(raw[i]) for i in todo]
+            texts: list[str | None] = [None] * len(raw)
+            errors: list[str | None] = [None] * len(raw)
             try:
-                outs = backend.generate(transcripts, max_new_tokens)
-                texts = [reply_text(o) for o in outs]
+                outs = backend.generate(transcripts, max_new_tokens) if transcripts else []
+                for i, o in zip(todo, outs):
+                    texts[i] = reply_text(o)
             except Exception:
-                for i, t in enumerate(transcripts):
+                for i, t in zip(todo, transcripts):
                     try:
                         texts[i] = reply_text(backend.generate([t], max_new_tokens)[0])
                     except Exception as exc:

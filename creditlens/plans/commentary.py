@@ -70,9 +70,10 @@ def generate_text(spark: SparkSession, root: str, backend=None) -> DataFrame:
     return gen.withColumn("model_version", F.lit(backend.model_version))
 
 
-def loan_comments(prompts: DataFrame, backend) -> DataFrame:
-    gen = cm.generate_text(prompts.withColumn("messages", pr.messages(prompts)), backend, ["loan_id"])
-    out = cm.comment_from_generation(prompts.join(gen, "loan_id"), F.lit(LOAN_FALLBACK))
+def loan_comments(prompts: DataFrame, backend, carry: list[str] | None = None) -> DataFrame:
+    carry = carry or ["loan_id", "rate_text", "probability_text"]
+    gen = cm.generate_text(prompts.withColumn("messages", pr.messages(prompts)), backend, carry)
+    out = cm.comment_from_generation(gen, F.lit(LOAN_FALLBACK))
     return out.withColumn("model_version", F.lit(backend.model_version))
 
 
@@ -102,7 +103,8 @@ def loan_insight_fresh_scores(spark: SparkSession, root: str, backend=None,
                              .otherwise(F.col("delinquency_probability")),
     }).withColumn("delinquency_probability", F.col("probability_used"))
     prompts = pr.loan_prompts(joined)
-    return loan_comments(prompts, backend).select(
+    return loan_comments(prompts, backend, ["loan_id", "customer_id", "probability_used", "source",
+                                            "probability_text"]).select(
         "loan_id", "customer_id", "probability_used", "source", "probability_text", "comment")
 
 
@@ -118,9 +120,10 @@ SPENDING_INSIGHT_COLUMNS = ["customer_id", "month", "total", "spending_ratio", "
 
 
 def spending_comments(prompts: DataFrame, backend) -> DataFrame:
-    keys = ["customer_id", "month"]
-    gen = cm.generate_text(prompts.withColumn("messages", pr.messages(prompts)), backend, keys)
-    return cm.comment_from_generation(prompts.join(gen, keys), spending_fallback(F.col("peer_label")))
+    carry = ["customer_id", "month", "total", "spending_ratio", "gap_pct", "direction",
+             "top_gap_category", "peer_label"]
+    gen = cm.generate_text(prompts.withColumn("messages", pr.messages(prompts)), backend, carry)
+    return cm.comment_from_generation(gen, spending_fallback(F.col("peer_label")))
 
 
 def spending_insight_job(spark: SparkSession, root: str, month: str = DEFAULT_MONTH, backend=None,
