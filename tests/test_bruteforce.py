@@ -200,3 +200,27 @@ def test_approximate_peer_median_gap(spark, sf001):
         assert r.rows == n
         ranks = [i + 1 for i, x in enumerate(values) if x == r.median_gap_pct]
         assert ranks and min(abs(k - 0.5 * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_period_changes_match_python(spark, sf0001):
+    from decimal import Decimal
+
+    valid = valid_current(sf0001)
+    by_customer = {}
+    for (cid, q), r in valid.items():
+        by_customer.setdefault(cid, []).append((q, r))
+    expected = {}
+    for cid, rows in by_customer.items():
+        rows.sort(key=lambda t: t[0])
+        prev = None
+        for q, r in rows:
+            diffs = {}
+            for x in ["salary", "balance", "principal_amount", "remaining_principal"]:
+                diffs[x] = Decimal(0) if prev is None else r[x] - prev[x]
+            expected[(cid, q)] = diffs
+            prev = r
+    got = {(r.customer_id, r.quarter_order): r for r in risk.period_change_features(spark, sf0001).collect()}
+    assert set(got) == set(expected)
+    for k, diffs in expected.items():
+        for x, d in diffs.items():
+            assert got[k][f"{x}_diff"] == d, (k, x)
