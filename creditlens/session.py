@@ -9,7 +9,6 @@ directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,25 +34,27 @@ def local_session(cores: int = 8, app: str = "creditlens") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created only when unset."""
+    """The shared folder of the session's ``spark.checkpoint.dir``.
+
+    Without that setting a local session gets a private temporary folder.  A
+    cluster session is refused: its executors would each write to their own disk.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="creditlens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/creditlens/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder for one run of ``job`` under the shared checkpoint folder; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/creditlens/{job}/{uuid.uuid4().hex}"
 
 
 def tune_for_scoring(spark: SparkSession) -> None:
