@@ -38,7 +38,7 @@ class WordBPE:
     so that both follow its Unicode version; the encoding itself is done here.
     """
 
-    def __init__(self, spec: str, keep: int = 400_000):
+    def __init__(self, spec: str, keep: int = 700_000):
         tokenizer = json.loads(spec)
         model, library = tokenizer["model"], Tokenizer.from_str(spec)
         if model.get("end_of_word_suffix") != WORD_END:
@@ -93,7 +93,7 @@ class WordBPE:
                     left_until, left = self.born[left], self.parts[left][1]
                 else:
                     right_until, right = self.born[right], self.parts[right][0]
-            if len(self.fits) >= 4 * self.keep:
+            if len(self.fits) >= self.keep:
                 self.fits.clear()
             self.fits[a, b] = found
         return found

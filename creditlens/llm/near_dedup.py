@@ -39,8 +39,9 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     if len(_WORDS) > 500_000:
         _WORDS.clear()
     known = _WORDS
-    for word in set(words) - known.keys():
-        known[word] = xxhash.xxh3_64_intdigest(word)
+    for word in set(words):
+        if word not in known:
+            known[word] = xxhash.xxh3_64_intdigest(word)
     keys = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     size = min(size, len(keys))
     out = np.full(len(keys) - size + 1, size, np.uint64)
