@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     best = Window.partitionBy("end").orderBy(F.desc("agree"), "a", "b")
     first = ends.withColumn("nth", F.row_number().over(best)).filter("nth <= 2").select("a", "b").distinct()
     needed = ends.select(F.col("end").alias("id")).distinct()
-    sets = scratch(narrow.join(needed, "id", "left_semi").mapInArrow(_sets(size), "id long, found binary").dropDuplicates(["id"]),
+    sets = scratch(narrow.join(needed.hint("merge"), "id", "left_semi").mapInArrow(_sets(size), "id long, found binary").dropDuplicates(["id"]),
                    "near-dedup-sets")
     links = scratch(_with_both(first, sets, "found").mapInArrow(_confirm(similarity), "a long, b long"), "near-dedup-links")
     known = scratch(components(links), "near-dedup-components")
