@@ -97,7 +97,7 @@ def _batch(ids: list, counts: list[int], *columns: list[np.ndarray], names: list
 
 def _triggers(length: int):
     def triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             found = [np.unique(phrases(_bytes(t), length)[2], return_counts=True) for t in batch.column(1)]
             yield _batch(batch.column(0).to_pylist(), [len(k) for k, _ in found], [k for k, _ in found],
                          [n.astype(np.int32) for _, n in found] if found else [], names=["id", "trigger", "times"])
@@ -106,7 +106,7 @@ def _triggers(length: int):
 
 def _repeated_phrases(length: int):
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             found = []
             for text, triggers in zip(batch.column(1), batch.column(2)):
                 parsed = phrases(_bytes(text), length)
@@ -118,21 +118,28 @@ def _repeated_phrases(length: int):
 
 
 def _windows(length: int):
+    """Start and hash of each window in the given phrases, and whether the same text has it before."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, hashes = [], []
+        for batch in filter(len, batches):
+            starts, hashes, again = [], [], []
             for text, runs in zip(batch.column(1), batch.column(2)):
                 runs = runs.as_py()
                 at = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs])
-                starts.append(at)
-                hashes.append(_Hashes(np.frombuffer(_bytes(text), np.uint8)).of(at, at + length).view(np.int64))
-            yield _batch(batch.column(0).to_pylist(), list(map(len, starts)), starts, hashes, names=["id", "start", "hash"])
+                at.sort()
+                found = _Hashes(np.frombuffer(_bytes(text), np.uint8)).of(at, at + length).view(np.int64)
+                later = np.ones(len(at), bool)
+                later[np.unique(found, return_index=True)[1]] = False
+                starts.append(at.astype(np.int32))
+                hashes.append(found)
+                again.append(later)
+            yield _batch(batch.column(0).to_pylist(), list(map(len, starts)), starts, hashes, again,
+                         names=["id", "start", "hash", "again"])
     return windows
 
 
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             spans, kept = [], []
             for text, runs in zip(batch.column(1), batch.column(2)):
                 letters, merged = _bytes(text), []
@@ -185,11 +192,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     shared = first.groupBy("trigger").count().filter("count > 1").select("trigger")
     open_runs = first.join(shared, "trigger", "left_semi").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = scratch(texts.select("id", "text").join(open_runs, "id").select("id", "text", "runs").mapInArrow(
-        _windows(length), "id long, start long, hash long"), "passages-windows")
-    earliest = scratch(windows.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
-                       .filter("n > 1").select("hash", F.col("first.id").alias("i"), F.col("first.start").alias("s")), "passages-earliest")
-    repeated = windows.join(earliest, "hash").filter("id <> i or start <> s").select("id", "start", F.lit(1).cast("long").alias("windows"))
+    windows = texts.select("id", "text").join(open_runs, "id").select("id", "text", "runs").mapInArrow(
+        _windows(length), "id long, start int, hash long, again boolean")
+    repeated = (windows.withColumn("first", F.min("id").over(Window.partitionBy("hash"))).filter("again or id > first")
+                .select("id", F.col("start").cast("long").alias("start"), F.lit(1).cast("long").alias("windows")))
 
     runs = copies.unionByName(repeated).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     return (texts.select("id", "text").join(runs, "id").select("id", "text", "runs")
