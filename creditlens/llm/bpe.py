@@ -41,6 +41,8 @@ class WordBPE:
     def __init__(self, spec: str, keep: int = 700_000):
         tokenizer = json.loads(spec)
         model, library = tokenizer["model"], Tokenizer.from_str(spec)
+        letters = "AzByCxDwEvFuGtHsIrJqKpLoMn"
+        self.lowers = [p for p, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(letters))] == [letters.lower()]
         if model.get("end_of_word_suffix") != WORD_END:
             raise ValueError("this encoder reads vocabularies with word ends")
         self.fold, self.pieces = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
@@ -114,7 +116,11 @@ class WordBPE:
 
     def _chunk(self, chunk: str) -> bytes:
         """The ids of what stands between two blanks, as 32-bit integers."""
-        ids = np.array([i for piece, _ in self.pieces(self.fold(chunk)) for i in self._piece(piece)], np.int32).tobytes()
+        lower = chunk.lower()
+        if self.lowers and chunk.isascii() and chunk.isalpha():  # most words; the library's answer is known for these
+            ids = self.known.get(lower) or np.array(self._piece(lower), np.int32).tobytes()
+        else:
+            ids = np.array([i for piece, _ in self.pieces(self.fold(chunk)) for i in self._piece(piece)], np.int32).tobytes()
         if len(chunk) <= 64:
             if len(self.known) >= self.keep:
                 self.known.clear()
