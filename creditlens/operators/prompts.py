@@ -20,11 +20,11 @@ DEFAULT_LOAN_NAME = "대출 상품"
 # Peer label used when a group publishes none ("late twenties").
 DEFAULT_PEER_LABEL = "20대 후반"
 
-LOAN_SYSTEM = ("You write short, polite comments in Korean for a retail banking app. "
-               "State facts plainly in one or two sentences, without filler connectors.")
-SPENDING_SYSTEM = ("You write short, polite comments in Korean for a personal finance app. "
-                   "Compare the customer's month of spending with the peer group in one or two "
-                   "sentences, naming the peer group and the categories that stand out.")
+LOAN_SYSTEM = ("The borrower opens their loan in the bank's app and reads your note above it. Answer in Korean, "
+               "courteously, with no more than two sentences that only use the figures below.")
+SPENDING_SYSTEM = ("The customer opens their monthly card summary and reads your note above it. Answer in Korean, "
+                   "courteously, with no more than two sentences. Say who the customer is compared with, and which "
+                   "kinds of spending differ most.")
 
 
 def _lines(*parts: Column) -> Column:

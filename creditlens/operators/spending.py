@@ -162,6 +162,14 @@ def category_gap_rows(gapped: DataFrame, keys: list[str] | None = None) -> DataF
 
 def peer_averages_from(profiles: DataFrame) -> DataFrame:
     """Mean profile per non-null peer group, half-even to 4 places; income over non-null rows."""
-    means = [F.bround(F.avg(c), 4).cast(MONEY).alias(c) for c in [*PROFILE_COLUMNS, "income"]]
+    def mean(c: str):
+        """Whole ten-thousandths divided with remainder, so that the mean is rounded only once."""
+        units, n = (F.sum(F.col(c).cast(MONEY)) * 10_000).cast("decimal(38,0)"), F.count(c).cast("decimal(20,0)")
+        rest = F.pmod(units, n)
+        floor = F.try_divide(units - rest, n).cast("decimal(34,0)")
+        up = (2 * rest > n) | ((2 * rest == n) & (F.pmod(floor, F.lit(2)) == 1))
+        return F.when(n > 0, (floor + F.when(up, 1).otherwise(0)) / 10_000).cast(MONEY).alias(c)
+
+    means = [mean(c) for c in [*PROFILE_COLUMNS, "income"]]
     return (profiles.filter(F.col("peer_group").isNotNull())
             .groupBy("peer_group").agg(F.count(F.lit(1)).alias("profiles"), *means))

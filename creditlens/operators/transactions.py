@@ -137,10 +137,14 @@ def delivery_report(feed: DataFrame) -> DataFrame:
         F.count(F.when(changed, 1)).alias("changed_status"))
 
 
-def distinct_merchants(counted_txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (customer, quarter): exact transaction count and HyperLogLog++ distinct merchants."""
+def distinct_merchants(counted_txns: DataFrame) -> DataFrame:
+    """Per (customer, quarter): transactions and distinct merchants.
+
+    Counting each customer's merchants first keeps one small row for each,
+    where a sketch would need kilobytes for customers with few merchants.
+    """
     keyed = counted_txns.filter(F.col("merchant_id").isNotNull()).withColumn(
         "quarter_order", utc_quarter_order(F.col("txn_ts")))
-    return keyed.groupBy("customer_id", "quarter_order").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("merchant_id", rsd).alias("merchants"))
+    merchants = keyed.groupBy("customer_id", "quarter_order", "merchant_id").agg(F.count(F.lit(1)).alias("n"))
+    return merchants.groupBy("customer_id", "quarter_order").agg(
+        F.sum("n").alias("transactions"), F.count(F.lit(1)).alias("merchants"))

@@ -15,12 +15,17 @@ TXN_COLUMNS = ["txn_id", "customer_id", "txn_ts", "ingest_ts", "amount", "catego
                "status", "month"]
 
 
-def current_txns(spark: SparkSession, root: str) -> DataFrame:
-    return tx.current_transactions(read_table(spark, root, "card_txns"))
+#: What spending figures need.  Merging deliveries carries every column it is given, so it gets no others.
+SPEND_COLUMNS = ["txn_id", "customer_id", "txn_ts", "ingest_ts", "amount", "category", "pay_kind", "status"]
 
 
-def counted_txns(spark: SparkSession, root: str) -> DataFrame:
-    return tx.counted(current_txns(spark, root))
+def current_txns(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    feed = read_table(spark, root, "card_txns")
+    return tx.current_transactions(feed.select(*columns) if columns else feed)
+
+
+def counted_txns(spark: SparkSession, root: str, columns: list[str] = SPEND_COLUMNS) -> DataFrame:
+    return tx.counted(current_txns(spark, root, columns))
 
 
 def txn_dedup_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +58,7 @@ def quarterly_spend_features(spark: SparkSession, root: str, out_dir: str | None
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per purchase quarter: how much spending arrived after the quarter closed."""
-    return tx.late_arrivals(current_txns(spark, root))
+    return tx.late_arrivals(current_txns(spark, root, ["txn_id", "txn_ts", "ingest_ts", "amount"]))
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +67,8 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_merchants(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct merchants per customer and quarter (within about 1%)."""
-    return tx.distinct_merchants(counted_txns(spark, root))
+    """Distinct merchants per customer and quarter."""
+    return tx.distinct_merchants(counted_txns(spark, root, ["txn_id", "customer_id", "txn_ts", "ingest_ts", "merchant_id", "status"]))
 
 
 def snapshot_txn_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -13,14 +13,14 @@ from creditlens.session import work_dir
 from creditlens.sources.sinks import write_and_read
 from creditlens.sources.tables import read_table
 
-# Fallback comments when a reply is too short (our wording).
-LOAN_FALLBACK = "대출 상환이 계획대로 진행되고 있습니다."
-SPENDING_FALLBACK = "또래 소비자 평균과 비슷한 수준입니다."
+# Shown when a reply is too short to use.
+LOAN_FALLBACK = "이번 달에도 갚기로 한 일정에 맞추어 대출금을 잘 갚고 계세요."
+SPENDING_FALLBACK = "이번 달 지출은 또래 고객이 쓴 금액과 크게 다르지 않아요."
 
 
 def spending_fallback(label):
     """Fallback naming the peer label: spending is similar to that group's average."""
-    return F.concat(label, F.lit(" 소비자 평균과 비슷한 수준입니다."))
+    return F.concat(F.lit("이번 달 지출은 "), label, F.lit(" 고객이 쓴 금액과 크게 다르지 않아요."))
 
 
 def last_reply(spark: SparkSession, root: str) -> DataFrame:

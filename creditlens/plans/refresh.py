@@ -23,22 +23,36 @@ from creditlens.plans.risk import (
 from creditlens.session import work_dir
 from creditlens.sources.records import write_results
 from creditlens.sources.sinks import (
-    append_attempt, is_committed, path_exists, read_latest, stage, write_marker,
+    append_attempt, children, is_committed, path_exists, read_latest, stage, write_marker,
 )
 from creditlens.sources.tables import read_table
 
 STAGES = ["current_snapshots", "quarantine", "predictions", "what_if", "latest_risk"]
 
 
+def input_state(spark: SparkSession, root: str) -> str:
+    """A fingerprint of the snapshots and scenarios: it differs as soon as a row is added or changed."""
+    state = []
+    for name in ("quarter_snapshots", "scenario_changes"):
+        table = read_table(spark, root, name)
+        row = F.xxhash64(*table.columns).cast("decimal(20,0)")
+        state += table.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+    return "_".join(str(x) for x in state).replace("-", "m")
+
+
 def daily_risk_refresh(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
                        out_dir: str | None = None) -> DataFrame:
     """Apply snapshots and scenarios, re-score, refresh what-if and latest-risk tables.
 
-    Returns one row per stage with the number of rows its table holds.
+    Returns one row per stage with the number of rows its table holds.  Each
+    state of the input and each model version has a run of its own below
+    ``out_dir``: a stopped run resumes, and new data or another model starts a
+    new one.
     """
     out_dir = out_dir or work_dir(spark, "daily_risk_refresh")
     model = load_risk_model(spark, root, model_version)
-    path = {s: f"{out_dir}/{s}" for s in STAGES}
+    run_dir = f"{out_dir}/model={model_version}/input={input_state(spark, root)}"
+    path = {s: f"{run_dir}/{s}" for s in STAGES}
 
     def run(name: str, build) -> DataFrame:
         return stage(spark, path[name], build)
@@ -82,26 +96,28 @@ def incremental_rescoring(spark: SparkSession, root: str, model_version: str = D
     ``cutoffs`` are ``loaded_at`` instants in epoch microseconds; load ``i``
     holds rows loaded after cut-off ``i-1`` and up to cut-off ``i``.  After
     each load the prediction view equals a full scoring of the snapshots
-    loaded so far.  Progress is recorded after each load so a restart resumes
-    after the last applied one.
+    loaded so far.  The latest ``loaded_at`` is recorded after each load: a
+    restart, or a later run on newer data, goes on after it.  Each model version
+    has its own tables below ``out_dir``.
     """
-    out_dir = out_dir or work_dir(spark, "incremental_rescoring")
+    out_dir = f"{out_dir or work_dir(spark, 'incremental_rescoring')}/model={model_version}"
     model = load_risk_model(spark, root, model_version)
     snaps = read_table(spark, root, "quarter_snapshots").withColumn(
         "__t", F.unix_micros("loaded_at"))
-    cutoffs = cutoffs if cutoffs is not None else default_cutoffs(snaps)
-    bounds = [None, *cutoffs, None]
     progress = f"{out_dir}/progress"
+    applied = max((int(n.removeprefix("load_id=")) for n in children(spark, progress)
+                   if is_committed(spark, f"{progress}/{n}")), default=None)
+    if applied is not None:
+        snaps = snaps.filter(F.col("__t") > applied)
+    newest = snaps.agg(F.max("__t")).first()[0]
+    cutoffs = cutoffs if cutoffs is not None else default_cutoffs(snaps) if newest is not None else []
+    # Loads are numbered by their latest time, so those of a later run come after.
+    bounds = [applied, *sorted(c for c in {*cutoffs, newest} if newest is not None and (applied or c - 1) < c <= newest)]
     log_path, pred_path = f"{out_dir}/snapshot_log", f"{out_dir}/prediction_log"
-    for i in range(len(bounds) - 1):
-        if is_committed(spark, f"{progress}/load_id={i}"):
-            continue
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
+    for lo, i in zip(bounds, bounds[1:]):
+        cond = F.col("__t") <= i
         if lo is not None:
             cond = cond & (F.col("__t") > lo)
-        if hi is not None:
-            cond = cond & (F.col("__t") <= hi)
         load = snaps.filter(cond).drop("__t")
         append_attempt(load, f"{log_path}/load_id={i}")
         history = spark.read.parquet(log_path).drop("attempt")

@@ -115,13 +115,16 @@ def threshold_sweep(spark: SparkSession, root: str, model_version: str = DEFAULT
     scores = _labelled_scores(spark, root, [model_version])
     grid = F.array(*[F.lit(round(0.05 * i, 2)) for i in range(1, 20)])
     pos = F.col("is_delinquent") == 1
-    # Every scored row carries every threshold, so each threshold keeps a row.
-    swept = scores.withColumn("threshold", F.explode(grid))
-    flagged = F.col("probability") > F.col("threshold")
+    # Scores are counted once by how many thresholds they exceed; those few counts are then added up per threshold.
+    above = F.size(F.filter(grid, lambda t: F.col("probability") > t))
+    counts = scores.groupBy(above.alias("above")).agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(pos, 1)).alias("pos"))
+    none = spark.range(1).select(F.lit(0).alias("above"), F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("pos"))
+    swept = counts.unionByName(none).select("*", F.posexplode(grid).alias("place", "threshold"))
+    flagged = F.col("above") > F.col("place")
     per = swept.groupBy("threshold").agg(
-        F.count(F.when(flagged, 1)).alias("flagged"),
-        F.count(F.when(flagged & pos, 1)).alias("true_positives"),
-        F.count(F.when(pos, 1)).alias("positives"))
+        F.sum(F.when(flagged, F.col("rows")).otherwise(0)).alias("flagged"),
+        F.sum(F.when(flagged, F.col("pos")).otherwise(0)).alias("true_positives"),
+        F.sum("pos").alias("positives"))
     return per.select(
         "threshold", "flagged", "true_positives",
         F.when(F.col("flagged") > 0, F.col("true_positives") / F.col("flagged")).alias("precision"),

@@ -44,7 +44,8 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def _children(spark: SparkSession, base: str) -> list[str]:
+def children(spark: SparkSession, base: str) -> list[str]:
+    """Names of the folders in a folder, in order; none if it does not exist."""
     fs, hpath = _fs_path(spark, base)
     if not fs.exists(hpath):
         return []
@@ -53,7 +54,7 @@ def _children(spark: SparkSession, base: str) -> list[str]:
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Path of the newest committed version of a table, or None."""
-    versions = [n for n in _children(spark, base) if n.startswith(VERSION_PREFIX)]
+    versions = [n for n in children(spark, base) if n.startswith(VERSION_PREFIX)]
     for name in reversed(versions):
         path = f"{base.rstrip('/')}/{name}"
         if is_committed(spark, path):
@@ -110,7 +111,7 @@ def append_attempt(df: DataFrame, partition: str, partition_by: list[str] | None
 def has_committed_attempt(spark: SparkSession, partition: str) -> bool:
     """True when some attempt below a log partition was completely written."""
     return any(is_committed(spark, f"{partition.rstrip('/')}/{n}")
-               for n in _children(spark, partition) if n.startswith("attempt="))
+               for n in children(spark, partition) if n.startswith("attempt="))
 
 
 def write_marker(spark: SparkSession, path: str) -> None:

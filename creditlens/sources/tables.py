@@ -114,7 +114,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` as a stream with the declared schema."""
+    """Read ``<root>/<name>.parquet``, one file or a folder of files, as a stream with the declared schema."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return stream_folder(spark, table_path(root, name), name, max_files)
     return (spark.readStream.schema(SCHEMAS[name])
             .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", max_files)

@@ -27,6 +27,26 @@ def test_daily_refresh_resumes_and_is_stable(spark, sf0001, scratch):
     assert first == second
 
 
+def test_later_data_and_other_models_are_applied(spark, sf0001, scratch):
+    """A first part of the snapshots, then all of them in the same folder, gives what a fresh run gives."""
+    root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    for name in ("scenario_changes", "encoding_docs", "model_trees"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    snapshots = spark.read.parquet(f"{sf0001}/quarter_snapshots.parquet")
+    middle = snapshots.selectExpr("percentile_approx(unix_micros(loaded_at), 0.5)").first()[0]
+    snapshots.filter(F.unix_micros("loaded_at") <= middle).write.parquet(f"{root}/quarter_snapshots.parquet")
+    early = refresh.incremental_rescoring(spark, root, out_dir=out).count()
+    first = refresh.daily_risk_refresh(spark, root, out_dir=out).collect()
+    snapshots.filter(F.unix_micros("loaded_at") > middle).write.mode("append").parquet(f"{root}/quarter_snapshots.parquet")
+    spark.catalog.clearCache()
+    full = risk.predictions(spark, sf0001).select("customer_id", "quarter_order", "delinquency_probability", "delinquency_label")
+    late = refresh.incremental_rescoring(spark, root, out_dir=out).drop("loaded_at").collect()
+    assert early < len(late) and sorted(map(tuple, late)) == sorted(map(tuple, full.collect()))
+    second = refresh.daily_risk_refresh(spark, root, out_dir=out).collect()
+    fresh = refresh.daily_risk_refresh(spark, sf0001, out_dir=os.path.join(scratch, "fresh")).collect()
+    assert first != second and second == fresh
+
+
 def test_what_if_without_changes_has_zero_delta(spark, sf0001):
     rows = whatif.what_if_job(spark, sf0001).filter(F.col("scenario_id").isNull()).collect()
     assert rows and all(r.delta == 0 and r.direction == "UNCHANGED" for r in rows)
