@@ -166,12 +166,13 @@ def test_peer_averages_and_approximate_statistics(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
 
-    # distinct merchants: within 5% or 2 of the exact count
+    # distinct merchants: exact
     exact = defaultdict(set)
     counts = defaultdict(int)
     from creditlens.functions.timeparts import utc_quarter_order
     from pyspark.sql import functions as F
-    rows = (cardfeed.counted_txns(spark, sf001).filter(F.col("merchant_id").isNotNull())
+    from creditlens.operators.transactions import counted
+    rows = (counted(cardfeed.current_txns(spark, sf001)).filter(F.col("merchant_id").isNotNull())
             .select("customer_id", utc_quarter_order(F.col("txn_ts")).alias("q"), "merchant_id").collect())
     for r in rows:
         exact[(r.customer_id, r.q)].add(r.merchant_id)
@@ -179,7 +180,7 @@ def test_peer_averages_and_approximate_statistics(spark, sf001):
     for r in cardfeed.approx_distinct_merchants(spark, sf001).collect():
         key = (r.customer_id, r.quarter_order)
         assert r.transactions == counts[key]
-        assert abs(r.merchants - len(exact[key])) <= max(2, 0.05 * len(exact[key]))
+        assert r.merchants == len(exact[key])
 
 
 def test_approximate_peer_median_gap(spark, sf001):
