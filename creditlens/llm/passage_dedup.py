@@ -4,7 +4,8 @@ A rolling hash picks triggers, and triggers cut every text into overlapping
 phrases.  The choice depends only on the bytes around a trigger, so repeated
 text is cut alike wherever it stands.  A phrase that occurred before is settled
 as a whole.  Only the dictionary, one occurrence of each distinct phrase, is
-compared in detail, and there only phrases around the same trigger.
+compared in detail, and there only phrases with the same trigger and the same
+bytes on one side of it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.common import read_table, scratch, text_or_empty
@@ -59,14 +60,22 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _side(hashes: _Hashes, starts: np.ndarray, ends: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """A short hash from 1 of the bytes beside a trigger; 0 if the phrase does not reach so far."""
+    found = hashes.of(np.where(inside, starts, 0), np.where(inside, ends, 0)) % np.uint64(65_521) + np.uint64(1)
+    return np.where(inside, found, np.uint64(0)).astype(np.int32)
+
+
 def phrases(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """The phrases of a text: first window, number of windows, hash of the trigger and hash of the phrase.
+    """The phrases of a text: first window, number of windows, hash of the trigger, hash of the phrase, and its sides.
 
     A window is a string of ``length`` bytes.  Its trigger is the substring of
     ``TRIGGER`` bytes with the smallest rolling hash, and neighbouring windows
-    with the same trigger are one phrase.
+    with the same trigger are one phrase.  The other bytes of a window lie at
+    least half on one side of the trigger, so two phrases that share a window
+    also share the hash of that many bytes on the left or on the right.
     """
-    out = []
+    out, half = [], (length - TRIGGER + 1) // 2
     for base in range(0, max(1, len(text) - length + 1), _PIECE):
         letters = np.frombuffer(text, np.uint8)[base : base + _PIECE + length - 1]
         if len(letters) < length:
@@ -79,61 +88,53 @@ def phrases(text: bytes, length: int) -> tuple[np.ndarray, ...]:
         placed = (rolling & ~_PLACE) | np.arange(len(rolling), dtype=np.uint64)
         trigger = (_sliding_min(placed, length - TRIGGER + 1) & _PLACE).astype(np.int64)
         starts = np.concatenate([[0], np.flatnonzero(np.diff(trigger)) + 1])
-        ends = np.append(starts[1:], len(trigger))
-        offset = (trigger[starts] - starts).astype(np.uint64)
-        whole = (_Hashes(letters).of(starts, ends + length - 1) + offset) * np.uint64(_FACTOR) + (ends - starts).astype(np.uint64)
-        out.append((starts + base, ends - starts, rolling[trigger[starts]].view(np.int64), whole.view(np.int64)))
-    return tuple(map(np.concatenate, zip(*out))) if out else (np.array([], np.int64),) * 4
+        windows = np.diff(np.append(starts, len(trigger)))
+        at, ends, hashes = trigger[starts], starts + windows + length - 1, _Hashes(letters)
+        whole = (hashes.of(starts, ends) + (at - starts).astype(np.uint64)) * np.uint64(_FACTOR) + windows.astype(np.uint64)
+        after = at + TRIGGER
+        out.append((starts + base, windows, rolling[at].view(np.int64), whole.view(np.int64),
+                    _side(hashes, at - half, at, at - half >= starts), _side(hashes, after, after + half, after + half <= ends)))
+    return tuple(map(np.concatenate, zip(*out))) if out else (np.array([], np.int64),) * 6
 
 
 def _bytes(value) -> bytes:
     return (value.as_py() or "").encode()
 
 
-def _batch(ids: list, counts: list[int], *columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    parts = [np.concatenate(c) if c else np.array([], np.int64) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(ids, np.int64), counts)), *map(pa.array, parts)], names)
-
-
-def _triggers(length: int):
-    def triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found = [np.unique(phrases(_bytes(t), length)[2], return_counts=True) for t in batch.column(1)]
-            yield _batch(batch.column(0).to_pylist(), [len(k) for k, _ in found], [k for k, _ in found],
-                         [n.astype(np.int32) for _, n in found] if found else [], names=["id", "trigger", "times"])
-    return triggers
-
-
-def _repeated_phrases(length: int):
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found = []
-            for text, triggers in zip(batch.column(1), batch.column(2)):
-                parsed = phrases(_bytes(text), length)
-                here = np.isin(parsed[2], triggers.values.to_numpy())
-                found.append([x[here] for x in parsed])
-            yield _batch(batch.column(0).to_pylist(), [len(x[0]) for x in found], *map(list, zip(*found)) if found else [[]] * 4,
-                         names=["id", "start", "windows", "trigger", "phrase"])
-    return repeated
+def _parse(length: int):
+    """The first occurrence of each phrase in a text; later ones, merged into runs, have no phrase and a key of their own."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                start, windows, trigger, phrase, left, right = phrases(_bytes(text), length)
+                if not len(start):
+                    continue
+                again = np.ones(len(start), bool)
+                again[np.unique(phrase, return_index=True)[1]] = False
+                row = again & ~np.concatenate([[False], again[:-1]]) | ~again  # first of a run, or no repeat
+                sums = np.add.reduceat(windows, np.flatnonzero(row))
+                keys = np.where(again, start * 0x9E3779B1 + (name or 0), trigger)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(row.sum(), name, np.int64)), pa.array(start[row]), pa.array(sums), pa.array(keys[row]),
+                     pa.array(phrase[row], mask=again[row]), pa.array(left[row], pa.int32()), pa.array(right[row], pa.int32())],
+                    ["id", "start", "windows", "trigger", "phrase", "left", "right"])
+    return parse
 
 
 def _windows(length: int):
     """Start and hash of each window in the given phrases, and whether the same text has it before."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            starts, hashes, again = [], [], []
-            for text, runs in zip(batch.column(1), batch.column(2)):
-                runs = runs.as_py()
-                at = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs])
-                at.sort()
-                found = _Hashes(np.frombuffer(_bytes(text), np.uint8)).of(at, at + length).view(np.int64)
+        for batch in batches:
+            for name, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                letters = np.frombuffer(_bytes(text), np.uint8)
+                at = np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs]))
+                at = at[at + length <= len(letters)]
+                found = _Hashes(letters).of(at, at + length).view(np.int64)
                 later = np.ones(len(at), bool)
                 later[np.unique(found, return_index=True)[1]] = False
-                starts.append(at.astype(np.int32))
-                hashes.append(found)
-                again.append(later)
-            yield _batch(batch.column(0).to_pylist(), list(map(len, starts)), starts, hashes, again,
-                         names=["id", "start", "hash", "again"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), name, np.int64)), pa.array(at), pa.array(found), pa.array(later)],
+                    ["id", "start", "hash", "again"])
     return windows
 
 
@@ -165,40 +166,41 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     removed stretches (``start, end`` in bytes) and the bytes that remain, which
     may begin or end inside a character.
 
-    1. Of every text, only the triggers are shuffled, one for some 35 bytes.
-    2. Texts with triggers that occur again are cut into phrases.  All but the
-       first occurrence of a phrase go as a whole.
-    3. First occurrences of different phrases around the same trigger are
+    1. Texts are cut into phrases, and these are brought together by trigger,
+       one row for some 35 bytes.  All but the first occurrence of a phrase go as a whole.
+    2. First occurrences of different phrases that may share a window are
        compared window by window, and again all but the first go.
 
     Null texts count as empty; texts under ``length`` bytes never lose anything.
-    Ids must be whole numbers; rows that repeat an id are taken once.  An empty table gives an
-    empty result.
+    Ids must be whole numbers; rows without one are left out, and rows that
+    repeat an id are taken once.  An empty table gives an empty result.
     """
-    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    same = Window.partitionBy("trigger")
-    again = scratch(
-        narrow.mapInArrow(_triggers(length), "id long, trigger long, times int")
-        .withColumn("times", F.sum("times").over(same)).filter("times > 1")
-        .groupBy("id").agg(F.collect_set("trigger").alias("triggers")), "passages-triggers")
-    texts = scratch(narrow.join(again, "id").dropDuplicates(["id"]), "passages-texts")
-
-    found = scratch(texts.select("id", "text", "triggers").mapInArrow(
-        _repeated_phrases(length), "id long, start long, windows long, trigger long, phrase long"), "passages-phrases")
-    first = scratch(found.groupBy("phrase").agg(F.min(F.struct("id", "start", "windows", "trigger")).alias("first"))
-                    .select("phrase", "first.*"), "passages-dictionary")
-    copies = found.join(first.select("phrase", F.col("id").alias("i"), F.col("start").alias("s")), "phrase").filter(
-        "id <> i or start <> s").select("id", "start", "windows")
-
-    shared = first.groupBy("trigger").count().filter("count > 1").select("trigger")
-    open_runs = first.join(shared, "trigger", "left_semi").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = texts.select("id", "text").join(open_runs, "id").select("id", "text", "runs").mapInArrow(
-        _windows(length), "id long, start int, hash long, again boolean")
+    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter("id is not null")
+    parsed = narrow.filter(F.octet_length("text") >= length).mapInArrow(
+        _parse(length), "id long, start long, windows long, trigger long, phrase long, left int, right int")
+
+    def differ(side: str) -> Column:
+        beside = Window.partitionBy("trigger", side)
+        return (F.col(side) > 0) & (F.min("phrase").over(beside) != F.max("phrase").over(beside))
+
+    # One shuffle by trigger serves all windows here.  Equal ranks are the same row, given twice.
+    alike = Window.partitionBy("trigger", "phrase").orderBy("id", "start")
+    judged = (parsed.withColumn("times", F.count("*").over(Window.partitionBy("trigger"))).filter("times > 1 or phrase is null")
+              .withColumn("copy", F.col("phrase").isNull() | (F.rank().over(alike) > 1))
+              .withColumn("open", ~F.col("copy") & (differ("left") | differ("right"))).filter("copy or open"))
+    run = F.struct("start", "windows")
+    runs = scratch(judged.groupBy("id").agg(F.collect_list(F.when(F.col("copy"), run)).alias("copies"),
+                                            F.collect_list(F.when(F.col("open"), run)).alias("open")), "passages-runs")
+
+    windows = narrow.join(runs.filter(F.size("open") > 0).select("id", "open"), "id").select("id", "text", "open").mapInArrow(
+        _windows(length), "id long, start long, hash long, again boolean")
     repeated = (windows.withColumn("first", F.min("id").over(Window.partitionBy("hash"))).filter("again or id > first")
-                .select("id", F.col("start").cast("long").alias("start"), F.lit(1).cast("long").alias("windows")))
+                .groupBy("id").agg(F.collect_list(F.struct("start", F.lit(1).cast("long").alias("windows"))).alias("more")))
 
-    runs = copies.unionByName(repeated).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    return (texts.select("id", "text").join(runs, "id").select("id", "text", "runs")
+    none = F.array().cast("array<struct<start:long,windows:long>>")
+    gone = (runs.select("id", "copies").join(repeated, "id", "left")
+            .select("id", F.concat("copies", F.coalesce("more", none)).alias("runs")).filter(F.size("runs") > 0))
+    return (narrow.join(gone, "id").dropDuplicates(["id"]).select("id", "text", "runs")
             .mapInArrow(_cut(length), "id long, spans array<struct<start:long,end:long>>, kept binary"))
 
 

@@ -49,3 +49,11 @@ def test_long_texts_are_parsed_in_pieces(monkeypatch):
     monkeypatch.setattr(passage_dedup, "_PIECE", 500)
     pieces = passage_dedup.phrases(text, 100)
     assert sum(whole[1]) == sum(pieces[1]) == len(text) - 99 and set(whole[2]) == set(pieces[2])
+
+
+def test_rows_given_twice_or_without_id(spark):
+    texts = prose(6, 21, 60)
+    once = documents(spark, [*texts, texts[0]])
+    lost = once.filter("doc_id is null").union(once.limit(1).selectExpr("cast(null as long)", *once.columns[1:]))
+    got = passage_dedup.without_repeats(once.union(once).union(lost)).orderBy("id").collect()
+    assert got == passage_dedup.without_repeats(once).orderBy("id").collect() and got[-1].kept == b""
