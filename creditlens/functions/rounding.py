@@ -16,6 +16,9 @@ double instead, which differs near ties.
   ``p + e == x * c`` exactly, ``p - T`` is exact by Sterbenz's lemma, and the
   rounded sum ``(p - T) + e`` keeps the sign of the exact one.  An exact tie
   goes to the even neighbour, as in Python.
+
+Doubles from 1e20 up are whole numbers, so rounding leaves them as they are.
+Their text has the shortest digits that name the double, then zeros.
 """
 
 from __future__ import annotations
@@ -77,7 +80,7 @@ def round_exact(x: str, places: int) -> Column:
 def round_double_sql(x: str, places: int) -> str:
     v = f"CAST(({x}) AS DOUBLE)"
     return (f"CASE WHEN isnan({v}) OR abs({v}) = double('inf') THEN {v} "
-            f"ELSE CAST({round_exact_sql(x, places)} AS DOUBLE) END")
+            f"ELSE coalesce(CAST({round_exact_sql(x, places)} AS DOUBLE), {v}) END")
 
 
 def round_double(x: str, places: int) -> Column:
@@ -99,14 +102,14 @@ def format_fixed(x: str, places: int) -> Column:
         raise ValueError("at most 6 places")
     v = f"CAST(({x}) AS DOUBLE)"
     # Decimal text keeps exactly ``places`` digits (plain notation up to 6 places).
-    body = f"CAST(abs({round_exact_sql(x, places)}) AS STRING)"
+    body = f"coalesce(CAST(abs({round_exact_sql(x, places)}) AS STRING), format_string('%.{places}f', abs({v})))"
     return F.expr(_special(v, body))
 
 
 def format_grouped(x: str, places: int = 0) -> Column:
     """Python's ``f"{x:,.{places}f}"`` for a double SQL expression: comma groups."""
     v = f"CAST(({x}) AS DOUBLE)"
-    body = f"format_number(abs({round_exact_sql(x, places)}), {places})"
+    body = f"coalesce(format_number(abs({round_exact_sql(x, places)}), {places}), format_string('%,.{places}f', abs({v})))"
     return F.expr(_special(v, body))
 
 

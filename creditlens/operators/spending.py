@@ -1,9 +1,8 @@
 """Monthly spending profiles compared with published peer-group averages.
 
 A profile is one customer's month: nine category amounts in won plus monthly
-income and peer group.  Peer figures are one small row per group, joined by
-broadcast after a size check, so every comparison is a projection on the
-profile row: totals, gaps, the top-gap and top-spend categories need no
+income and peer group.  Peer figures are one row per group, joined once, so
+every comparison is a projection on the profile row: totals, gaps, the top-gap and top-spend categories need no
 shuffle.  Ties go to the first category in profile order.
 """
 
@@ -22,8 +21,6 @@ PROFILE_CATEGORIES = [
     ("plsanit_am", "PLSANIT"), ("clothgds_am", "CLOTHGDS"), ("auto_am", "AUTO"),
 ]
 PROFILE_COLUMNS = [c for c, _ in PROFILE_CATEGORIES]
-# Peers with at most this many groups are broadcast to the profiles.
-MAX_BROADCAST_PEERS = 100_000
 PEER_PREFIX = "peer_"
 
 
@@ -80,11 +77,8 @@ def peer_rows(peers: DataFrame) -> DataFrame:
 
 
 def join_peers(profiles: DataFrame, peers: DataFrame, group_col: str = "peer_group") -> DataFrame:
-    """Left-join each profile to its peer row (exact group match), broadcasting checked-small peers."""
+    """Left-join each profile to its peer row (exact group match); Spark broadcasts peers that are small."""
     p = peer_rows(peers).withColumn("has_peers", F.lit(True))
-    n = p.count()
-    if n <= MAX_BROADCAST_PEERS:
-        p = F.broadcast(p)
     joined = profiles.join(p, F.col(group_col) == F.col("__peer_key"), "left")
     return joined.withColumn("has_peers", F.coalesce(F.col("has_peers"), F.lit(False))).drop("__peer_key")
 

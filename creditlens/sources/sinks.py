@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version-"
 
@@ -114,6 +115,17 @@ def has_committed_attempt(spark: SparkSession, partition: str) -> bool:
                for n in children(spark, partition) if n.startswith("attempt="))
 
 
+def read_log(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """The newest committed attempt of every partition of a log; no rows if nothing was committed yet."""
+    paths = []
+    for key in children(spark, base):
+        attempts = [f"{base.rstrip('/')}/{key}/{n}" for n in children(spark, f"{base.rstrip('/')}/{key}") if n.startswith("attempt=")]
+        paths += [p for p in reversed(attempts) if is_committed(spark, p)][:1]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Record progress as an (empty) committed table at ``path`` if not recorded yet."""
     if not is_committed(spark, path):

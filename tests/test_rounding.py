@@ -32,3 +32,11 @@ def test_round_and_format_match_python(spark):
         assert r.f2 == f"{x:.2f}", x
         assert r.f1 == f"{x:.1f}", x
         assert r.g0 == f"{x:,.0f}", x
+
+
+def test_numbers_beyond_decimals_keep_their_text(spark):
+    df = spark.createDataFrame([(1e20,), (-2.5e22,), (1e300,)], "x double")
+    rows = df.select("x", round_double("x", 2).alias("r"), format_fixed("x", 2).alias("f"), format_grouped("x", 0).alias("g")).collect()
+    assert [r.r for r in rows] == [r.x for r in rows]
+    assert (rows[0].f, rows[0].g) == ("100000000000000000000.00", "100,000,000,000,000,000,000")
+    assert all(float(r.f) == float(r.g.replace(",", "")) == r.x for r in rows)
