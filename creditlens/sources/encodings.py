@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dictionary is a model artifact collected to the driver; larger ones are refused.
-MAX_LITERAL_ENTRIES = 10_000
-
 
 def invert_encoding_docs(docs: DataFrame) -> DataFrame:
     """Invert dictionary documents to rows (model_version, feature, label, code).
@@ -40,10 +37,7 @@ def read_encodings(docs: DataFrame, model_version: str) -> DataFrame:
 
 
 def encoding_lookup(encodings: DataFrame) -> dict[str, dict[str, int]]:
-    """Collect a (feature, label, code) dictionary to the driver, checking its size."""
-    n = encodings.count()
-    if n > MAX_LITERAL_ENTRIES:
-        raise ValueError(f"dictionary has {n} entries; look it up with a join instead")
+    """Collect a (feature, label, code) dictionary, part of a model like its trees, to the driver."""
     out: dict[str, dict[str, int]] = {}
     for r in encodings.collect():
         if r["label"] is not None:

@@ -9,6 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from creditlens.operators.features import encode_categories
+from creditlens.sources.encodings import encoding_lookup
 from creditlens.operators import scoring
 from creditlens.plans.models import export_trees
 from creditlens.sources.tables import SCHEMAS
@@ -28,3 +30,10 @@ def test_exported_trees_reproduce_spark_probabilities(spark):
     ours = scoring.score_features(arr, tree_model, ["a", "b"], "features32").collect()
     for s, o in zip(spark_p, ours):
         assert math.isclose(s.p, o.probability, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_large_dictionary(spark):
+    codes = spark.range(20_000).selectExpr("'region' feature", "concat('label ', id) label", "cast(id as int) code")
+    lookup = encoding_lookup(codes)
+    seen = spark.createDataFrame([("label 19999",), ("label 20000",), (None,)], "region string")
+    assert [r.region_code for r in encode_categories(seen, lookup).collect()] == [19999, -1, -1]
