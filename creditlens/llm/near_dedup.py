@@ -96,6 +96,26 @@ def _likely(least: float):
     return likely
 
 
+def _likely_members(similarity: int, least: float):
+    """For each document and block of neighbours: the members that may be linked with it and aren't connected to it yet."""
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            other, its, n, sketch, members = batch.columns
+            row = np.repeat(np.arange(batch.num_rows), members.value_lengths().to_numpy())
+            one, column = members.flatten(), lambda values: values.to_numpy(zero_copy_only=False)
+            ids, sizes, own = column(one.field("id")), column(one.field("n")), column(n)[row]
+            open_yet = np.flatnonzero((column(one.field("component")) != column(its)[row])
+                                      & (~column(one.field("apart")).astype(bool) | (ids < column(other)[row]))
+                                      & (100 * np.minimum(sizes, own) >= similarity * np.maximum(sizes, own)))
+            x = np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(-1, HASHES)
+            y = np.frombuffer(b"".join(one.field("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
+            good = open_yet[(x[row[open_yet]] == y[open_yet]).mean(axis=1) >= least]
+            ends = np.searchsorted(row[good], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([other, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids[good], pa.int64()))],
+                                             ["id", "next"])
+    return likely
+
+
 def _confirm(similarity: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +160,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
       only those that would join two components still matter, and all of them
       are confirmed as well.
     * Documents that then stand outside their region's largest component are
-      compared with some ``2 * block`` neighbours in each tree.
+      compared with some ``2 * block`` neighbours in each tree.  Here sketches
+      must agree to within 0.15 of ``similarity``, four standard deviations.
 
     A pair at exactly 0.8 meets in no region with a probability of 5 in 100,000.
     Null texts and texts without words have no shingles and no links.  An empty
@@ -180,18 +201,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     place = F.row_number().over(Window.partitionBy("region").orderBy("deeper", "id"))
     inside = scratch(inside.select("region", "id", "component", F.floor(place / block).alias("block"),
                                    (F.col("component") != largest).alias("apart")), "near-dedup-regions")
-    apart_yet = inside.filter("apart").select("region", F.explode(F.expr("sequence(block - 1, block + 1)")).alias("block"),
-                                              F.col("id").alias("other"), F.col("component").alias("its"))
-    wider = (inside.join(apart_yet, ["region", "block"]).filter("component <> its")
-             .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct())
+    # A block is one row, so that sketches are compared inside tasks and only likely pairs become rows.
+    sketches = nodes.select("id", "n", "sketch")
+    apart_yet = (inside.filter("apart").join(sketches, "id")
+                 .select("region", F.explode(F.expr("sequence(block - 1, block + 1)")).alias("block"), "id", "component", "n", "sketch"))
+    blocks = (inside.join(apart_yet.select("region", "block").distinct(), ["region", "block"], "left_semi").join(sketches, "id")
+              .groupBy("region", "block").agg(F.collect_list(F.struct("id", "component", "apart", "n", "sketch")).alias("members")))
+    wider = (apart_yet.join(blocks, ["region", "block"]).select("id", "component", "n", "sketch", "members")
+             .mapInArrow(_likely_members(similarity, similarity / 100 - 0.15), "id long, next array<long>")
+             .filter(F.size("next") > 0).groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
+             .select("id", F.explode("next").alias("next"))
+             .select(F.greatest("id", "next").alias("a"), F.least("id", "next").alias("b")))
 
     def apart(pairs: DataFrame) -> DataFrame:
         named = pairs.join(known.toDF("a", "ca"), "a", "left").join(known.toDF("b", "cb"), "b", "left")
         return named.filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
 
-    wider = _with_both(wider, nodes.select("id", "sketch"), "sketch").mapInArrow(
-        _likely(similarity / 100 - 0.2), "a long, b long, agree double")
-    others = apart(likely.select("a", "b")).unionByName(wider.select("a", "b")).distinct().join(first, ["a", "b"], "left_anti")
+    others = apart(likely.select("a", "b")).unionByName(wider).distinct().join(first, ["a", "b"], "left_anti")
     more = _with_both(others, sets, "found").mapInArrow(_confirm(similarity), "a long, b long")
     known = components(known.toDF("a", "b").unionByName(more))
 
