@@ -23,6 +23,7 @@ _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDERS = np.concatenate([_draw.permutation(HASHES)[: TREES * DEPTH].reshape(TREES, DEPTH),
                           _draw.integers(0, HASHES, (TREES, DEEPER))], axis=1)
+_FINE = _draw.integers(1, 1 << 63, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORDS: dict[bytes, int] = {}
 
@@ -51,13 +52,18 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    low = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(found), 1024):
-        np.minimum(low, np.multiply.outer(_FACTORS, found[start : start + 1024]).min(axis=1), out=low)
+def signature(found: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
+    low = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(found), 256):
+        np.minimum(low, np.multiply.outer(factors, found[start : start + 256]).min(axis=1), out=low)
     return low >> np.uint64(32)
 
 
+def fine_sketch(found: np.ndarray) -> bytes:
+    """One bit of each of 1,024 MinHash values: as long as the sketch of 128 bytes, with half its error."""
+    return np.packbits((signature(found, _FINE) & np.uint64(1)).astype(np.uint8)).tobytes()
+
+
 def _places(low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In each tree: the region, which is the first ``DEPTH`` values of the order, and the values that follow."""
     values = low[_ORDERS]
@@ -107,9 +113,10 @@ def _likely_members(similarity: int, least: float):
             open_yet = np.flatnonzero((column(one.field("component")) != column(its)[row])
                                       & (~column(one.field("apart")).astype(bool) | (ids < column(other)[row]))
                                       & (100 * np.minimum(sizes, own) >= similarity * np.maximum(sizes, own)))
-            x = np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(-1, HASHES)
-            y = np.frombuffer(b"".join(one.field("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
-            good = open_yet[(x[row[open_yet]] == y[open_yet]).mean(axis=1) >= least]
+            x = np.frombuffer(b"".join(sketch.to_pylist()), np.uint64).reshape(-1, len(_FINE) // 64)
+            y = np.frombuffer(b"".join(one.field("sketch").to_pylist()), np.uint64).reshape(-1, len(_FINE) // 64)
+            differ = np.bitwise_count(x[row[open_yet]] ^ y[open_yet]).sum(axis=1, dtype=np.int64)  # half of the unequal values
+            good = open_yet[1 - 2 * differ / len(_FINE) >= least]
             ends = np.searchsorted(row[good], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([other, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids[good], pa.int64()))],
                                              ["id", "next"])
@@ -131,8 +138,10 @@ def _confirm(similarity: int):
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(text.as_py(), size).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "found"])
+            found = [shingles(text.as_py(), size) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array([x.tobytes() for x in found], pa.binary()),
+                 pa.array(map(fine_sketch, found), pa.binary())], ["id", "n", "found", "sketch"])
     return sets
 
 
@@ -160,8 +169,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
       only those that would join two components still matter, and all of them
       are confirmed as well.
     * Documents that then stand outside their region's largest component are
-      compared with some ``2 * block`` neighbours in each tree.  Here sketches
-      must agree to within 0.15 of ``similarity``, four standard deviations.
+      compared with some ``2 * block`` neighbours in each tree.  Finer
+      sketches drop pairs over 0.08, four standard deviations, below ``similarity``.
 
     A pair at exactly 0.8 meets in no region with a probability of 5 in 100,000.
     Null texts and texts without words have no shingles and no links.  An empty
@@ -187,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     best = Window.partitionBy("end").orderBy(F.desc("agree"), "a", "b")
     first = ends.withColumn("nth", F.row_number().over(best)).filter("nth <= 2").select("a", "b").distinct()
     needed = ends.select(F.col("end").alias("id")).distinct()
-    sets = scratch(narrow.join(needed.hint("merge"), "id", "left_semi").mapInArrow(_sets(size), "id long, found binary").dropDuplicates(["id"]),
+    sets = scratch(narrow.join(needed.hint("merge"), "id", "left_semi").mapInArrow(_sets(size), "id long, n long, found binary, sketch binary").dropDuplicates(["id"]),
                    "near-dedup-sets")
     links = scratch(_with_both(first, sets, "found").mapInArrow(_confirm(similarity), "a long, b long"), "near-dedup-links")
     known = scratch(components(links), "near-dedup-components")
@@ -202,13 +211,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     inside = scratch(inside.select("region", "id", "component", F.floor(place / block).alias("block"),
                                    (F.col("component") != largest).alias("apart")), "near-dedup-regions")
     # A block is one row, so that sketches are compared inside tasks and only likely pairs become rows.
-    sketches = nodes.select("id", "n", "sketch")
+    sketches = sets.select("id", "n", "sketch")
     apart_yet = (inside.filter("apart").join(sketches, "id")
                  .select("region", F.explode(F.expr("sequence(block - 1, block + 1)")).alias("block"), "id", "component", "n", "sketch"))
     blocks = (inside.join(apart_yet.select("region", "block").distinct(), ["region", "block"], "left_semi").join(sketches, "id")
               .groupBy("region", "block").agg(F.collect_list(F.struct("id", "component", "apart", "n", "sketch")).alias("members")))
     wider = (apart_yet.join(blocks, ["region", "block"]).select("id", "component", "n", "sketch", "members")
-             .mapInArrow(_likely_members(similarity, similarity / 100 - 0.15), "id long, next array<long>")
+             .mapInArrow(_likely_members(similarity, similarity / 100 - 0.08), "id long, next array<long>")
              .filter(F.size("next") > 0).groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
              .select("id", F.explode("next").alias("next"))
              .select(F.greatest("id", "next").alias("a"), F.least("id", "next").alias("b")))
