@@ -99,7 +99,7 @@ def export_trees(gbt_model, names: list[str], model_version: str) -> list[tuple]
     return rows
 
 
-def train_risk_model(spark: SparkSession, root: str, model_version: str = FITTED_VERSION,
+def train_risk_model(spark: SparkSession, root: str, model_version: str | None = None,
                      out_dir: str | None = None, max_iter: int = 40, max_depth: int = 3,
                      seed: int = 7) -> DataFrame:
     """Train a GBT delinquency model, store it as a node table with its dictionary, report held-out AUC.
@@ -107,8 +107,12 @@ def train_risk_model(spark: SparkSession, root: str, model_version: str = FITTED
     Customers with ``customer_id % 5 == 0`` are held out.  The held-out rows
     are scored by the stored node table, not by the Spark model, so the
     reported AUC is the quality of what ``score_risk`` will use.
+
+    Without ``model_version`` every training gets a new version name.  To score
+    with it, pass that name and ``out_dir`` as ``model_dir`` to the scoring jobs.
     """
-    out_dir = out_dir or work_dir(spark, "train_risk_model")
+    model_version = model_version or f"{FITTED_VERSION}_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    out_dir = f"{(out_dir or work_dir(spark, 'train_risk_model')).rstrip('/')}/{model_version}"
     valid = valid_current(spark, root)
     fitted = fit_dictionary(valid)
     docs = store_dictionary(fitted, model_version, f"{out_dir}/encoding_docs")

@@ -23,7 +23,7 @@ from creditlens.operators.snapshots import (
 )
 from creditlens.session import tune_for_scoring, work_dir
 from creditlens.sources.encodings import encoding_lookup, read_encodings as invert_doc
-from creditlens.sources.sinks import latest_version, write_and_read, write_table
+from creditlens.sources.sinks import latest_version, read_latest, write_and_read, write_table
 from creditlens.sources.tables import read_table
 
 DEFAULT_MODEL = "risk_gbt_v2"
@@ -49,13 +49,19 @@ _MODELS: dict[tuple[str, str, str], RiskModel] = {}
 
 
 def load_risk_model(spark: SparkSession, root: str, version: str = DEFAULT_MODEL,
-                    trees: DataFrame | None = None, docs: DataFrame | None = None) -> RiskModel:
+                    trees: DataFrame | None = None, docs: DataFrame | None = None,
+                    model_dir: str | None = None) -> RiskModel:
     """Collect a model version (trees and dictionary) once per application, folder and version.
 
     Stored model versions are immutable artifacts, so a loaded model is reused
     by later jobs of the same application instead of being collected again.
+    ``model_dir`` is the ``out_dir`` of the training that made the version;
+    without it the version is one of those among the input tables.
     """
     tune_for_scoring(spark)
+    if model_dir is not None:
+        stored = f"{model_dir.rstrip('/')}/{version}"
+        trees, docs = read_latest(spark, f"{stored}/model_trees"), read_latest(spark, f"{stored}/encoding_docs")
     key = (spark.sparkContext.applicationId, root, version)
     if trees is None and docs is None and key in _MODELS:
         return _MODELS[key]
@@ -170,9 +176,10 @@ def prepare_features(spark: SparkSession, root: str, model_version: str = DEFAUL
     return feat.prepare_features(valid_current(spark, root), model.lookup)
 
 
-def score_risk(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def score_risk(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+               model_dir: str | None = None) -> DataFrame:
     """Margin and unrounded probability of every valid snapshot."""
-    model = load_risk_model(spark, root, model_version)
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
     scored = with_probability(valid_current(spark, root), model, "probability", "margin")
     return scored.select("customer_id", "quarter_order", "margin", "probability")
 
@@ -215,14 +222,14 @@ def feature_importance(spark: SparkSession, root: str, model_version: str = DEFA
 
 
 def risk_scoring_job(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Score every current, valid snapshot and write predictions; quarantine invalid snapshots.
 
     Writes ``validated``, ``quarantine`` and ``predictions`` tables under
     ``out_dir`` and returns the prediction table as read back.
     """
     out_dir = out_dir or work_dir(spark, "risk_scoring_job")
-    model = load_risk_model(spark, root, model_version)
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
     validated = write_and_read(validated_snapshots(spark, root), f"{out_dir}/validated")
     write_table(validated.filter(~F.col("valid")), f"{out_dir}/quarantine")
     valid = valid_snapshots(validated)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from creditlens.operators.features import encode_categories
 from creditlens.sources.encodings import encoding_lookup
 from creditlens.operators import scoring
-from creditlens.plans.models import export_trees
+from creditlens.plans.models import export_trees, train_risk_model
+from creditlens.plans.risk import risk_scoring_job, score_risk
 from creditlens.sources.tables import SCHEMAS
 
 
@@ -37,3 +38,15 @@ def test_large_dictionary(spark):
     lookup = encoding_lookup(codes)
     seen = spark.createDataFrame([("label 19999",), ("label 20000",), (None,)], "region string")
     assert [r.region_code for r in encode_categories(seen, lookup).collect()] == [19999, -1, -1]
+
+
+def test_score_with_trained_models(spark, sf0001, scratch):
+    out = scratch
+    first, second = (train_risk_model(spark, sf0001, out_dir=out, max_iter=n).first().model_version for n in (2, 3))
+    assert first != second
+    one, two = ({(r.customer_id, r.quarter_order): r.probability for r in score_risk(spark, sf0001, v, model_dir=out).collect()}
+                for v in (first, second))
+    assert one.keys() == two.keys() and one != two
+    records = risk_scoring_job(spark, sf0001, second, out_dir=f"{out}/scores", model_dir=out).collect()
+    assert {r.model_version for r in records} == {second}
+    assert all(abs(float(r.delinquency_probability) - two[r.customer_id, r.quarter_order]) < 0.01 for r in records)
