@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 
 from creditlens.plans import commentary, models, refresh, risk, spending, whatif
-from creditlens.session import local_session
+from creditlens.session import configured_session, local_session
 
 
 def _jobs():
@@ -18,7 +18,7 @@ def _jobs():
         "daily-refresh": lambda s, a: refresh.daily_risk_refresh(
             s, a.root, model_version=a.model_version, out_dir=a.out),
         "risk-scoring": lambda s, a: risk.risk_scoring_job(
-            s, a.root, model_version=a.model_version, out_dir=a.out),
+            s, a.root, model_version=a.model_version, out_dir=a.out, model_dir=a.model_dir),
         "incremental-rescoring": lambda s, a: refresh.incremental_rescoring(
             s, a.root, model_version=a.model_version, out_dir=a.out),
         "what-if": lambda s, a: whatif.what_if_job(
@@ -37,10 +37,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet files")
     parser.add_argument("--out", required=True, help="folder for the job's tables")
     parser.add_argument("--model-version", default=risk.DEFAULT_MODEL)
+    parser.add_argument("--model-dir", help="risk-scoring: the --out folder of the train-model run that made the version")
     parser.add_argument("--month", default=spending.DEFAULT_MONTH)
-    parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster is configured")
+    parser.add_argument("--cores", type=int, help="run on this many local cores instead of the configured master")
     args = parser.parse_args(argv)
-    spark = local_session(args.cores)
+    spark = local_session(args.cores) if args.cores else configured_session()
     result = _jobs()[args.job](spark, args)
     print(f"{args.job}: {result.count()} rows")
 

@@ -33,6 +33,11 @@ def local_session(cores: int = 8, app: str = "creditlens") -> SparkSession:
     )
 
 
+def configured_session(app: str = "creditlens") -> SparkSession:
+    """A session on the master that spark-submit or Spark's configuration names, with its settings; all local cores if none does."""
+    return SparkSession.builder.appName(app).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder of the session's ``spark.checkpoint.dir``.
 
