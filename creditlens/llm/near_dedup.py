@@ -102,35 +102,55 @@ def _likely(least: float):
     return likely
 
 
-def _likely_members(similarity: int, least: float):
-    """For each document and block of neighbours: the members that may be linked with it and aren't connected to it yet."""
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            other, its, n, sketch, members = batch.columns
-            row = np.repeat(np.arange(batch.num_rows), members.value_lengths().to_numpy())
-            one, column = members.flatten(), lambda values: values.to_numpy(zero_copy_only=False)
-            ids, sizes, own = column(one.field("id")), column(one.field("n")), column(n)[row]
-            open_yet = np.flatnonzero((column(one.field("component")) != column(its)[row])
-                                      & (~column(one.field("apart")).astype(bool) | (ids < column(other)[row]))
-                                      & (100 * np.minimum(sizes, own) >= similarity * np.maximum(sizes, own)))
-            x = np.frombuffer(b"".join(sketch.to_pylist()), np.uint64).reshape(-1, len(_FINE) // 64)
-            y = np.frombuffer(b"".join(one.field("sketch").to_pylist()), np.uint64).reshape(-1, len(_FINE) // 64)
-            differ = np.bitwise_count(x[row[open_yet]] ^ y[open_yet]).sum(axis=1, dtype=np.int64)  # half of the unequal values
-            good = open_yet[1 - 2 * differ / len(_FINE) >= least]
-            ends = np.searchsorted(row[good], np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([other, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids[good], pa.int64()))],
-                                             ["id", "next"])
-    return likely
+def _alike(x: bytes, y: bytes, similarity: int) -> bool:
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    common = len(x) + len(y) - len(np.union1d(x, y))
+    return 100 * common >= similarity * (len(x) + len(y) - common)
+
+
+def _across(similarity: int, least: float):
+    """Links between the documents that ask and the others of a group, as many as connect all that links connect.
+
+    The likeliest pairs come first, and pairs that are connected by then are
+    passed over.  Two documents are compared in the first region they share.
+    """
+    def across(group: pa.Table) -> pa.Table:
+        column = {name: group[name].combine_chunks() for name in group.column_names}
+        ids, n, component, region = (column[k].to_numpy() for k in ("id", "n", "component", "region"))
+        asks = column["asks"].to_numpy(zero_copy_only=False)
+        sketch = np.frombuffer(b"".join(column["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        regions = column["regions"].flatten().to_numpy().reshape(len(ids), TREES)
+        one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+        x, y = np.repeat(one, len(other)), np.tile(other, len(one))
+        open_yet = (component[x] != component[y]) & (100 * np.minimum(n[x], n[y]) >= similarity * np.maximum(n[x], n[y]))
+        x, y = x[open_yet], y[open_yet]
+        differ = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)  # half of the unequal values
+        likely = np.flatnonzero(1 - 2 * differ / len(_FINE) >= least)
+        likely = likely[np.argsort(differ[likely], kind="stable")]
+        x, y = x[likely], y[likely]
+        shared = regions[x] == regions[y]
+        here = regions[x, shared.argmax(axis=1)] == region[0]
+        low: dict[int, int] = {}
+
+        def root(name: int) -> int:
+            while name in low:
+                name = low[name]
+            return name
+
+        links = []
+        for i, j in zip(x[here].tolist(), y[here].tolist()):
+            a, b = root(component[i]), root(component[j])
+            if a != b and _alike(column["found"][i].as_py(), column["found"][j].as_py(), similarity):
+                low[max(a, b)] = min(a, b)
+                links.append((ids[i], ids[j]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return across
 
 
 def _confirm(similarity: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                good.append(100 * common >= similarity * (len(x) + len(y) - common))
+            good = [_alike(x.as_py(), y.as_py(), similarity) for x, y in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
     return confirm
 
@@ -141,7 +161,8 @@ def _sets(size: int):
             found = [shingles(text.as_py(), size) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array([x.tobytes() for x in found], pa.binary()),
-                 pa.array(map(fine_sketch, found), pa.binary())], ["id", "n", "found", "sketch"])
+                 pa.array(map(fine_sketch, found), pa.binary()),
+                 pa.array([_places(signature(x))[0] for x in found], pa.list_(pa.int64()))], ["id", "n", "found", "sketch", "regions"])
     return sets
 
 
@@ -150,8 +171,19 @@ def _with_both(pairs: DataFrame, facts: DataFrame, column: str) -> DataFrame:
     return one.join(facts.select(F.col("id").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y")
 
 
+def _links_in_regions(members: DataFrame, sets: DataFrame, similarity: int, block: int) -> DataFrame:
+    """Compare the ``apart`` documents of each region with its ``told`` ones: a task gets up to some ``block`` of each at a time."""
+    size = members.groupBy("region").agg(F.ceil(F.count_if("apart") / block).alias("rows"), F.ceil(F.count_if("told") / block).alias("columns"))
+    placed = members.join(size.filter("rows > 0 and columns > 0"), "region")
+    place, every = "pmod(xxhash64(id), {0})", "explode(sequence(0, {0} - 1))"
+    asking = placed.filter("apart").selectExpr("region", "id", "component", "true as asks", place.format("rows") + " as row", every.format("columns") + " as column")
+    told = placed.filter("told").selectExpr("region", "id", "component", "false as asks", every.format("rows") + " as row", place.format("columns") + " as column")
+    return (asking.unionByName(told).join(sets, "id").groupBy("region", "row", "column")
+            .applyInArrow(_across(similarity, similarity / 100 - 0.08), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, similarity: int = 80,
-                    ahead: int = 3, block: int = 32,
+                    ahead: int = 3, block: int = 256,
                     crowd: int = 1_000_000) -> DataFrame:
     """Groups of near duplicates: ``id, n_shingles, component, kept``, one row per document.
 
@@ -169,7 +201,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
       only those that would join two components still matter, and all of them
       are confirmed as well.
     * Documents that then stand outside their region's largest component are
-      compared with some ``2 * block`` neighbours in each tree.  Finer
+      compared with its members that have most links, which settles copies of
+      one original, and those still outside with all of its members.  Finer
       sketches drop pairs over 0.08, four standard deviations, below ``similarity``.
 
     A pair at exactly 0.8 meets in no region with a probability of 5 in 100,000.
@@ -195,40 +228,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = likely.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("end"))
     best = Window.partitionBy("end").orderBy(F.desc("agree"), "a", "b")
     first = ends.withColumn("nth", F.row_number().over(best)).filter("nth <= 2").select("a", "b").distinct()
-    needed = ends.select(F.col("end").alias("id")).distinct()
-    sets = scratch(narrow.join(needed.hint("merge"), "id", "left_semi").mapInArrow(_sets(size), "id long, n long, found binary, sketch binary").dropDuplicates(["id"]),
+    # In smaller regions, all pairs are neighbours.
+    wide = forest.groupBy("region").count().filter(F.col("count") > ahead + 1).select("region")
+    inside = scratch(forest.join(wide, "region").select("region", "id"), "near-dedup-regions")
+    needed = ends.select(F.col("end").alias("id")).unionByName(inside.select("id")).distinct()
+    sets = scratch(narrow.join(needed.hint("merge"), "id", "left_semi").mapInArrow(_sets(size), "id long, n long, found binary, sketch binary, regions array<long>").dropDuplicates(["id"]),
                    "near-dedup-sets")
     links = scratch(_with_both(first, sets, "found").mapInArrow(_confirm(similarity), "a long, b long"), "near-dedup-links")
     known = scratch(components(links), "near-dedup-components")
 
-    # A much changed copy in a large group may resemble few of its members, and stand between others.  Documents outside
-    # their region's largest component are therefore compared with all that stand in their own and the adjoining blocks.
-    named = ends.select(F.col("end").alias("id")).distinct().join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = named.groupBy("component").agg(F.count("*").alias("members"))
-    inside = forest.select("region", "deeper", "id").join(scratch(named.join(sizes, "component"), "near-dedup-named"), "id")
-    largest = F.max(F.struct("members", "component")).over(Window.partitionBy("region"))["component"]
-    place = F.row_number().over(Window.partitionBy("region").orderBy("deeper", "id"))
-    inside = scratch(inside.select("region", "id", "component", F.floor(place / block).alias("block"),
-                                   (F.col("component") != largest).alias("apart")), "near-dedup-regions")
-    # A block is one row, so that sketches are compared inside tasks and only likely pairs become rows.
-    sketches = sets.select("id", "n", "sketch")
-    apart_yet = (inside.filter("apart").join(sketches, "id")
-                 .select("region", F.explode(F.expr("sequence(block - 1, block + 1)")).alias("block"), "id", "component", "n", "sketch"))
-    blocks = (inside.join(apart_yet.select("region", "block").distinct(), ["region", "block"], "left_semi").join(sketches, "id")
-              .groupBy("region", "block").agg(F.collect_list(F.struct("id", "component", "apart", "n", "sketch")).alias("members")))
-    wider = (apart_yet.join(blocks, ["region", "block"]).select("id", "component", "n", "sketch", "members")
-             .mapInArrow(_likely_members(similarity, similarity / 100 - 0.08), "id long, next array<long>")
-             .filter(F.size("next") > 0).groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
-             .select("id", F.explode("next").alias("next"))
-             .select(F.greatest("id", "next").alias("a"), F.least("id", "next").alias("b")))
+    def members(known: DataFrame) -> DataFrame:
+        named = inside.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        sizes = named.groupBy("region", "component").agg(F.count("*").alias("members"))
+        largest = F.max(F.struct("members", "component")).over(Window.partitionBy("region"))["component"]
+        return named.join(sizes, ["region", "component"]).withColumn("apart", F.col("component") != largest)
 
     def apart(pairs: DataFrame) -> DataFrame:
         named = pairs.join(known.toDF("a", "ca"), "a", "left").join(known.toDF("b", "cb"), "b", "left")
         return named.filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
 
-    others = apart(likely.select("a", "b")).unionByName(wider).distinct().join(first, ["a", "b"], "left_anti")
+    others = apart(likely.select("a", "b")).join(first, ["a", "b"], "left_anti")
     more = _with_both(others, sets, "found").mapInArrow(_confirm(similarity), "a long, b long")
-    known = components(known.toDF("a", "b").unionByName(more))
+
+    # Copies of one original may resemble only that.  It has the most links, so it is among the members picked here.
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    central = (inside.join(degree, "id").groupBy("region", F.expr("pmod(xxhash64(id), 16)").alias("nth"))
+               .agg(F.max(F.struct("links", "id"))["id"].alias("id")).select("region", "id", F.lit(True).alias("told")))
+    near = members(known).join(central, ["region", "id"], "left").withColumn("told", F.coalesce("told", F.lit(False)))
+    more = more.unionByName(_links_in_regions(near, sets, similarity, block))
+    known = scratch(components(known.toDF("a", "b").unionByName(more)), "near-dedup-components")
+    rest = _links_in_regions(members(known).withColumn("told", F.lit(True)), sets, similarity, block)
+    known = components(known.toDF("a", "b").unionByName(rest))
 
     member = (signed.select("id", "n", "digest").join(classes, "digest", "left")
               .select("id", "n", F.when(F.col("n") > 0, F.col("class")).otherwise(F.col("id")).alias("class")))

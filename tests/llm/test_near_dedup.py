@@ -50,6 +50,20 @@ def test_near_duplicates(spark, size, crowd):
     assert all(r.kept == (r.component == r.id) for r in rows.values())
 
 
+def test_copies_that_resemble_only_their_original(spark):
+    draw = random.Random(4)
+    original = [f"w{k}" for k in range(300)]
+    texts = [" ".join(original)]
+    for _ in range(3000):  # 0.85 like the original, 0.73 like each other
+        words = list(original)
+        for k in draw.sample(range(300), 24):
+            words[k] = f"own{draw.random()}"
+        texts.append(" ".join(words))
+    draw.shuffle(texts)
+    found = near_dedup.near_duplicates(documents(spark, texts), size=1)
+    assert found.filter("kept").count() == 1
+
+
 def test_no_rows(spark):
     assert near_dedup.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
