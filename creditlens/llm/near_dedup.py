@@ -171,6 +171,17 @@ def _with_both(pairs: DataFrame, facts: DataFrame, column: str) -> DataFrame:
     return one.join(facts.select(F.col("id").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y")
 
 
+def _members(inside: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each document's component, and whether it is ``apart`` from the largest one of its region.
+
+    Sizes are aggregated before they are dealt by region, so that no task gets all documents of a large one.
+    """
+    named = inside.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    largest = (named.groupBy("region", "component").agg(F.count("*").alias("members"))
+               .groupBy("region").agg(F.max(F.struct("members", "component"))["component"].alias("largest")))
+    return named.join(largest, "region").withColumn("apart", F.col("component") != F.col("largest")).drop("largest")
+
+
 def _links_in_regions(members: DataFrame, sets: DataFrame, similarity: int, block: int) -> DataFrame:
     """Compare the ``apart`` documents of each region with its ``told`` ones: a task gets up to some ``block`` of each at a time."""
     size = members.groupBy("region").agg(F.ceil(F.count_if("apart") / block).alias("rows"), F.ceil(F.count_if("told") / block).alias("columns"))
@@ -237,12 +248,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = scratch(_with_both(first, sets, "found").mapInArrow(_confirm(similarity), "a long, b long"), "near-dedup-links")
     known = scratch(components(links), "near-dedup-components")
 
-    def members(known: DataFrame) -> DataFrame:
-        named = inside.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        sizes = named.groupBy("region", "component").agg(F.count("*").alias("members"))
-        largest = F.max(F.struct("members", "component")).over(Window.partitionBy("region"))["component"]
-        return named.join(sizes, ["region", "component"]).withColumn("apart", F.col("component") != largest)
-
     def apart(pairs: DataFrame) -> DataFrame:
         named = pairs.join(known.toDF("a", "ca"), "a", "left").join(known.toDF("b", "cb"), "b", "left")
         return named.filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
@@ -254,10 +259,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     central = (inside.join(degree, "id").groupBy("region", F.expr("pmod(xxhash64(id), 16)").alias("nth"))
                .agg(F.max(F.struct("links", "id"))["id"].alias("id")).select("region", "id", F.lit(True).alias("told")))
-    near = members(known).join(central, ["region", "id"], "left").withColumn("told", F.coalesce("told", F.lit(False)))
+    near = _members(inside, known).join(central, ["region", "id"], "left").withColumn("told", F.coalesce("told", F.lit(False)))
     more = more.unionByName(_links_in_regions(near, sets, similarity, block))
     known = scratch(components(known.toDF("a", "b").unionByName(more)), "near-dedup-components")
-    rest = _links_in_regions(members(known).withColumn("told", F.lit(True)), sets, similarity, block)
+    rest = _links_in_regions(_members(inside, known).withColumn("told", F.lit(True)), sets, similarity, block)
     known = components(known.toDF("a", "b").unionByName(rest))
 
     member = (signed.select("id", "n", "digest").join(classes, "digest", "left")

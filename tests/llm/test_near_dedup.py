@@ -64,6 +64,14 @@ def test_copies_that_resemble_only_their_original(spark):
     assert found.filter("kept").count() == 1
 
 
+def test_largest_component_needs_no_window_over_a_region(spark):
+    inside = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 3), (2, 4), (2, 5)], "region long, id long")
+    known = spark.createDataFrame([(1, 1), (2, 1), (4, 4), (5, 4)], "id long, component long")
+    found = near_dedup._members(inside, known)
+    assert {(r.region, r.id) for r in found.filter("apart").collect()} == {(1, 3), (2, 3)}
+    assert "Window" not in found._jdf.queryExecution().toString()
+
+
 def test_no_rows(spark):
     assert near_dedup.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
