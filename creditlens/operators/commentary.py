@@ -6,8 +6,8 @@ A backend is a picklable object with a ``model_version`` and a
 string, UTF-8 bytes, a transcript whose last message is the reply, or a dict
 with ``generated_text``.  Decoding is greedy, so re-running a task after an
 executor loss gives the same text.  Generation runs in ``mapInPandas`` on
-Arrow batches; a failing call is retried row by row so that only the failing
-row carries an ``error``.
+Arrow batches; a failing call, or one with a wrong number of outputs, is retried
+row by row so that only the failing row carries an ``error``.
 """
 
 from __future__ import annotations
@@ -97,12 +97,13 @@ def generate_text(df: DataFrame, backend, keys: list[str], messages: str = "mess
             errors: list[str | None] = [None] * len(raw)
             try:
                 outs = backend.generate(transcripts, max_new_tokens) if transcripts else []
-                for i, o in zip(todo, outs):
-                    texts[i] = reply_text(o)
+                for i, text in [(i, reply_text(o)) for i, o in zip(todo, outs, strict=True)]:
+                    texts[i] = text
             except Exception:
                 for i, t in zip(todo, transcripts):
                     try:
-                        texts[i] = reply_text(backend.generate([t], max_new_tokens)[0])
+                        [o] = backend.generate([t], max_new_tokens)
+                        texts[i] = reply_text(o)
                     except Exception as exc:
                         errors[i] = f"{ERROR_PREFIX} {type(exc).__name__}: {exc}"
             out = pdf[keys].copy()

@@ -58,3 +58,21 @@ def test_one_failing_generation_affects_only_its_row(spark):
     assert gen[1].generated == "reply fine" and gen[1].error is None
     assert gen[2].generated is None and gen[2].error.startswith(cm.ERROR_PREFIX)
     assert gen[3].generated == "reply also fine"
+
+
+class ShortBackend:
+    """Leaves out the last reply of a longer batch, and any reply to 'none' (made up for the test)."""
+
+    model_version = "short-1"
+
+    def generate(self, batch, max_new_tokens=250):
+        out = [m[-1]["content"] for m in batch if m[-1]["content"] != "none"]
+        return out[:-1] if len(batch) > 1 else out
+
+
+def test_a_missing_output_loses_no_reply(spark):
+    df = spark.createDataFrame([(1, "one"), (2, "none"), (3, "three")], "id long, q string").coalesce(1)
+    df = df.withColumn("messages", cm.chat(F.lit("sys"), F.col("q")))
+    gen = {r.id: r for r in cm.generate_text(df, ShortBackend(), ["id"]).collect()}
+    assert (gen[1].generated, gen[3].generated) == ("one", "three")
+    assert gen[2].generated is None and gen[2].error.startswith(cm.ERROR_PREFIX)
