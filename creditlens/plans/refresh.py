@@ -97,23 +97,25 @@ def incremental_rescoring(spark: SparkSession, root: str, model_version: str = D
     holds rows loaded after cut-off ``i-1`` and up to cut-off ``i``.  After
     each load the prediction view equals a full scoring of the snapshots
     loaded so far.  The latest ``loaded_at`` is recorded after each load: a
-    restart, or a later run on newer data, goes on after it.  Each model version
-    has its own tables below ``out_dir``.
+    restart, or a later run, goes on after it, and also takes earlier rows that
+    have arrived since.  Each model version has its own tables below ``out_dir``.
     """
     out_dir = f"{out_dir or work_dir(spark, 'incremental_rescoring')}/model={model_version}"
     model = load_risk_model(spark, root, model_version)
     snaps = read_table(spark, root, "quarter_snapshots").withColumn(
         "__t", F.unix_micros("loaded_at"))
-    progress = f"{out_dir}/progress"
+    progress, log_path, pred_path = (f"{out_dir}/{n}" for n in ("progress", "snapshot_log", "prediction_log"))
     applied = max((int(n.removeprefix("load_id=")) for n in children(spark, progress)
                    if is_committed(spark, f"{progress}/{n}")), default=None)
     if applied is not None:
-        snaps = snaps.filter(F.col("__t") > applied)
+        # Rows can arrive after later ones were applied, so new rows are those that the log lacks.
+        held = spark.read.parquet(log_path).filter(F.col("load_id") <= applied)
+        t, new = F.unix_micros("loaded_at"), snaps.drop("__t")
+        snaps = new.subtract(held.select(new.columns)).withColumn("__t", F.when(t <= applied, applied + 1).otherwise(t))
     newest = snaps.agg(F.max("__t")).first()[0]
     cutoffs = cutoffs if cutoffs is not None else default_cutoffs(snaps) if newest is not None else []
     # Loads are numbered by their latest time, so those of a later run come after.
     bounds = [applied, *sorted(c for c in {*cutoffs, newest} if newest is not None and (applied or c - 1) < c <= newest)]
-    log_path, pred_path = f"{out_dir}/snapshot_log", f"{out_dir}/prediction_log"
     for lo, i in zip(bounds, bounds[1:]):
         cond = F.col("__t") <= i
         if lo is not None:

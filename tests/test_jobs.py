@@ -47,6 +47,19 @@ def test_later_data_and_other_models_are_applied(spark, sf0001, scratch):
     assert first != second and second == fresh
 
 
+def test_rows_that_arrive_late_are_scored(spark, sf0001, scratch):
+    root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    for name in ("encoding_docs", "model_trees"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    snapshots, late = spark.read.parquet(f"{sf0001}/quarter_snapshots.parquet"), F.col("customer_id") % 5 == 0
+    snapshots.filter(~late).write.parquet(f"{root}/quarter_snapshots.parquet")
+    early = refresh.incremental_rescoring(spark, root, out_dir=out).count()
+    snapshots.filter(late).write.mode("append").parquet(f"{root}/quarter_snapshots.parquet")
+    full = risk.predictions(spark, sf0001).select("customer_id", "quarter_order", "delinquency_probability", "delinquency_label")
+    found = refresh.incremental_rescoring(spark, root, out_dir=out).drop("loaded_at").collect()
+    assert early < len(found) and sorted(map(tuple, found)) == sorted(map(tuple, full.collect()))
+
+
 def test_what_if_without_changes_has_zero_delta(spark, sf0001):
     rows = whatif.what_if_job(spark, sf0001).filter(F.col("scenario_id").isNull()).collect()
     assert rows and all(r.delta == 0 and r.direction == "UNCHANGED" for r in rows)
