@@ -1,10 +1,13 @@
 """Phrases whose words stand together more often than their parts suggest, counted by prefix-free parsing.
 
-Words chosen by their own hash are triggers, and each begins a new chunk, so
+A rolling hash of the text picks triggers, and each begins a new chunk, so
 repeated text is cut alike wherever it stands.  A chunk also has the next few
 words, so that every phrase lies whole in the chunk in which it begins and is
-counted there only.  Each distinct chunk is then read once, with its frequency
-as weight, however often the corpus repeats it.
+counted there only.  Each distinct chunk is then read with its frequency as
+weight, however often the corpus repeats it.
+
+Phrases are counted by length.  A phrase can only be frequent if it is without
+its first and without its last word, so longer ones are counted where both are.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,78 +23,152 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.topk import top_k_per_group
 from creditlens.llm.common import read_table, scratch
+from creditlens.llm.passage_dedup import _Hashes
 
-_STOP, _WORD = re.compile(r"[.,;:!?\x0A-\x0D]+"), re.compile(r"[^\x20\x09]+")
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-TRIGGERS = 16  # one in so many distinct words begins a chunk
+_SPACE, _END, _TAB = b" \n\t"
+#: Capitals become small, a tab becomes a blank, and whatever ends a stretch of words becomes a line feed.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0B\x0C\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
+_ENDS, _BLANKS = re.compile(rb" *\n[ \n]*"), re.compile(rb"  +")
+TRIGGERS = 16  # one in so many words begins a chunk
+#: Bits of the filter that tells frequent phrases.  With more phrases it lets more rare ones pass, which are then counted in vain.
+FILTER = 1 << 27
 
 
-def chunks(text: str, longest: int) -> list[str]:
-    """The chunks of a text: its own words, a tab, and up to ``longest - 1`` words that follow.
+def _gaps(letters: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((letters == _SPACE) | (letters == _END) | (letters == _TAB))
 
-    Words are divided by blanks, and by a line feed where a phrase cannot go on.
-    """
-    out: list[str] = []
-    whole: list[str] = []  # finished stretches of the present chunk
-    for stretch in _STOP.split(text.translate(_LOWER)):
-        words, begin = _WORD.findall(stretch), 0
-        for k, word in enumerate(words):
-            if crc32(word.encode()) % TRIGGERS == 0 and (whole or k > begin):
-                if k > begin:
-                    whole.append(" ".join(words[begin:k]))
-                out.append("\n".join(whole) + "\t" + (" ".join(words[k : k + longest - 1]) if k > begin else ""))
-                whole, begin = [], k
-        if begin < len(words):
-            whole.append(" ".join(words[begin:]))
-    return [*out, "\n".join(whole) + "\t"] if whole else out
-
-
-def phrases_of(chunk: str, longest: int) -> tuple[list[str], int]:
-    """All phrases of up to ``longest`` words that begin among a chunk's own words, and the number of these."""
-    own, after = chunk.split("\t")
-    stretches, found, total = own.split("\n"), [], 0
-    for k, stretch in enumerate(stretches, 1):
-        starts = stretch.split(" ")
-        words = starts + after.split(" ") if after and k == len(stretches) else starts
-        total += len(starts)
-        found += starts
-        for size in range(2, longest + 1):
-            found += map(" ".join, zip(starts, *(words[j:] for j in range(1, size))))
-    return found, total
 
+def chunks(text: str, longest: int) -> list[bytes]:
+    """The chunks of a text: its own words, then a tab and up to ``longest - 1`` words that go on from them, if any.
 
-def phrase_counts(docs: DataFrame, text_col: str, group: Column, longest: int, least: int) -> DataFrame:
-    """``lang, phrase, a`` for phrases found ``least`` times or more, and each group's number of words under an empty phrase."""
+    Words are divided by blanks, and by a line feed where a phrase cannot go on.
+    """
+    plain = _BLANKS.sub(b" ", _ENDS.sub(b"\n", text.encode().translate(_PLAIN))).strip(b" \n")
+    if not plain:
+        return []
+    letters = np.frombuffer(plain + bytes(4), np.uint8)
+    starts = np.append(0, _gaps(letters) + 1)
+    begun = letters[starts[:, None] + np.arange(4)].astype(np.uint32) @ np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
+    cuts = np.flatnonzero((begun >> np.uint32(16)) % np.uint32(TRIGGERS) == 0)
+    cuts = cuts[cuts > 0]
+    after = np.append(starts, [len(plain) + 1] * longest)[cuts + longest - 1] - 1
+    out, begin = [], 0
+    for cut, end in zip(starts[cuts].tolist(), after.tolist()):
+        own = plain[begin : cut - 1]
+        out.append(own if plain[cut - 1] == _END else own + b"\t" + plain[cut:end].partition(b"\n")[0])
+        begin = cut
+    return [*out, plain[begin:]]
+
+
+class Words:
+    """The words of some chunks and the phrases that begin with each."""
+
+    def __init__(self, found: list[bytes]):
+        self.text = b"\n".join(found)
+        letters = np.frombuffer(self.text, np.uint8)
+        gaps = _gaps(letters)
+        self.starts, self.ends = np.append(0, gaps + 1), np.append(gaps, len(letters))
+        self.chunk = np.searchsorted(np.cumsum([len(x) + 1 for x in found]), self.starts, "right")
+        kind = np.append(letters[gaps], _END)
+        last = np.flatnonzero(kind == _END)
+        sizes = np.diff(np.append(-1, last))
+        self.room = np.repeat(last, sizes) - np.arange(len(kind)) + 1  # words up to the end of the stretch
+        tabs = np.append(0, np.cumsum(kind == _TAB))[:-1]
+        self.own = tabs == np.repeat(tabs[last - sizes + 1], sizes)
+        self.text = self.text.replace(b"\t", b" ")
+        self.hashes = _Hashes(np.frombuffer(self.text, np.uint8))
+
+    def places(self, size: int, frequent: np.ndarray | None) -> np.ndarray:
+        """Where own phrases of ``size`` words begin that may be frequent."""
+        begin = self.own & (self.room >= size)
+        if frequent is not None:
+            at = np.flatnonzero(self.room >= size - 1)
+            known = np.zeros(len(begin) + 1, bool)
+            known[at] = _is_set(frequent, self.hashes.of(self.starts[at], self.ends[at + size - 2]))
+            begin &= known[:-1] & known[1:]
+        return np.flatnonzero(begin)
+
+    def phrases(self, places: np.ndarray, size: int) -> list[bytes]:
+        return [self.text[a:b] for a, b in zip(self.starts[places].tolist(), self.ends[places + size - 1].tolist())]
+
+
+def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes % np.uint64(FILTER)
+    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & np.uint8(1) == 1
+
+
+def _frequent(counts: DataFrame) -> np.ndarray:
+    """One bit for each hash of a phrase in ``counts``, in an array of fixed size."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrases = [x.encode() for x in batch.column(0).to_pylist()]
+            ends = np.cumsum([len(x) for x in phrases], dtype=np.int64)
+            hashes = _Hashes(np.frombuffer(b"".join(phrases), np.uint8)).of(np.append(0, ends[:-1]), ends)
+            yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(FILTER)).astype(np.int64))], ["place"])
+
+    # Spark's bitmaps have 4,096 bytes each and count places from 1.
+    place = F.col("place") + 1
+    maps = (counts.select("phrase").mapInArrow(hashed, "place long")
+            .groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    out = np.zeros(FILTER // 8, np.uint8)
+    for row in maps.collect():
+        begin = (row.bucket - 1) * 4096
+        out[begin : begin + 4096] = np.frombuffer(row.bits, np.uint8)
+    return out
+
+
+def chunk_dictionary(docs: DataFrame, text_col: str, group: Column, longest: int) -> DataFrame:
+    """``lang, chunk, times``: every distinct chunk of a language's texts and its frequency."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found.update((lang, chunk) for chunk in chunks(text.as_py() or "", longest))
-            langs, texts = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(found.values(), pa.int64())],
+            langs, parts = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(parts, pa.binary()), pa.array(found.values(), pa.int64())],
                                              ["lang", "chunk", "times"])
 
+    return (docs.select(group.alias("lang"), F.col(text_col).cast("string").alias("text"))
+            .mapInArrow(parse, "lang string, chunk binary, times long")
+            .groupBy("lang", "chunk").agg(F.sum("times").alias("times")))
+
+
+def count_phrases(dictionary: DataFrame, size: int, least: int, shorter: DataFrame | None) -> DataFrame:
+    """``lang, phrase, a`` for phrases of ``size`` words found ``least`` times or more.
+
+    ``shorter`` has those with a word less.  Without it, each language's number
+    of words is added under an empty phrase.
+    """
+    frequent = None if shorter is None else dictionary.sparkSession.sparkContext.broadcast(_frequent(shorter))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
-                found, sizes, words = [], [], []
-                for chunk in batch.column(1).to_pylist():
-                    phrases, total = phrases_of(chunk, longest)
-                    found += phrases
-                    found.append("")
-                    sizes.append(len(phrases) + 1)
-                    words.append(total)
-                times = batch.column(2).to_numpy()
-                weights = np.repeat(times, sizes)
-                weights[np.cumsum(sizes) - 1] = times * words
-                langs = batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), sizes)))
-                yield pa.RecordBatch.from_arrays([langs, pa.array(found, pa.string()), pa.array(weights)], ["lang", "phrase", "times"])
-
-    dictionary = (docs.select(group.alias("lang"), F.col(text_col).cast("string").alias("text"))
-                  .mapInArrow(parse, "lang string, chunk string, times long")
-                  .groupBy("lang", "chunk").agg(F.sum("times").alias("times")))
-    return (dictionary.mapInArrow(count, "lang string, phrase string, times long")
-            .groupBy("lang", "phrase").agg(F.sum("times").alias("a")).filter((F.col("a") >= least) | (F.col("phrase") == "")))
+        for batch in batches:
+            langs = np.array(batch.column(0).to_pylist(), object)
+            found, times = np.array(batch.column(1).to_pylist(), object), batch.column(2).to_numpy()
+            for lang in set(langs):
+                mine = langs == lang
+                words = Words(found[mine].tolist())
+                places = words.places(size, frequent and frequent.value)
+                phrases = pa.array(words.phrases(places, size), pa.binary()).dictionary_encode()
+                weights = np.zeros(len(phrases.dictionary), np.int64)
+                np.add.at(weights, phrases.indices.to_numpy(), times[mine][words.chunk[places]])
+                texts = phrases.dictionary.cast(pa.string())
+                if frequent is None:
+                    texts, weights = pa.concat_arrays([texts, pa.array([""])]), np.append(weights, weights.sum())
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(texts), pa.string()), texts, pa.array(weights)], ["lang", "phrase", "a"])
+
+    return (dictionary.mapInArrow(count, "lang string, phrase string, a long")
+            .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).filter((F.col("a") >= least) | (F.col("phrase") == "")))
+
+
+def phrase_counts(docs: DataFrame, text_col: str, group: Column, longest: int, least: int) -> DataFrame:
+    """``lang, phrase, a`` for phrases of up to ``longest`` words, and each language's number of words under an empty phrase."""
+    dictionary = scratch(chunk_dictionary(docs, text_col, group, longest), "collocation-chunks")
+    counts = known = scratch(count_phrases(dictionary, 1, least, None), "collocation-words")
+    for size in range(2, longest + 1):
+        known = scratch(count_phrases(dictionary, size, least, known), "collocation-phrases")
+        counts = counts.union(known)
+    return counts
 
 
 def _part(begin: Column | int, size: Column | int) -> Column:
@@ -116,7 +192,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     and an empty table gives an empty result.
     """
     group = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
-    counts = scratch(phrase_counts(docs, text_col, group, longest, least), "collocation-counts")
+    counts = phrase_counts(docs, text_col, group, longest, least)
     found = counts.filter("phrase != ''")
     size = F.size(F.split("phrase", " "))
     candidates = found.withColumn("size", size).filter("size > 1")

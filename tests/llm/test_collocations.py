@@ -59,11 +59,14 @@ def test_equals_direct_count(spark):
 
 def test_each_phrase_begins_in_one_chunk():
     for _, text in corpus():
-        whole = Counter()
+        whole, found = Counter(), Counter()
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
             words = re.findall(r"[^\x20\x09]+", piece)
             whole.update(" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
-        assert sum((Counter(co.phrases_of(c, 3)[0]) for c in co.chunks(text or "", 3)), Counter()) == whole
+        if parts := co.chunks(text or "", 3):
+            words = co.Words(parts)
+            found.update(x.decode() for n in (1, 2, 3) for x in words.phrases(words.places(n, None), n))
+        assert found == whole, text
 
 
 def test_large_frequencies_are_exact(spark, monkeypatch):
