@@ -74,9 +74,14 @@ def float32_sql(value: str) -> str:
             f"THEN 0.0D ELSE {v} END AS FLOAT)")
 
 
+def features_sql(df: DataFrame, lookup: dict[str, dict[str, int]]) -> dict[str, str]:
+    """SQL text of the ordered float32 features, keyed by feature name."""
+    return {n: float32_sql(numeric_value_sql(df, n, lookup)) for n in feature_names(lookup)}
+
+
 def feature_columns(df: DataFrame, lookup: dict[str, dict[str, int]]) -> dict[str, Column]:
     """Ordered float32 feature columns keyed by feature name."""
-    return {n: F.expr(float32_sql(numeric_value_sql(df, n, lookup))) for n in feature_names(lookup)}
+    return {n: F.expr(text) for n, text in features_sql(df, lookup).items()}
 
 
 def prepare_features(df: DataFrame, lookup: dict[str, dict[str, int]],

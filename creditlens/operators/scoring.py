@@ -7,28 +7,22 @@ value is strictly less than the float32 threshold, otherwise to ``no``; a node
 with a null feature is a leaf.  The margin is the sum of the reached leaves and
 the probability is ``1 / (1 + exp(-margin))``.
 
-The node table is a model artifact of bounded size, so it is collected once and
-compiled into nested ``CASE WHEN`` expressions: scoring is then a projection in
-whole-stage code generation, with no join, shuffle or Python worker.  Models too
-large for generated code are scored by an Arrow-batched pandas UDF that walks
-the same arrays.
+The node table is a model artifact, so it is collected once and becomes a few
+literal arrays, one entry per node.  Spark's own array functions walk them, so
+scoring is a projection without join, shuffle or Python worker, and a model's
+size or depth changes neither the plan nor its length in operators.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 THRESHOLD = 0.88
-# Beyond this many nodes the expression form would outgrow the JVM's method size.
-MAX_EXPRESSION_NODES = 2_000
-# A node table is collected to the driver; refuse anything larger.
-MAX_MODEL_NODES = 1_000_000
 
 
 @dataclass
@@ -47,132 +41,109 @@ class TreeModel:
     version: str
     trees: dict[int, dict[int, Node]] = field(default_factory=dict)
 
-    @property
-    def n_nodes(self) -> int:
-        return sum(len(t) for t in self.trees.values())
-
     @property
     def features(self) -> list[str]:
         return sorted({n.feature for t in self.trees.values() for n in t.values() if n.feature})
 
 
+@dataclass
+class Walk:
+    """All nodes of a model in one numbering, parents before children.
+
+    Node 0 stands for missing children and is worth 0.  A leaf leads to itself.
+    A split that cannot be evaluated, because its feature is unknown or it has
+    no threshold, leads to its ``no`` child, as a query over the table would.
+    """
+
+    feature: list[int] = field(default_factory=lambda: [0])
+    threshold: list[float] = field(default_factory=lambda: [-np.inf])
+    yes: list[int] = field(default_factory=lambda: [0])
+    no: list[int] = field(default_factory=lambda: [0])
+    leaf: list[float] = field(default_factory=lambda: [0.0])
+    roots: list[int] = field(default_factory=list)
+    depths: list[int] = field(default_factory=list)
+
+
 def load_tree_model(model_trees: DataFrame, version: str) -> TreeModel:
-    """Collect one version's node table (repeated rows collapse) into a ``TreeModel``."""
+    """Collect one version's node table (repeated rows collapse) into a ``TreeModel``.
+
+    A node that two splits lead to, as in a cycle, is an error.
+    """
     rows = (model_trees.filter(F.col("model_version") == version)
             .select("tree", "node", "feature", "threshold", "yes", "no", "leaf")
-            .dropDuplicates(["tree", "node"]))
-    n = rows.count()
-    if n == 0:
+            .dropDuplicates(["tree", "node"]).collect())
+    if not rows:
         raise ValueError(f"model version {version!r} has no trees")
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"model version {version!r} has {n} nodes; too large to collect")
     model = TreeModel(version)
-    for r in rows.collect():
+    for r in rows:
         model.trees.setdefault(int(r["tree"]), {})[int(r["node"])] = Node(
             r["feature"], r["threshold"], r["yes"], r["no"], r["leaf"])
+    walk_of(model, [])
     return model
 
 
-def _tree_sql(nodes: dict[int, Node], node_id: int | None, value: dict[str, str],
-              depth: int = 0) -> str:
-    """SQL ``CASE`` text of one (sub)tree over float32 feature expressions.
-
-    Malformed tables are scored like a SQL walk of the node table would score
-    them: a missing child or a leaf without a value contributes 0, and a split
-    on an unknown feature or without a threshold takes the ``no`` branch.
-    """
-    node = nodes.get(node_id) if node_id is not None else None
-    if node is None:
-        return "0.0D"
-    if node.feature is None:
-        return f"{float(node.leaf if node.leaf is not None else 0.0)!r}D"
-    if depth > 200:
-        raise ValueError("tree too deep (or cyclic) for the expression scorer")
-    no = _tree_sql(nodes, node.no, value, depth + 1)
-    if node.feature not in value or node.threshold is None:
-        return no
-    thr = repr(float(np.float32(node.threshold)))
-    yes = _tree_sql(nodes, node.yes, value, depth + 1)
-    return f"CASE WHEN {value[node.feature]} < CAST('{thr}' AS FLOAT) THEN {yes} ELSE {no} END"
-
-
-def margin_sql(model: TreeModel, value: dict[str, str]) -> str:
-    """Sum of reached leaves as SQL text over float32 feature expressions."""
-    terms = [_tree_sql(model.trees[t], 0, value) for t in sorted(model.trees)]
-    return "CAST(" + (" + ".join(f"({t})" for t in terms) if terms else "0.0D") + " AS DOUBLE)"
-
-
-def margin_expression(model: TreeModel, value: dict[str, str]) -> Column:
-    """Sum of reached leaves as one Column; ``value`` maps features to SQL expressions."""
-    return F.expr(margin_sql(model, value))
-
-
-def _flatten(model: TreeModel, names: list[str]):
-    """Arrays for vectorised traversal, per global node id.
-
-    ``feat`` is the feature index of a split, -1 for a leaf and -2 for a split
-    that cannot be evaluated (unknown feature or no threshold), which follows
-    its ``no`` child like the expression scorer.  Missing children are -1.
+def walk_of(model: TreeModel, names: list[str]) -> Walk:
+    """Number the nodes that can be reached from each tree's root, level by level."""
+    index, walk = {n: i for i, n in enumerate(names)}, Walk()
+    for tree in sorted(model.trees):
+        nodes, place = model.trees[tree], {}
+        level, depth = [0] if 0 in nodes else [], 0
+        if level:
+            walk.roots.append(len(walk.leaf))
+        reached: list[int] = []
+        while level:
+            for node in level:
+                if node in place:
+                    raise ValueError(f"model version {model.version!r}: more than one path leads to node {node} of tree {tree}")
+                place[node] = len(walk.leaf) + len(place)
+            reached += level
+            level = [c for n in level if nodes[n].feature is not None for c in (nodes[n].yes, nodes[n].no) if c in nodes]
+            depth += bool(level)
+        for node in reached:
+            n, here = nodes[node], place[node]
+            known = n.feature in index and n.threshold is not None
+            walk.feature.append(index[n.feature] if known else 0)
+            walk.threshold.append(float(np.float32(n.threshold)) if known else -np.inf)
+            walk.yes.append(here if n.feature is None else place.get(n.yes, 0))
+            walk.no.append(here if n.feature is None else place.get(n.no, 0))
+            walk.leaf.append(float(n.leaf or 0.0) if n.feature is None else 0.0)
+        if reached:
+            walk.depths.append(depth)
+    return walk
+
+
+def literal_array(values: Iterable, kind: str) -> str:
+    """SQL text of an array that Spark parses once, when it optimises the plan."""
+    text = ",".join(map(str, values))
+    return f"CAST(split('{text}', ',') AS ARRAY<{kind}>)" if text else f"CAST(array() AS ARRAY<{kind}>)"
+
+
+def reached_leaves_sql(walk: Walk, features: str) -> str:
+    """SQL text of the node, as numbered in ``walk``, at which a row ends in each tree.
+
+    ``features`` is the text of its float32 features as an array.  It becomes a
+    lambda's variable, so that it is computed once for each row and not at every step.
     """
-    index = {n: i for i, n in enumerate(names)}
-    feat, thr, yes, no, leaf, roots = [], [], [], [], [], []
-    for t in sorted(model.trees):
-        ids = sorted(model.trees[t])
-        base = len(feat)
-        where = {nid: base + i for i, nid in enumerate(ids)}
-        if 0 in where:
-            roots.append(where[0])
-        for nid in ids:
-            nd = model.trees[t][nid]
-            known = nd.feature in index and nd.threshold is not None
-            feat.append(-1 if nd.feature is None else (index[nd.feature] if known else -2))
-            thr.append(np.float32(nd.threshold) if known else np.float32(0))
-            leaf.append(float(nd.leaf) if (nd.feature is None and nd.leaf is not None) else 0.0)
-            yes.append(where.get(nd.yes, -1) if nd.yes is not None else -1)
-            no.append(where.get(nd.no, -1) if nd.no is not None else -1)
-    return (np.array(feat, dtype=np.int64), np.array(thr, dtype=np.float32),
-            np.array(yes, dtype=np.int64), np.array(no, dtype=np.int64),
-            np.array(leaf, dtype=np.float64), np.array(roots, dtype=np.int64))
-
-
-def margin_udf(model: TreeModel, names: list[str]):
-    """Arrow-batched pandas UDF scoring ``features array<float>`` for large models."""
-    feat, thr, yes, no, leaf, roots = _flatten(model, names)
-
-    @F.pandas_udf(T.DoubleType())
-    def _margin(features: pd.Series) -> pd.Series:
-        x = np.stack(features.to_numpy()).astype(np.float32) if len(features) else \
-            np.zeros((0, len(names)), np.float32)
-        rows = np.arange(len(x))
-        total = np.zeros(len(x))
-        for root in roots:
-            cur = np.full(len(x), root)
-            alive = np.ones(len(x), dtype=bool)
-            while True:
-                f = feat[cur]
-                inner = alive & (f != -1)
-                if not inner.any():
-                    break
-                go_yes = (f >= 0) & (x[rows, np.where(f >= 0, f, 0)] < thr[cur])
-                nxt = np.where(go_yes, yes[cur], no[cur])
-                alive = alive & ~(inner & (nxt < 0))
-                cur = np.where(inner & (nxt >= 0), nxt, cur)
-            total += np.where(alive, leaf[cur], 0.0)
-        return pd.Series(total)
-
-    return _margin
-
-
-def score_features(df: DataFrame, model: TreeModel, names: list[str],
-                   features_col: str = "features") -> DataFrame:
+    feature, yes, no = (literal_array(x, "INT") for x in (walk.feature, walk.yes, walk.no))
+    step = f"CASE WHEN x[{feature}[n]] < {literal_array(walk.threshold, 'FLOAT')}[n] THEN {yes}[n] ELSE {no}[n] END"
+    trees = f"arrays_zip({literal_array(walk.roots, 'INT')}, {literal_array(walk.depths, 'INT')})"
+    return (f"element_at(transform(array({features}), x -> transform({trees}, "
+            f"t -> aggregate(sequence(1, t['1']), t['0'], (n, i) -> {step}))), 1)")
+
+
+def margin_sql(walk: Walk, features: str) -> str:
+    """SQL text of the sum of the leaves that a row reaches."""
+    return f"aggregate({reached_leaves_sql(walk, features)}, 0.0D, (s, n) -> s + {literal_array(walk.leaf, 'DOUBLE')}[n])"
+
+
+def probability(margin: str) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(margin)))
+
+
+def score_features(df: DataFrame, model: TreeModel, names: list[str], features_col: str = "features") -> DataFrame:
     """Add ``margin`` and ``probability`` to a frame holding ``features array<float>``."""
-    if model.n_nodes <= MAX_EXPRESSION_NODES:
-        value = {n: f"`{features_col}`[{i}]" for i, n in enumerate(names)}
-        margin = margin_expression(model, value)
-    else:
-        margin = margin_udf(model, names)(F.col(features_col))
-    return (df.withColumn("margin", margin)
-            .withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))))
+    margin = F.expr(margin_sql(walk_of(model, names), f"`{features_col}`"))
+    return df.withColumn("margin", margin).withColumn("probability", probability("margin"))
 
 
 def label_expression(probability: Column, threshold: float = THRESHOLD) -> Column:

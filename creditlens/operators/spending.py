@@ -148,6 +148,12 @@ def with_top_spend(profiles: DataFrame) -> DataFrame:
                                  "top_amount": top["a"].cast(MONEY)})
 
 
+def compare_with_peers(profiles: DataFrame, peers: DataFrame) -> DataFrame:
+    """Profiles with totals, peer row, total gap, category gaps, top gap and top spend."""
+    gapped = category_gap_array(with_total_gap(join_peers(with_totals(profiles), peers)))
+    return with_top_spend(with_top_gap(gapped))
+
+
 def category_gap_rows(gapped: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Long rows of the per-category gaps (only categories with a positive peer amount)."""
     keys = keys or ["customer_id", "month"]

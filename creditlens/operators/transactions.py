@@ -33,12 +33,6 @@ def current_transactions(feed: DataFrame) -> DataFrame:
     return latest_by_key(feed, ["txn_id"], "ingest_ts").withColumn("month", utc_month(F.col("txn_ts")))
 
 
-def merge_transactions(current: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Merge new deliveries into a current table; any order or split gives the same table."""
-    cols = [c for c in current.columns if c != "month"]
-    return current_transactions(current.select(*cols).unionByName(deliveries.select(*cols)))
-
-
 def current_in_period(feed: DataFrame, start, end) -> DataFrame:
     """Current transactions purchased in ``[start, end)``, reading only that period in full.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.functions.timeparts import utc_month
 from creditlens.operators import transactions as tx
 from creditlens.plans.risk import current_snapshots
 from creditlens.session import work_dir
-from creditlens.sources.sinks import latest_version, write_and_read
+from creditlens.sources.sinks import write_and_read
+from creditlens.sources.stored import StoredTables
 from creditlens.sources.tables import read_table
 
 TXN_COLUMNS = ["txn_id", "customer_id", "txn_ts", "ingest_ts", "amount", "category",
@@ -29,23 +31,23 @@ def counted_txns(spark: SparkSession, root: str, columns: list[str] = SPEND_COLU
 
 
 def txn_dedup_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the current transaction table (latest delivery per txn_id), partitioned by month."""
+    """Merge the card feed into the stored transaction table: latest delivery per txn_id, partitioned by month."""
     out_dir = out_dir or work_dir(spark, "txn_dedup_load")
-    table = write_and_read(current_txns(spark, root), f"{out_dir}/transactions", ["month"])
-    return table.select(*TXN_COLUMNS)
+    return merge_transaction_load(spark, f"{out_dir}/transactions", read_table(spark, root, "card_txns")).select(*TXN_COLUMNS)
 
 
 def merge_transaction_load(spark: SparkSession, table: str, deliveries: DataFrame) -> DataFrame:
-    """Merge a load of deliveries into the current transaction table at ``table`` (a new version).
+    """Merge deliveries into the current transaction table at ``table`` and return it.
 
-    The latest delivery per txn_id wins, so re-running a load, or loading
-    pieces in any order, gives the same table; an interrupted run leaves an
-    uncommitted version that is ignored, and running it again is safe.
+    The latest delivery per txn_id wins, so loading pieces in any order gives the
+    same table, and a repeated load changes nothing.  Only months that gain or
+    lose a transaction are written again.  A run that stops leaves the table as it was.
     """
-    current = latest_version(spark, table)
-    merged = (tx.current_transactions(deliveries) if current is None
-              else tx.merge_transactions(spark.read.parquet(current), deliveries))
-    return write_and_read(merged, table, ["month"])
+    stored = StoredTables(spark, table)
+    load = deliveries.withColumn("month", utc_month(F.col("txn_ts")))
+    stored.merge("transactions", load, ["txn_id"], "ingest_ts", "month").unpersist()
+    stored.commit()
+    return stored.read("transactions", load.schema)
 
 
 def quarterly_spend_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

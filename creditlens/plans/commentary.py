@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import commentary as cm
@@ -119,10 +121,12 @@ SPENDING_INSIGHT_COLUMNS = ["customer_id", "month", "total", "spending_ratio", "
                             "direction", "top_gap_category", "comment", "used_fallback", "error"]
 
 
-def spending_comments(prompts: DataFrame, backend) -> DataFrame:
+def spending_comments(prompts: DataFrame, backend, carry: Sequence[str] = (), messages: Column | None = None) -> DataFrame:
+    """A comment for each prompt; ``carry`` names further columns to keep, and ``messages`` replaces the prompts' own."""
     carry = ["customer_id", "month", "total", "spending_ratio", "gap_pct", "direction",
-             "top_gap_category", "peer_label"]
-    gen = cm.generate_text(prompts.withColumn("messages", pr.messages(prompts)), backend, carry)
+             "top_gap_category", "peer_label", *carry]
+    messages = pr.messages(prompts) if messages is None else messages
+    gen = cm.generate_text(prompts.withColumn("messages", messages), backend, carry)
     return cm.comment_from_generation(gen, spending_fallback(F.col("peer_label")))
 
 

@@ -3,7 +3,7 @@
 Tables are plain Parquet folders written through Spark's commit protocol.  A
 stage counts as finished when its ``_SUCCESS`` marker exists, so a stopped run
 resumes after the last finished stage, and re-running a finished stage writes
-the same rows again.  Incremental tables are logs partitioned by load: a load
+the same rows again.  Scores that are kept current are a log by load: a load
 writes only the keys it changed (including deletions), and the current view
 is the latest entry per key, so unchanged keys are never rewritten.
 """
@@ -22,9 +22,8 @@ from creditlens.plans.risk import (
 )
 from creditlens.session import work_dir
 from creditlens.sources.records import write_results
-from creditlens.sources.sinks import (
-    append_attempt, children, is_committed, path_exists, read_latest, stage, write_marker,
-)
+from creditlens.sources.sinks import read_latest, stage
+from creditlens.sources.stored import StoredTables, in_loads
 from creditlens.sources.tables import read_table
 
 STAGES = ["current_snapshots", "quarantine", "predictions", "what_if", "latest_risk"]
@@ -81,67 +80,41 @@ def daily_risk_refresh(spark: SparkSession, root: str, model_version: str = DEFA
     return counts
 
 
-def default_cutoffs(snapshots: DataFrame, loads: int = 4) -> list:
-    """Load cut-off times at evenly spaced quantiles of ``loaded_at`` (the last load takes the rest)."""
-    probs = [i / loads for i in range(1, loads)]
-    secs = snapshots.select(F.unix_micros("loaded_at").cast("double").alias("t")).approxQuantile(
-        "t", probs, 0.001)
-    return sorted({int(s) for s in secs})
+SCORE_LOG = ("customer_id long, quarter_order int, delinquency_probability double, delinquency_label int, "
+             "loaded_at timestamp, deleted boolean, load_id long")
 
 
 def incremental_rescoring(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
-                          cutoffs: list[int] | None = None, out_dir: str | None = None) -> DataFrame:
+                          cutoffs: list[int] | None = None, out_dir: str | None = None,
+                          model_dir: str | None = None) -> DataFrame:
     """Apply snapshot loads in time order, re-scoring only new or restated customer quarters.
 
     ``cutoffs`` are ``loaded_at`` instants in epoch microseconds; load ``i``
     holds rows loaded after cut-off ``i-1`` and up to cut-off ``i``.  After
     each load the prediction view equals a full scoring of the snapshots
-    loaded so far.  The latest ``loaded_at`` is recorded after each load: a
-    restart, or a later run, goes on after it, and also takes earlier rows that
-    have arrived since.  Each model version has its own tables below ``out_dir``.
+    loaded so far.  A load's snapshots, scores and time are committed together,
+    so a run that stops is continued as if its last load had not begun.  Rows
+    that arrive later with an earlier time are applied by the next run.  Each
+    model version has its own tables below ``out_dir``.
     """
-    out_dir = f"{out_dir or work_dir(spark, 'incremental_rescoring')}/model={model_version}"
-    model = load_risk_model(spark, root, model_version)
-    snaps = read_table(spark, root, "quarter_snapshots").withColumn(
-        "__t", F.unix_micros("loaded_at"))
-    progress, log_path, pred_path = (f"{out_dir}/{n}" for n in ("progress", "snapshot_log", "prediction_log"))
-    applied = max((int(n.removeprefix("load_id=")) for n in children(spark, progress)
-                   if is_committed(spark, f"{progress}/{n}")), default=None)
-    if applied is not None:
-        # Rows can arrive after later ones were applied, so new rows are those that the log lacks.
-        held = spark.read.parquet(log_path).filter(F.col("load_id") <= applied)
-        t, new = F.unix_micros("loaded_at"), snaps.drop("__t")
-        snaps = new.subtract(held.select(new.columns)).withColumn("__t", F.when(t <= applied, applied + 1).otherwise(t))
-    newest = snaps.agg(F.max("__t")).first()[0]
-    cutoffs = cutoffs if cutoffs is not None else default_cutoffs(snaps) if newest is not None else []
-    # Loads are numbered by their latest time, so those of a later run come after.
-    bounds = [applied, *sorted(c for c in {*cutoffs, newest} if newest is not None and (applied or c - 1) < c <= newest)]
-    for lo, i in zip(bounds, bounds[1:]):
-        cond = F.col("__t") <= i
-        if lo is not None:
-            cond = cond & (F.col("__t") > lo)
-        load = snaps.filter(cond).drop("__t")
-        append_attempt(load, f"{log_path}/load_id={i}")
-        history = spark.read.parquet(log_path).drop("attempt")
-        changed = load.select(*SNAPSHOT_KEY).distinct()
-        current = upsert_snapshots(history.join(changed, SNAPSHOT_KEY, "left_semi").drop("load_id"))
-        validated = validate_snapshots(current)
-        scored = predict(valid_snapshots(validated), model).select(
-            *SNAPSHOT_KEY, "delinquency_probability", "delinquency_label", "loaded_at")
-        deleted = validated.filter(~F.col("valid")).select(*SNAPSHOT_KEY, "loaded_at")
-        entries = scored.withColumn("deleted", F.lit(False)).unionByName(
-            deleted.withColumns({"delinquency_probability": F.lit(None).cast("double"),
-                                 "delinquency_label": F.lit(None).cast("int"),
-                                 "deleted": F.lit(True)}))
-        append_attempt(entries, f"{pred_path}/load_id={i}")
-        write_marker(spark, f"{progress}/load_id={i}")
-    if not path_exists(spark, pred_path):
-        return spark.createDataFrame([], "customer_id bigint, quarter_order int, "
-                                         "delinquency_probability double, delinquency_label int, "
-                                         "loaded_at timestamp")
-    log = spark.read.parquet(pred_path).drop("attempt")
-    view = latest_by_key(log, SNAPSHOT_KEY, "load_id")
-    return view.filter(~F.col("deleted")).select(
+    tables = StoredTables(spark, f"{out_dir or work_dir(spark, 'incremental_rescoring')}/model={model_version}")
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
+    snapshots = read_table(spark, root, "quarter_snapshots")
+    for upto, load in in_loads(snapshots, "loaded_at", cutoffs, tables.marked("applied")):
+        changed = tables.merge("snapshots", load, SNAPSHOT_KEY, "loaded_at", "quarter_order")
+        validated = validate_snapshots(changed)
+        scored = predict(valid_snapshots(validated), model).withColumn("deleted", F.lit(False))
+        gone = validated.filter(~F.col("valid")).select(*SNAPSHOT_KEY, "loaded_at", F.lit(True).alias("deleted"))
+        entries = scored.select(*SNAPSHOT_KEY, "delinquency_probability", "delinquency_label", "loaded_at", "deleted").unionByName(
+            gone, allowMissingColumns=True)
+        if not changed.isEmpty():
+            number = len(tables.parts("scores"))
+            tables.put("scores", str(number), entries.withColumn("load_id", F.lit(number).cast("long")))
+            tables.mark("applied", max(upto, tables.marked("applied") or upto))
+            tables.commit()
+        changed.unpersist()
+    log = tables.read("scores", SCORE_LOG)
+    return latest_by_key(log, SNAPSHOT_KEY, "load_id").filter(~F.col("deleted")).select(
         *SNAPSHOT_KEY, "delinquency_probability", "delinquency_label", "loaded_at")
 
 

@@ -1,8 +1,7 @@
 """Risk scoring jobs: current snapshots -> validated -> features -> scores -> predictions.
 
-Scoring is a chain of projections over the validated snapshots; with the
-model compiled to expressions the whole chain after the snapshot merge runs
-in one stage without a shuffle.  Only the model node table and its
+Scoring is a chain of projections over the validated snapshots, so all that
+follows the snapshot merge runs in one stage without a shuffle.  Only the model node table and its
 dictionary are collected to the driver.
 """
 
@@ -16,14 +15,16 @@ from pyspark.sql.window import Window
 
 from creditlens.operators import features as feat
 from creditlens.operators import scoring
+from creditlens.operators.contributions import contributions
 from creditlens.operators.risk import explain_risk, label_risk, spending_ratio
 from creditlens.operators.snapshots import (
-    base_snapshots, merge_snapshots, period_changes, upsert_snapshots,
+    SNAPSHOT_KEY, base_snapshots, period_changes, upsert_snapshots,
     valid_snapshots, validate_snapshots,
 )
 from creditlens.session import tune_for_scoring, work_dir
 from creditlens.sources.encodings import encoding_lookup, read_encodings as invert_doc
-from creditlens.sources.sinks import latest_version, read_latest, write_and_read, write_table
+from creditlens.sources.sinks import read_latest, write_and_read, write_table
+from creditlens.sources.stored import StoredTables
 from creditlens.sources.tables import read_table
 
 DEFAULT_MODEL = "risk_gbt_v2"
@@ -74,26 +75,19 @@ def load_risk_model(spark: SparkSession, root: str, version: str = DEFAULT_MODEL
     return model
 
 
+def features_array(df: DataFrame, model: RiskModel) -> str:
+    """SQL text of a snapshot's model input as one array of float32 values."""
+    return f"array({', '.join(feat.features_sql(df, model.lookup).values())})"
+
+
 def with_probability(df: DataFrame, model: RiskModel, out: str = "probability",
                      margin_out: str | None = None) -> DataFrame:
-    """Add the unrounded delinquency probability of each row of a snapshot-shaped frame.
-
-    Features are projected into their own columns first and the trees then
-    read those columns: keeping the stages apart stops the optimizer from
-    inlining every feature expression into every tree node.
-    """
-    values = feat.feature_columns(df, model.lookup)
-    tmp = [c.alias(f"__f{i}") for i, c in enumerate(values.values())]
-    staged = df.select("*", *tmp)
-    refs = {n: f"`__f{i}`" for i, n in enumerate(values)}
-    if model.trees.n_nodes <= scoring.MAX_EXPRESSION_NODES:
-        margin = scoring.margin_expression(model.trees, refs)
-    else:
-        margin = scoring.margin_udf(model.trees, model.names)(
-            F.array(*[F.col(f"__f{i}") for i in range(len(refs))]))
-    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-    extra = [margin.alias(margin_out)] if margin_out else []
-    return staged.select(*[F.col(c) for c in df.columns], *extra, prob.alias(out))
+    """Add the unrounded delinquency probability of each row of a snapshot-shaped frame."""
+    name = margin_out or "__margin"
+    walk = scoring.walk_of(model.trees, model.names)
+    scored = df.withColumn(name, F.expr(scoring.margin_sql(walk, features_array(df, model))))
+    scored = scored.withColumn(out, scoring.probability(name))
+    return scored if margin_out else scored.drop(name)
 
 
 def score(df: DataFrame, model: RiskModel, out: str = "probability") -> DataFrame:
@@ -107,14 +101,15 @@ def current_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_snapshot_load(spark: SparkSession, table: str, load: DataFrame) -> DataFrame:
-    """Merge a snapshot load into the current snapshot table at ``table`` (a new version).
+    """Merge a snapshot load into the current snapshot table at ``table`` and return it.
 
-    Later ``loaded_at`` wins per (customer, quarter); re-running a load changes nothing.
+    Later ``loaded_at`` wins per (customer, quarter).  Re-running a load changes
+    nothing, and only quarters with new or restated rows are written again.
     """
-    current = latest_version(spark, table)
-    merged = (upsert_snapshots(load) if current is None
-              else merge_snapshots(spark.read.parquet(current), load))
-    return write_and_read(merged, table)
+    stored = StoredTables(spark, table)
+    stored.merge("snapshots", load, SNAPSHOT_KEY, "loaded_at", "quarter_order").unpersist()
+    stored.commit()
+    return stored.read("snapshots", load.schema)
 
 
 def validated_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -139,17 +134,21 @@ def predictions(spark: SparkSession, root: str, model_version: str = DEFAULT_MOD
 
 # ---------------------------------------------------------------- queries
 
-def snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current snapshot table: one row per customer and quarter, the latest load winning."""
-    return current_snapshots(spark, root).select(
-        "customer_id", "quarter_order", "BAS_YH", "TOT_USE_AM", "balance", "salary",
-        "is_delinquent", "loaded_at")
+def snapshot_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all snapshot loads into the stored current table: one row per customer and quarter, the latest load winning."""
+    out_dir = out_dir or work_dir(spark, "snapshot_upsert")
+    merged = merge_snapshot_load(spark, f"{out_dir}/snapshots", read_table(spark, root, "quarter_snapshots"))
+    return merged.select("customer_id", "quarter_order", "BAS_YH", "TOT_USE_AM", "balance", "salary", "is_delinquent", "loaded_at")
+
 
+def snapshot_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Sort current snapshots into a validated table and a quarantine, which also names the required fields that are missing.
 
-def snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Validation result of every current snapshot: valid flag and missing required fields."""
-    return validated_snapshots(spark, root).select(
-        "customer_id", "quarter_order", "valid", "errors", "salary_diff")
+    They are the partitions ``valid=true`` and ``valid=false`` of one table.  Returns the result for every snapshot.
+    """
+    out_dir = out_dir or work_dir(spark, "snapshot_validation")
+    checked = write_and_read(validated_snapshots(spark, root), f"{out_dir}/checked", ["valid"])
+    return checked.select("customer_id", "quarter_order", "valid", "errors", "salary_diff")
 
 
 def period_change_features(spark: SparkSession, root: str) -> DataFrame:
@@ -184,6 +183,20 @@ def score_risk(spark: SparkSession, root: str, model_version: str = DEFAULT_MODE
     return scored.select("customer_id", "quarter_order", "margin", "probability")
 
 
+def prediction_contributions(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+                             model_dir: str | None = None) -> DataFrame:
+    """How much each feature raised or lowered each valid snapshot's margin, strongest first.
+
+    ``base`` is the mean margin of all valid snapshots; with a snapshot's
+    contributions it adds up to the snapshot's own margin.
+    """
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
+    walk, valid = scoring.walk_of(model.trees, model.names), valid_current(spark, root)
+    reached = valid.select(*SNAPSHOT_KEY, F.expr(scoring.reached_leaves_sql(walk, features_array(valid, model))).alias("leaves"))
+    stored = write_and_read(reached, work_dir(spark, "prediction_contributions"))  # read twice
+    return contributions(stored, walk, model.names, SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "feature", "contribution", "base", "rank")
+
+
 def label_risk_query(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
     """Prediction fields (rounded probability, label, threshold, version) per valid snapshot."""
     scored = score_risk(spark, root, model_version)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.topk import top_k_per_group
 from creditlens.operators import spending as sp
 from creditlens.operators import transactions as tx
-from creditlens.plans.cardfeed import counted_txns
+from creditlens.plans.cardfeed import SPEND_COLUMNS, counted_txns
 from creditlens.session import work_dir
 from creditlens.sources.sinks import write_and_read
 from creditlens.sources.tables import read_table
@@ -23,7 +23,8 @@ def profiles(spark: SparkSession, root: str, month: str | None = None) -> DataFr
         txns = counted_txns(spark, root)
     else:
         start, end = tx.month_bounds(month)
-        txns = tx.counted(tx.current_in_period(read_table(spark, root, "card_txns"), start, end))
+        feed = read_table(spark, root, "card_txns").select(*SPEND_COLUMNS)
+        txns = tx.counted(tx.current_in_period(feed, start, end))
     return sp.monthly_profiles(txns, read_table(spark, root, "borrowers"))
 
 
@@ -32,9 +33,7 @@ def compared(spark: SparkSession, root: str, month: str | None = None) -> DataFr
     prof = profiles(spark, root, month)
     if month is not None:
         prof = prof.filter(F.col("month") == month)
-    joined = sp.join_peers(sp.with_totals(prof), read_table(spark, root, "peer_averages"))
-    gapped = sp.category_gap_array(sp.with_total_gap(joined))
-    return sp.with_top_spend(sp.with_top_gap(gapped))
+    return sp.compare_with_peers(prof, read_table(spark, root, "peer_averages"))
 
 
 def monthly_spending_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

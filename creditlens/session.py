@@ -65,10 +65,9 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def tune_for_scoring(spark: SparkSession) -> None:
     """Session settings that scoring plans need.
 
-    A compiled tree model and Python-style rounding are large conditional
-    expressions.  Catalyst's constraint propagation derives constraints from
-    every alias above a join, which grows combinatorially on such expressions
-    and can exhaust the driver's heap during optimisation, so it is switched
-    off.  It only infers extra ``IS NOT NULL`` filters; results do not change.
+    The walk through the trees is a nest of lambdas, and Python-style rounding a
+    large conditional expression.  Catalyst's constraint propagation compares
+    every alias below a join with all parts of such expressions, which can take
+    minutes and exhaust the driver's heap, so it is switched off.  It only infers extra ``IS NOT NULL`` filters; results do not change.
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")

@@ -28,6 +28,11 @@ def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:12]
 
 
+def new_folder(base: str, kind: str) -> str:
+    """A path below ``base`` that no earlier write has used."""
+    return f"{base.rstrip('/')}/{kind}={_stamp()}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -124,9 +129,3 @@ def read_log(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
-
-
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Record progress as an (empty) committed table at ``path`` if not recorded yet."""
-    if not is_committed(spark, path):
-        spark.range(0).write.mode("errorifexists").parquet(path)
