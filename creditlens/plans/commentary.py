@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import commentary as cm
 from creditlens.operators import prompts as pr
-from creditlens.plans.risk import DEFAULT_MODEL, latest_customer_risk_from, predictions
+from creditlens.plans.risk import DEFAULT_MODEL, latest_predictions
 from creditlens.plans.spending import DEFAULT_MONTH, compared
 from creditlens.session import work_dir
 from creditlens.sources.sinks import write_and_read
@@ -96,7 +96,7 @@ def loan_insight_fresh_scores(spark: SparkSession, root: str, backend=None,
     """Loan comments using the customer's current model probability where one exists."""
     backend = backend or cm.TemplateBackend()
     loans = read_table(spark, root, "loan_accounts")
-    latest = latest_customer_risk_from(predictions(spark, root, model_version)).select(
+    latest = latest_predictions(spark, root, model_version).select(
         "customer_id", F.col("delinquency_probability").alias("__model_p"))
     joined = loans.join(latest, "customer_id", "left")
     joined = joined.withColumns({

@@ -18,17 +18,20 @@ import datetime as dt
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creditlens.functions.metrics import roc_auc
 from creditlens.operators import features as feat
 from creditlens.operators import scoring
+from creditlens.operators.risk import label_risk
+from creditlens.operators.snapshots import SNAPSHOT_KEY
 from creditlens.plans.risk import RiskModel, valid_current, with_probability
 from creditlens.session import work_dir
 from creditlens.sources.encodings import encoding_doc_text, encoding_lookup, invert_encoding_docs
 from creditlens.sources.sinks import write_and_read
+from creditlens.sources.stored import StoredTables
 from creditlens.sources.tables import SCHEMAS
 
 FITTED_VERSION = "risk_gbt_fitted"
@@ -46,12 +49,11 @@ def fit_dictionary(valid: DataFrame, feature: str = "BAS_YH") -> DataFrame:
                          (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-def store_dictionary(encodings: DataFrame, model_version: str, path: str) -> DataFrame:
-    """Write the dictionary as a JSON document row (model_version, doc, created_at)."""
-    doc = encoding_doc_text(encodings).select(
+def dictionary_document(encodings: DataFrame, model_version: str) -> DataFrame:
+    """The dictionary as a JSON document row (model_version, doc, created_at)."""
+    return encoding_doc_text(encodings).select(
         F.lit(model_version).alias("model_version"), "doc",
         F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("created_at"))
-    return write_and_read(doc, path)
 
 
 def fit_encoding_dictionary(spark: SparkSession, root: str, model_version: str = FITTED_VERSION,
@@ -59,7 +61,7 @@ def fit_encoding_dictionary(spark: SparkSession, root: str, model_version: str =
     """Fit the quarter-label dictionary, store it as a document and return it as read back."""
     out_dir = out_dir or work_dir(spark, "fit_encoding_dictionary")
     fitted = fit_dictionary(valid_current(spark, root))
-    docs = store_dictionary(fitted, model_version, f"{out_dir}/encoding_docs")
+    docs = write_and_read(dictionary_document(fitted, model_version), f"{out_dir}/encoding_docs")
     return invert_encoding_docs(docs).select("feature", "label", "code")
 
 
@@ -99,42 +101,66 @@ def export_trees(gbt_model, names: list[str], model_version: str) -> list[tuple]
     return rows
 
 
+def held_out() -> Column:
+    """Customers that no model is trained on."""
+    return F.col("customer_id") % 5 == 0
+
+
+def fit_risk_model(valid: DataFrame, model_dir: str, model_version: str | None = None, max_iter: int = 40, max_depth: int = 3,
+                   seed: int = 7) -> RiskModel:
+    """Train a boosted-tree delinquency model on labelled snapshots and publish it as a new version below ``model_dir``.
+
+    Its trees, its dictionary and the latest quarter trained on become visible
+    together, so a run that stops leaves no half version, and other versions stay
+    as they are.  Without ``model_version`` every training gets a new name.
+    """
+    spark = valid.sparkSession
+    model_version = model_version or f"{FITTED_VERSION}_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    tables = StoredTables(spark, f"{model_dir.rstrip('/')}/{model_version}")
+    tables.put("encoding_docs", model_version, dictionary_document(fit_dictionary(valid), model_version))
+    lookup = encoding_lookup(invert_encoding_docs(tables.read("encoding_docs", SCHEMAS["encoding_docs"])))
+    names = feat.feature_names(lookup)
+    train = valid.filter(F.col("is_delinquent").isNotNull() & ~held_out())
+    cols = feat.feature_columns(train, lookup)
+    data = train.select(F.col("is_delinquent").cast("double").alias("label"), "quarter_order",
+                        *[c.cast("double").alias(f"f{i}") for i, c in enumerate(cols.values())])
+    assembler = VectorAssembler(inputCols=[f"f{i}" for i in range(len(names))], outputCol="features")
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, stepSize=0.1, seed=seed)
+    trees = export_trees(gbt.fit(assembler.transform(data)), names, model_version)
+    tables.put("model_trees", model_version, spark.createDataFrame(trees, SCHEMAS["model_trees"]))
+    tables.put("model_fits", model_version, data.agg(F.lit(model_version).alias("model_version"), F.max("quarter_order").alias("fit_quarter_order")))
+    model = RiskModel(model_version, scoring.load_tree_model(tables.read("model_trees", SCHEMAS["model_trees"]), model_version), lookup)
+    tables.commit()
+    return model
+
+
 def train_risk_model(spark: SparkSession, root: str, model_version: str | None = None,
                      out_dir: str | None = None, max_iter: int = 40, max_depth: int = 3,
                      seed: int = 7) -> DataFrame:
-    """Train a GBT delinquency model, store it as a node table with its dictionary, report held-out AUC.
+    """Train and publish a delinquency model and report its quality on customers that it was not trained on.
 
-    Customers with ``customer_id % 5 == 0`` are held out.  The held-out rows
-    are scored by the stored node table, not by the Spark model, so the
-    reported AUC is the quality of what ``score_risk`` will use.
-
-    Without ``model_version`` every training gets a new version name.  To score
-    with it, pass that name and ``out_dir`` as ``model_dir`` to the scoring jobs.
+    They are scored by the stored trees, not by the Spark model, so the reported
+    AUC is the quality of what ``score_risk`` will use.  To score with the model,
+    pass its version, and ``out_dir`` as ``model_dir``, to the scoring jobs.
     """
-    model_version = model_version or f"{FITTED_VERSION}_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    out_dir = f"{(out_dir or work_dir(spark, 'train_risk_model')).rstrip('/')}/{model_version}"
     valid = valid_current(spark, root)
-    fitted = fit_dictionary(valid)
-    docs = store_dictionary(fitted, model_version, f"{out_dir}/encoding_docs")
-    lookup = encoding_lookup(invert_encoding_docs(docs).select("feature", "label", "code"))
-    names = feat.feature_names(lookup)
+    model = fit_risk_model(valid, out_dir or work_dir(spark, "train_risk_model"), model_version, max_iter, max_depth, seed)
     labelled = valid.filter(F.col("is_delinquent").isNotNull())
-    cols = feat.feature_columns(labelled, lookup)
-    data = labelled.select("customer_id", "quarter_order", F.col("is_delinquent").cast("double").alias("label"),
-                           *[c.cast("double").alias(f"f{i}") for i, c in enumerate(cols.values())])
-    holdout = (F.col("customer_id") % 5) == 0
-    train = data.filter(~holdout)
-    assembler = VectorAssembler(inputCols=[f"f{i}" for i in range(len(names))], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter,
-                        maxDepth=max_depth, stepSize=0.1, seed=seed)
-    model = gbt.fit(assembler.transform(train))
-    trees = spark.createDataFrame(export_trees(model, names, model_version), SCHEMAS["model_trees"])
-    trees = write_and_read(trees, f"{out_dir}/model_trees")
-    risk_model = RiskModel(model_version, scoring.load_tree_model(trees, model_version), lookup)
-    test = labelled.filter((F.col("customer_id") % 5) == 0)
-    scored = with_probability(test, risk_model)
-    auc = roc_auc(scored, "probability", "is_delinquent")
-    n_train, n_test = train.count(), test.count()
-    return auc.select(F.lit(model_version).alias("model_version"),
-                      F.lit(n_train).cast("long").alias("n_train"),
-                      F.lit(n_test).cast("long").alias("n_test"), "auc")
+    test = labelled.filter(held_out())
+    auc = roc_auc(with_probability(test, model), "probability", "is_delinquent")
+    return auc.select(F.lit(model.version).alias("model_version"),
+                      F.lit(labelled.filter(~held_out()).count()).cast("long").alias("n_train"),
+                      F.lit(test.count()).cast("long").alias("n_test"), "auc")
+
+
+def retrain_and_score(spark: SparkSession, root: str, out_dir: str | None = None, max_iter: int = 40, max_depth: int = 3) -> DataFrame:
+    """Publish a newly trained model version and write its predictions for the whole portfolio.
+
+    The version goes below ``out_dir/models``, which later scoring jobs take as ``model_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "retrain_and_score")
+    valid = valid_current(spark, root)
+    model = fit_risk_model(valid, f"{out_dir}/models", max_iter=max_iter, max_depth=max_depth)
+    scored = label_risk(with_probability(valid, model), model.version)
+    return write_and_read(scored.select(*SNAPSHOT_KEY, "delinquency_probability", "delinquency_label", "threshold", "model_version"),
+                          f"{out_dir}/predictions/{model.version}")

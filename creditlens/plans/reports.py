@@ -9,8 +9,7 @@ from pyspark.sql.window import Window
 from creditlens.functions.metrics import roc_auc
 from creditlens.operators.scoring import THRESHOLD
 from creditlens.plans.risk import (
-    DEFAULT_MODEL, latest_customer_risk_from, load_risk_model, predictions, with_probability,
-    valid_current,
+    DEFAULT_MODEL, latest_predictions, load_risk_model, predictions, valid_current, with_probability,
 )
 from creditlens.sources.encodings import invert_encoding_docs
 from creditlens.sources.tables import read_table
@@ -53,7 +52,7 @@ def risk_migration(spark: SparkSession, root: str, model_version: str = DEFAULT_
 def reason_by_peer_group(spark: SparkSession, root: str,
                          model_version: str = DEFAULT_MODEL) -> DataFrame:
     """Latest risk reasons counted per peer group (borrowers only; null group kept)."""
-    latest = latest_customer_risk_from(predictions(spark, root, model_version))
+    latest = latest_predictions(spark, root, model_version)
     borrowers = read_table(spark, root, "borrowers").select("customer_id", "peer_group")
     return (latest.join(borrowers, "customer_id")
             .groupBy("peer_group", "reason").agg(F.count(F.lit(1)).alias("customers")))
@@ -66,7 +65,7 @@ def loan_risk_watchlist(spark: SparkSession, root: str, model_version: str = DEF
     ``orderBy().limit()`` runs as a per-partition top-k followed by a merge of
     at most ``top`` rows per partition; ranks are numbered over those rows.
     """
-    latest = latest_customer_risk_from(predictions(spark, root, model_version)).filter(
+    latest = latest_predictions(spark, root, model_version).filter(
         F.col("delinquency_label") == 1).select("customer_id", "delinquency_probability")
     loans = read_table(spark, root, "loan_accounts").filter(F.col("status") == "ACTIVE").select(
         "loan_id", "customer_id", "remaining_principal")
@@ -97,8 +96,10 @@ def evaluate_risk_model(spark: SparkSession, root: str, threshold: float = THRES
     scores = _labelled_scores(spark, root, versions)
     flagged = F.col("probability") > threshold
     pos = F.col("is_delinquent") == 1
-    counts = scores.groupBy("model_version").agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Counting from the list of versions gives each its row, also without a labelled snapshot.
+    listed = spark.createDataFrame([(v,) for v in versions], "model_version string")
+    counts = listed.join(scores, "model_version", "left").groupBy("model_version").agg(
+        F.count("probability").alias("rows"),
         F.count(F.when(pos, 1)).alias("positives"),
         F.count(F.when(flagged, 1)).alias("flagged"),
         F.count(F.when(flagged & pos, 1)).alias("true_positives"))

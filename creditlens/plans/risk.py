@@ -23,9 +23,9 @@ from creditlens.operators.snapshots import (
 )
 from creditlens.session import tune_for_scoring, work_dir
 from creditlens.sources.encodings import encoding_lookup, read_encodings as invert_doc
-from creditlens.sources.sinks import read_latest, write_and_read, write_table
+from creditlens.sources.sinks import write_and_read, write_table
 from creditlens.sources.stored import StoredTables
-from creditlens.sources.tables import read_table
+from creditlens.sources.tables import SCHEMAS, read_table
 
 DEFAULT_MODEL = "risk_gbt_v2"
 PREDICTION_COLUMNS = ["customer_id", "quarter_order", "BAS_YH", "delinquency_probability",
@@ -61,8 +61,8 @@ def load_risk_model(spark: SparkSession, root: str, version: str = DEFAULT_MODEL
     """
     tune_for_scoring(spark)
     if model_dir is not None:
-        stored = f"{model_dir.rstrip('/')}/{version}"
-        trees, docs = read_latest(spark, f"{stored}/model_trees"), read_latest(spark, f"{stored}/encoding_docs")
+        stored = StoredTables(spark, f"{model_dir.rstrip('/')}/{version}")
+        trees, docs = (stored.read(name, SCHEMAS[name]) for name in ("model_trees", "encoding_docs"))
     key = (spark.sparkContext.applicationId, root, version)
     if trees is None and docs is None and key in _MODELS:
         return _MODELS[key]
@@ -258,11 +258,16 @@ def latest_customer_risk_from(preds: DataFrame) -> DataFrame:
             .select("customer_id", "p.*"))
 
 
-def latest_customer_risk(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def latest_predictions(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL, model_dir: str | None = None) -> DataFrame:
+    """Prediction records of each customer's latest valid snapshot; earlier ones are not scored."""
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
+    return predict(base_snapshot_frame(spark, root), model).select(*PREDICTION_COLUMNS)
+
+
+def latest_customer_risk(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL, model_dir: str | None = None) -> DataFrame:
     """Each customer's prediction for their latest valid quarter."""
-    latest = latest_customer_risk_from(predictions(spark, root, model_version))
-    return latest.select("customer_id", "quarter_order", "delinquency_probability",
-                         "delinquency_label", "reason")
+    return latest_predictions(spark, root, model_version, model_dir).select(
+        "customer_id", "quarter_order", "delinquency_probability", "delinquency_label", "reason")
 
 
 def base_snapshot_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("reply_id", _L), ("request_id", _L), ("kind", _S),
         ("messages", T.ArrayType(_schema(("role", _S), ("content", _S)))),
         ("generated_text", _S), ("raw_output", T.BinaryType()), ("created_at", _TS)),
+    "sent_comments": _schema(
+        ("comment_id", _L), ("customer_id", _L), ("kind", _S), ("comment", _S), ("text_model", _S), ("created_at", _TS)),
     "peer_averages": _schema(
         ("peer_group", _S), ("peer_label", _S),
         *[(c, MONEY) for c in ["interior_am", "insuhos_am", "offedu_am", "trvlec_am",
@@ -101,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_trees": _schema(
         ("model_version", _S), ("tree", _I), ("node", _I), ("feature", _S),
         ("threshold", T.FloatType()), ("yes", _I), ("no", _I), ("leaf", _D), ("gain", _D)),
+    "model_fits": _schema(("model_version", _S), ("fit_quarter_order", _I)),
 }
 
 
