@@ -6,13 +6,13 @@ A backend is a picklable object with a ``model_version`` and a
 string, UTF-8 bytes, a transcript whose last message is the reply, or a dict
 with ``generated_text``.  Decoding is greedy, so re-running a task after an
 executor loss gives the same text.  Generation runs in ``mapInPandas`` on
-Arrow batches; a failing call, or one with a wrong number of outputs, is retried
-row by row so that only the failing row carries an ``error``.
+Arrow batches; a failing call is repeated with ever smaller parts of its batch,
+so that only the failing row carries an ``error``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -53,6 +53,25 @@ class TemplateBackend:
         return out
 
 
+_LOADED: dict[str, object] = {}
+
+
+class LoadedInWorker:
+    """A backend whose model is loaded once in each Python worker, not once for each task.
+
+    ``load`` is called without arguments where the text is generated and returns
+    the backend that answers.  Only ``load`` and the version travel to the workers.
+    """
+
+    def __init__(self, model_version: str, load: Callable[[], object]):
+        self.model_version, self.load = model_version, load
+
+    def generate(self, batch: list[list[dict]], max_new_tokens: int = MAX_NEW_TOKENS) -> list:
+        if self.model_version not in _LOADED:
+            _LOADED[self.model_version] = self.load()
+        return _LOADED[self.model_version].generate(batch, max_new_tokens)
+
+
 def reply_text(output) -> str:
     """The reply carried by one backend output, whatever its form."""
     if isinstance(output, (bytes, bytearray)):
@@ -75,6 +94,22 @@ def _as_transcript(value) -> list[dict]:
     return [{"role": m["role"], "content": m["content"]} for m in list(value)]
 
 
+def replies(backend, transcripts: list[list[dict]], max_new_tokens: int) -> list[tuple[str | None, str | None]]:
+    """The reply or the error of each transcript.
+
+    A batch whose call fails, or returns a wrong number of outputs, is split in
+    halves, so that one bad transcript in a thousand costs some twenty more calls.
+    """
+    try:
+        outs = backend.generate(transcripts, max_new_tokens)
+        return [(reply_text(o), None) for _, o in zip(transcripts, outs, strict=True)]
+    except Exception as exc:
+        if len(transcripts) == 1:
+            return [(None, f"{ERROR_PREFIX} {type(exc).__name__}: {exc}")]
+        half = len(transcripts) // 2
+        return [r for part in (transcripts[:half], transcripts[half:]) for r in replies(backend, part, max_new_tokens)]
+
+
 def generate_text(df: DataFrame, backend, keys: list[str], messages: str = "messages",
                   max_new_tokens: int = MAX_NEW_TOKENS) -> DataFrame:
     """Run ``backend`` over ``messages``; returns ``keys`` (any columns to carry), ``generated``, ``error``.
@@ -95,17 +130,8 @@ def generate_text(df: DataFrame, backend, keys: list[str], messages: str = "mess
             transcripts = [_as_transcript(raw[i]) for i in todo]
             texts: list[str | None] = [None] * len(raw)
             errors: list[str | None] = [None] * len(raw)
-            try:
-                outs = backend.generate(transcripts, max_new_tokens) if transcripts else []
-                for i, text in [(i, reply_text(o)) for i, o in zip(todo, outs, strict=True)]:
-                    texts[i] = text
-            except Exception:
-                for i, t in zip(todo, transcripts):
-                    try:
-                        [o] = backend.generate([t], max_new_tokens)
-                        texts[i] = reply_text(o)
-                    except Exception as exc:
-                        errors[i] = f"{ERROR_PREFIX} {type(exc).__name__}: {exc}"
+            for i, (text, error) in zip(todo, replies(backend, transcripts, max_new_tokens) if todo else []):
+                texts[i], errors[i] = text, error
             out = pdf[keys].copy()
             out["generated"] = texts
             out["error"] = errors

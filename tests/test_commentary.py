@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from creditlens.operators import commentary as cm
@@ -76,3 +78,37 @@ def test_a_missing_output_loses_no_reply(spark):
     gen = {r.id: r for r in cm.generate_text(df, ShortBackend(), ["id"]).collect()}
     assert (gen[1].generated, gen[3].generated) == ("one", "three")
     assert gen[2].generated is None and gen[2].error.startswith(cm.ERROR_PREFIX)
+
+
+class OneBad:
+    """Counts its calls and fails for one transcript (a made-up failure)."""
+
+    model_version = "one-bad"
+
+    def __init__(self):
+        self.calls = 0
+
+    def generate(self, batch, max_new_tokens=250):
+        self.calls += 1
+        if any(m == "bad" for m in batch):
+            raise RuntimeError("no")
+        return batch
+
+
+def test_a_failure_costs_few_calls():
+    backend = OneBad()
+    got = cm.replies(backend, [*["good"] * 700, "bad", *["good"] * 323], 250)
+    assert [i for i, (text, error) in enumerate(got) if error] == [700] and len(got) == 1024 and backend.calls <= 21
+
+
+def test_model_is_loaded_once_in_a_worker(spark, scratch):
+    def load():
+        with open(f"{scratch}/loads", "a") as notes:
+            notes.write(f"{os.getpid()}\n")
+        return cm.TemplateBackend()
+
+    df = spark.range(64).repartition(32).withColumn("messages", cm.chat(F.lit("sys"), F.lit("- fact: 1")))
+    assert cm.generate_text(df, cm.LoadedInWorker("made-up-model", load), ["id"]).filter("generated is not null").count() == 64
+    with open(f"{scratch}/loads") as notes:
+        workers = notes.read().split()
+    assert len(workers) == len(set(workers)) < 32
