@@ -76,7 +76,13 @@ def float32_sql(value: str) -> str:
 
 def features_sql(df: DataFrame, lookup: dict[str, dict[str, int]]) -> dict[str, str]:
     """SQL text of the ordered float32 features, keyed by feature name."""
-    return {n: float32_sql(numeric_value_sql(df, n, lookup)) for n in feature_names(lookup)}
+    def text(name: str) -> str:
+        value = numeric_value_sql(df, name, lookup)
+        # Whole numbers, decimals and codes are always finite, so null is all that needs replacing.
+        may_be_infinite = name not in lookup and df.schema[name].dataType.simpleString() in ("string", "float", "double")
+        return float32_sql(value) if may_be_infinite else f"CAST(coalesce({value}, 0.0D) AS FLOAT)"
+
+    return {n: text(n) for n in feature_names(lookup)}
 
 
 def feature_columns(df: DataFrame, lookup: dict[str, dict[str, int]]) -> dict[str, Column]:

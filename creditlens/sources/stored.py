@@ -65,6 +65,9 @@ class StoredTables:
         that gain or lose one of them are written again, so a load that was
         merged before changes nothing.
         """
+        if not self.parts(table):
+            self.replace(table, latest_by_key(load, key, order), by)
+            return self.read(table, load.schema)
         held = self.read(table, load.schema).select(*key, F.col(order).alias("__held"), F.col(by).cast("string").alias("__part"))
         news = (latest_by_key(load, key, order).join(held, key, "left")
                 .filter(F.col("__held").isNull() | (F.col(order) > F.col("__held"))).persist())

@@ -18,8 +18,9 @@ from tests.test_bruteforce import FEATURES, _rows, python_model, python_score, v
 
 
 def by_id(df, key):
-    rows = {r[key]: r for r in df.collect()}
-    assert len(rows) == df.count() > 0
+    found = df.collect()
+    rows = {r[key]: r for r in found}
+    assert len(rows) == len(found) > 0
     return rows
 
 

@@ -45,12 +45,13 @@ def test_a_moved_purchase_leaves_its_month(spark, scratch):
     assert cardfeed.merge_transaction_load(spark, f"{scratch}/none", spark.createDataFrame([], kind)).count() == 0
 
 
-@pytest.mark.parametrize("step", ["replace", "put", "commit"])
-@pytest.mark.parametrize("load", [0, 1])
+@pytest.mark.parametrize(("step", "load"), [("put", 0), ("replace", 1), ("put", 1), ("commit", 1)])
 def test_rescoring_after_a_stop_and_restated_rows(spark, sf0001, scratch, monkeypatch, step, load):
     """The run stops before a step of a load; then restated rows arrive, and the next run must score all of them."""
     root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
     copy_tables(spark, sf0001, root, ["encoding_docs", "model_trees", "quarter_snapshots"])
+    snapshots = read_table(spark, root, "quarter_snapshots")
+    middle = [snapshots.selectExpr("percentile_approx(unix_micros(loaded_at), 0.5)").first()[0]]
     calls, real = [], getattr(StoredTables, step)
 
     def stop(self, *args):
@@ -61,16 +62,15 @@ def test_rescoring_after_a_stop_and_restated_rows(spark, sf0001, scratch, monkey
 
     monkeypatch.setattr(StoredTables, step, stop)
     with pytest.raises(KeyboardInterrupt):
-        refresh.incremental_rescoring(spark, root, out_dir=out)
+        refresh.incremental_rescoring(spark, root, cutoffs=middle, out_dir=out)
     monkeypatch.undo()
-    snapshots = read_table(spark, root, "quarter_snapshots")
     restated = snapshots.filter("customer_id % 3 = 0").withColumns(
         {"loaded_at": F.col("loaded_at") + F.expr("interval 1 hour"), "balance": F.lit(1).cast("decimal(18,4)"), "salary": F.lit(9).cast("decimal(18,4)")})
     restated.write.parquet(f"{scratch}/restated")
     spark.read.parquet(f"{scratch}/restated").write.mode("append").parquet(f"{root}/quarter_snapshots.parquet")
     spark.catalog.clearCache()
     want = risk.predictions(spark, root).select("customer_id", "quarter_order", "delinquency_probability", "delinquency_label")
-    assert rows(refresh.incremental_rescoring(spark, root, out_dir=out).drop("loaded_at")) == rows(want)
+    assert rows(refresh.incremental_rescoring(spark, root, cutoffs=[], out_dir=out).drop("loaded_at")) == rows(want)
 
 
 class CountingBackend:
