@@ -148,7 +148,8 @@ def snapshot_validation(spark: SparkSession, root: str, out_dir: str | None = No
     """
     out_dir = out_dir or work_dir(spark, "snapshot_validation")
     checked = write_and_read(validated_snapshots(spark, root), f"{out_dir}/checked", ["valid"])
-    return checked.select("customer_id", "quarter_order", "valid", "errors", "salary_diff")
+    # A partition's value is read back as text.
+    return checked.select("customer_id", "quarter_order", F.col("valid").cast("boolean").alias("valid"), "errors", "salary_diff")
 
 
 def period_change_features(spark: SparkSession, root: str) -> DataFrame:
