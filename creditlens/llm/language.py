@@ -45,7 +45,8 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     order = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
     names = known.select("lang", "id", F.xxhash64("id").alias("draw"))
     chosen = top_k_per_group(names, ["lang"], [F.asc("draw"), F.asc("id")], sample, "id").select("lang", "id").distinct()
-    counts = (known.join(chosen, ["lang", "id"], "left_semi").select("lang", "text")
+    # At most ``sample`` ids of each language are broadcast; joining in any other way would shuffle all texts.
+    counts = (known.join(F.broadcast(chosen), ["lang", "id"], "left_semi").select("lang", "text")
               .mapInPandas(_word_counts, "lang string, word string, times long")
               .groupBy("lang", "word").agg(F.sum("times").alias("times")))
     by_use = Window.partitionBy("lang").orderBy(F.desc("times"), "word")
