@@ -28,7 +28,7 @@ from creditlens.operators import scoring
 from creditlens.operators.risk import label_risk
 from creditlens.operators.snapshots import SNAPSHOT_KEY
 from creditlens.plans.risk import RiskModel, valid_current, with_probability
-from creditlens.session import work_dir
+from creditlens.session import tune_for_scoring, work_dir
 from creditlens.sources.encodings import encoding_doc_text, encoding_lookup, invert_encoding_docs
 from creditlens.sources.sinks import write_and_read
 from creditlens.sources.stored import StoredTables
@@ -115,6 +115,7 @@ def fit_risk_model(valid: DataFrame, model_dir: str, model_version: str | None =
     as they are.  Without ``model_version`` every training gets a new name.
     """
     spark = valid.sparkSession
+    tune_for_scoring(spark)
     model_version = model_version or f"{FITTED_VERSION}_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     tables = StoredTables(spark, f"{model_dir.rstrip('/')}/{model_version}")
     tables.put("encoding_docs", model_version, dictionary_document(fit_dictionary(valid), model_version))
@@ -122,13 +123,13 @@ def fit_risk_model(valid: DataFrame, model_dir: str, model_version: str | None =
     names = feat.feature_names(lookup)
     train = valid.filter(F.col("is_delinquent").isNotNull() & ~held_out())
     cols = feat.feature_columns(train, lookup)
-    data = train.select(F.col("is_delinquent").cast("double").alias("label"), "quarter_order",
+    data = train.select(F.col("is_delinquent").cast("double").alias("label"),
                         *[c.cast("double").alias(f"f{i}") for i, c in enumerate(cols.values())])
     assembler = VectorAssembler(inputCols=[f"f{i}" for i in range(len(names))], outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, stepSize=0.1, seed=seed)
     trees = export_trees(gbt.fit(assembler.transform(data)), names, model_version)
     tables.put("model_trees", model_version, spark.createDataFrame(trees, SCHEMAS["model_trees"]))
-    tables.put("model_fits", model_version, data.agg(F.lit(model_version).alias("model_version"), F.max("quarter_order").alias("fit_quarter_order")))
+    tables.put("model_fits", model_version, train.agg(F.lit(model_version).alias("model_version"), F.max("quarter_order").alias("fit_quarter_order")))
     model = RiskModel(model_version, scoring.load_tree_model(tables.read("model_trees", SCHEMAS["model_trees"]), model_version), lookup)
     tables.commit()
     return model
