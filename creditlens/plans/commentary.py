@@ -92,11 +92,12 @@ def loan_insight_job(spark: SparkSession, root: str, backend=None,
 
 
 def loan_insight_fresh_scores(spark: SparkSession, root: str, backend=None,
-                              model_version: str = DEFAULT_MODEL) -> DataFrame:
+                              model_version: str = DEFAULT_MODEL,
+                              model_dir: str | None = None) -> DataFrame:
     """Loan comments using the customer's current model probability where one exists."""
     backend = backend or cm.TemplateBackend()
     loans = read_table(spark, root, "loan_accounts")
-    latest = latest_predictions(spark, root, model_version).select(
+    latest = latest_predictions(spark, root, model_version, model_dir=model_dir).select(
         "customer_id", F.col("delinquency_probability").alias("__model_p"))
     joined = loans.join(latest, "customer_id", "left")
     joined = joined.withColumns({

@@ -72,15 +72,16 @@ def incremental_spending_insights(spark: SparkSession, root: str, cutoffs: list[
 
 
 def customer_insight_feed(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL, month: str = DEFAULT_MONTH, backend=None,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None,
+                          model_dir: str | None = None) -> DataFrame:
     """Write one record per borrower with current risk, what-if results, spending comparison and loan comments.
 
     A customer who lacks a part has nulls there, and empty lists of scenarios
     and loans.  A failed generation leaves only its own comment null.
     """
     out_dir = out_dir or work_dir(spark, "customer_insight_feed")
-    risk = latest_customer_risk(spark, root, model_version)
-    scenarios = (what_if_job(spark, root, model_version, f"{out_dir}/what_if").filter(F.col("scenario_id").isNotNull())
+    risk = latest_customer_risk(spark, root, model_version, model_dir=model_dir)
+    scenarios = (what_if_job(spark, root, model_version, f"{out_dir}/what_if", model_dir).filter(F.col("scenario_id").isNotNull())
                  .groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("scenario_id", "simulated_risk_score"))).alias("what_if")))
     spending = spending_insight_job(spark, root, month, backend, f"{out_dir}/spending").select(
         "customer_id", "total", "gap_pct", "top_gap_category", F.col("comment").alias("spending_comment"))

@@ -40,7 +40,8 @@ def input_state(spark: SparkSession, root: str) -> str:
 
 
 def daily_risk_refresh(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None,
+                       model_dir: str | None = None) -> DataFrame:
     """Apply snapshots and scenarios, re-score, refresh what-if and latest-risk tables.
 
     Returns one row per stage with the number of rows its table holds.  Each
@@ -49,7 +50,7 @@ def daily_risk_refresh(spark: SparkSession, root: str, model_version: str = DEFA
     new one.
     """
     out_dir = out_dir or work_dir(spark, "daily_risk_refresh")
-    model = load_risk_model(spark, root, model_version)
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
     run_dir = f"{out_dir}/model={model_version}/input={input_state(spark, root)}"
     path = {s: f"{run_dir}/{s}" for s in STAGES}
 
@@ -119,8 +120,9 @@ def incremental_rescoring(spark: SparkSession, root: str, model_version: str = D
 
 
 def prediction_records_export(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
-                              out_dir: str | None = None) -> DataFrame:
+                              out_dir: str | None = None,
+                              model_dir: str | None = None) -> DataFrame:
     """Write each prediction as a JSON record (numbers as numbers) and return the records read back."""
     out_dir = out_dir or work_dir(spark, "prediction_records_export")
-    return write_results(predictions(spark, root, model_version), "prediction", f"{out_dir}/records",
+    return write_results(predictions(spark, root, model_version, model_dir=model_dir), "prediction", f"{out_dir}/records",
                          keys=["customer_id", "BAS_YH"])

@@ -18,9 +18,10 @@ REASONS = ["LOW_RISK", "HIGH_SPENDING", "LOW_LIQUIDITY", "MODERATE_RISK"]
 
 
 def portfolio_risk_by_quarter(spark: SparkSession, root: str,
-                              model_version: str = DEFAULT_MODEL) -> DataFrame:
+                              model_version: str = DEFAULT_MODEL,
+                              model_dir: str | None = None) -> DataFrame:
     """Per quarter: scored snapshots, flagged count, mean rounded probability, reason counts."""
-    p = predictions(spark, root, model_version)
+    p = predictions(spark, root, model_version, model_dir=model_dir)
     return p.groupBy("quarter_order").agg(
         F.count(F.lit(1)).alias("scored"),
         F.sum("delinquency_label").cast("long").alias("flagged"),
@@ -29,18 +30,20 @@ def portfolio_risk_by_quarter(spark: SparkSession, root: str,
 
 
 def risk_score_histogram(spark: SparkSession, root: str,
-                         model_version: str = DEFAULT_MODEL) -> DataFrame:
+                         model_version: str = DEFAULT_MODEL,
+                         model_dir: str | None = None) -> DataFrame:
     """Rounded probabilities per quarter in ten equal-width bins (1.0 falls in bin 9)."""
-    p = predictions(spark, root, model_version)
+    p = predictions(spark, root, model_version, model_dir=model_dir)
     bin_ = F.least(F.floor(F.col("delinquency_probability") * 10), F.lit(9)).cast("int")
     return p.groupBy("quarter_order", bin_.alias("bin")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("delinquency_label").cast("long").alias("flagged"))
 
 
-def risk_migration(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def risk_migration(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+                   model_dir: str | None = None) -> DataFrame:
     """Label moves of customers scored in consecutive quarters q and q + 1."""
-    p = predictions(spark, root, model_version).select(
+    p = predictions(spark, root, model_version, model_dir=model_dir).select(
         "customer_id", "quarter_order", "delinquency_label")
     nxt = p.select("customer_id", (F.col("quarter_order") - 1).alias("quarter_order"),
                    F.col("delinquency_label").alias("to_label"))
@@ -50,22 +53,24 @@ def risk_migration(spark: SparkSession, root: str, model_version: str = DEFAULT_
 
 
 def reason_by_peer_group(spark: SparkSession, root: str,
-                         model_version: str = DEFAULT_MODEL) -> DataFrame:
+                         model_version: str = DEFAULT_MODEL,
+                         model_dir: str | None = None) -> DataFrame:
     """Latest risk reasons counted per peer group (borrowers only; null group kept)."""
-    latest = latest_predictions(spark, root, model_version)
+    latest = latest_predictions(spark, root, model_version, model_dir=model_dir)
     borrowers = read_table(spark, root, "borrowers").select("customer_id", "peer_group")
     return (latest.join(borrowers, "customer_id")
             .groupBy("peer_group", "reason").agg(F.count(F.lit(1)).alias("customers")))
 
 
 def loan_risk_watchlist(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
-                        top: int = 100) -> DataFrame:
+                        top: int = 100,
+                        model_dir: str | None = None) -> DataFrame:
     """The active loans with the most remaining principal among currently flagged customers.
 
     ``orderBy().limit()`` runs as a per-partition top-k followed by a merge of
     at most ``top`` rows per partition; ranks are numbered over those rows.
     """
-    latest = latest_predictions(spark, root, model_version).filter(
+    latest = latest_predictions(spark, root, model_version, model_dir=model_dir).filter(
         F.col("delinquency_label") == 1).select("customer_id", "delinquency_probability")
     loans = read_table(spark, root, "loan_accounts").filter(F.col("status") == "ACTIVE").select(
         "loan_id", "customer_id", "remaining_principal")
@@ -76,11 +81,11 @@ def loan_risk_watchlist(spark: SparkSession, root: str, model_version: str = DEF
                           "customer_id", "remaining_principal", "delinquency_probability")
 
 
-def _labelled_scores(spark: SparkSession, root: str, versions: list[str]) -> DataFrame:
+def _labelled_scores(spark: SparkSession, root: str, versions: list[str], model_dir: str | None = None) -> DataFrame:
     valid = valid_current(spark, root).filter(F.col("is_delinquent").isNotNull())
     frames = []
     for v in versions:
-        model = load_risk_model(spark, root, v)
+        model = load_risk_model(spark, root, v, model_dir=model_dir)
         frames.append(with_probability(valid, model).select(
             F.lit(v).alias("model_version"), "is_delinquent", "probability"))
     out = frames[0]
@@ -111,9 +116,10 @@ def evaluate_risk_model(spark: SparkSession, root: str, threshold: float = THRES
                        "model_version", "left")
 
 
-def threshold_sweep(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def threshold_sweep(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+                    model_dir: str | None = None) -> DataFrame:
     """Flagged counts, precision and recall of one model version at thresholds 0.05 ... 0.95."""
-    scores = _labelled_scores(spark, root, [model_version])
+    scores = _labelled_scores(spark, root, [model_version], model_dir)
     grid = F.array(*[F.lit(round(0.05 * i, 2)) for i in range(1, 20)])
     pos = F.col("is_delinquent") == 1
     # Scores are counted once by how many thresholds they exceed; those few counts are then added up per threshold.

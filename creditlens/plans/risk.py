@@ -127,8 +127,9 @@ def predict(valid: DataFrame, model: RiskModel) -> DataFrame:
     return explain_risk(labelled)
 
 
-def predictions(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
-    model = load_risk_model(spark, root, model_version)
+def predictions(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+                model_dir: str | None = None) -> DataFrame:
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
     return predict(valid_current(spark, root), model).select(*PREDICTION_COLUMNS)
 
 
@@ -162,17 +163,19 @@ def read_encodings(spark: SparkSession, root: str, model_version: str = DEFAULT_
     return invert_doc(read_table(spark, root, "encoding_docs"), model_version)
 
 
-def encode_categories(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def encode_categories(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+                      model_dir: str | None = None) -> DataFrame:
     """Quarter labels of valid snapshots replaced by dictionary codes (-1 when unseen)."""
-    model = load_risk_model(spark, root, model_version)
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
     valid = valid_current(spark, root)
     return feat.encode_categories(valid, model.lookup).select(
         "customer_id", "quarter_order", F.col("BAS_YH_code").cast("int").alias("BAS_YH_code"))
 
 
-def prepare_features(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def prepare_features(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+                     model_dir: str | None = None) -> DataFrame:
     """The ordered float32 model input of every valid snapshot."""
-    model = load_risk_model(spark, root, model_version)
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
     return feat.prepare_features(valid_current(spark, root), model.lookup)
 
 
@@ -198,9 +201,10 @@ def prediction_contributions(spark: SparkSession, root: str, model_version: str
     return contributions(stored, walk, model.names, SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "feature", "contribution", "base", "rank")
 
 
-def label_risk_query(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def label_risk_query(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+                     model_dir: str | None = None) -> DataFrame:
     """Prediction fields (rounded probability, label, threshold, version) per valid snapshot."""
-    scored = score_risk(spark, root, model_version)
+    scored = score_risk(spark, root, model_version, model_dir=model_dir)
     return label_risk(scored, model_version).select(
         "customer_id", "quarter_order", "delinquency_probability", "delinquency_label",
         "threshold", "model_version")
@@ -213,9 +217,10 @@ def risk_spending_ratio(spark: SparkSession, root: str) -> DataFrame:
         spending_ratio("TOT_USE_AM", "salary").alias("spending_ratio"))
 
 
-def explain_risk_query(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def explain_risk_query(spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL,
+                       model_dir: str | None = None) -> DataFrame:
     """Reason code, ratio percent and explanation of each prediction."""
-    model = load_risk_model(spark, root, model_version)
+    model = load_risk_model(spark, root, model_version, model_dir=model_dir)
     return predict(valid_current(spark, root), model).select(
         "customer_id", "quarter_order", "reason", "ratio_pct", "explanation")
 

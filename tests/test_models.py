@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from creditlens.operators.features import encode_categories
 from creditlens.sources.encodings import encoding_lookup
 from creditlens.operators import scoring
+from creditlens.plans import replay, reports, whatif
 from creditlens.plans.models import export_trees, train_risk_model
-from creditlens.plans.risk import risk_scoring_job, score_risk
+from creditlens.plans.risk import latest_customer_risk, risk_scoring_job, score_risk
 from creditlens.sources.tables import SCHEMAS
 
 
@@ -50,3 +51,14 @@ def test_score_with_trained_models(spark, sf0001, scratch):
     records = risk_scoring_job(spark, sf0001, second, out_dir=f"{out}/scores", model_dir=out).collect()
     assert {r.model_version for r in records} == {second}
     assert all(abs(float(r.delinquency_probability) - two[r.customer_id, r.quarter_order]) < 0.01 for r in records)
+
+
+def test_scoring_jobs_take_trained_models(spark, sf0001, scratch):
+    """A trained version is unknown among the input tables, so each job must find it in the folder of models."""
+    version = train_risk_model(spark, sf0001, out_dir=scratch, max_iter=2).first().model_version
+    scored = {(r.customer_id, r.quarter_order): r.probability for r in score_risk(spark, sf0001, version, model_dir=scratch).collect()}
+    latest = latest_customer_risk(spark, sf0001, version, model_dir=scratch).collect()
+    assert latest and all(abs(scored[r.customer_id, r.quarter_order] - r.delinquency_probability) < 0.0001 for r in latest)
+    for job in (whatif.what_if_job, whatif.stress_test_grid, reports.threshold_sweep, reports.portfolio_risk_by_quarter,
+                replay.predict_request_replay, replay.simulation_request_replay):
+        assert job(spark, sf0001, version, model_dir=scratch).count() > 0, job
