@@ -65,9 +65,6 @@ def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     host = F.lower(F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = read_table(spark, root, "pages").select(
         "page_id", F.when(host != "", host).alias("host"), page_lines("html").alias("text"))
-    pages = scratch(pages, "page-text")
-    before = pages.select("page_id", F.size(_lines("text")).alias("n_lines"))
-    clean = drop_boilerplate(pages)
-    return (clean.join(before, "page_id", "left")
-            .select("page_id", "host", "text", F.col("n_lines").cast("long").alias("lines_before"),
-                    F.when(F.col("text") == "", 0).otherwise(F.size(_lines("text"))).cast("long").alias("lines_after")))
+    pages = scratch(pages.withColumn("lines_before", F.size(_lines("text")).cast("long")), "page-text")
+    after = F.when(F.col("text") == "", 0).otherwise(F.size(_lines("text"))).cast("long")
+    return drop_boilerplate(pages).select("page_id", "host", "text", "lines_before", after.alias("lines_after"))

@@ -81,9 +81,11 @@ def curriculum_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def training_order(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents as training reads them: repeated or left out as the mix says, range-sorted by position.
 
-    Documents stay whole, so a source may exceed its target by less than one document.
+    Documents stay whole, so a source may exceed its target by less than one document.  Rows with a repeated id stand
+    side by side in the mix, and all of them are read like the one that is read most.
     """
-    reads = mix.select(F.col("id").alias("_mix_id"), F.inline("copies").alias("_copy", "_words", "_position"))
+    most = mix.groupBy(F.col("id").alias("_mix_id")).agg(F.max(F.struct(F.size("copies").alias("times"), "copies"))["copies"].alias("_copies"))
+    reads = most.select("_mix_id", F.inline("_copies").alias("_copy", "_words", "_position"))
     return (docs.join(reads, docs[id_col].eqNullSafe(reads["_mix_id"]))
             .orderBy("_position", "_mix_id", "_copy").select(*[docs[c] for c in docs.columns]))
 

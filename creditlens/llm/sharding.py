@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import read_table, running_total, scratch, text_or_empty
+from creditlens.llm.common import free_name, read_table, running_total, scratch, text_or_empty
 
 
 def interleaved_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
@@ -41,11 +41,20 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id",
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write the documents below ``path``, one folder per shard, ordered by slot."""
-    where = placed.select(F.col("id").alias("_placed_id"), "shard", "slot")
-    (docs.drop("shard", "slot").join(where, F.col(id_col) == F.col("_placed_id")).drop("_placed_id")
-     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Write the documents below ``path``, one folder per shard, ordered by slot.
+
+    Every row is written once, with all its columns and its slot.  Rows with a
+    repeated id, or without one, go where the first of them goes.  The folders
+    are named ``shard=N``; if the table has a column ``shard`` or ``slot``
+    itself, the new one's name gets underscores.
+    """
+    shard, slot, key = free_name(docs, "shard"), free_name(docs, "slot"), free_name(docs, "_placed_id")
+    where = (placed.groupBy(F.col("id").alias(key)).agg(F.min(F.struct("shard", "slot")).alias(slot))
+             .select(key, F.col(slot)["shard"].alias(shard), F.col(slot)["slot"].alias(slot)))
+    strings = [c for c in docs.columns if docs.schema[c].dataType.typeName() == "string"]
+    (docs.join(where, docs[id_col].eqNullSafe(where[key])).drop(key)
+     .repartitionByRange(shard, slot, F.xxhash64(id_col, *strings))  # the hash spreads rows that share a slot
+     .sortWithinPartitions(shard, slot).write.partitionBy(shard).parquet(path))
 
 
 def shard_plan(spark: SparkSession, root: str) -> DataFrame:

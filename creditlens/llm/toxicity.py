@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import read_table, scratch
+from creditlens.llm.common import free_name, read_table, scratch
 
 #: Letters of other scripts, digits and signs that stand in for Latin letters.  ``l`` is folded to ``i`` because ``1``
 #: and ``|`` may mean either.
@@ -25,7 +26,8 @@ LOOK_ALIKES = {
     "ѕ": "s", "$": "s", "5": "s", "т": "t", "τ": "t", "7": "t", "υ": "u", "ν": "v", "ѵ": "v", "ԝ": "w", "ω": "w", "х": "x",
     "χ": "x", "у": "y", "γ": "y",
 }
-STEMS = range(3, 9)
+STEMS = range(3, 9)  # letters
+PHRASES = (2, 3)  # words
 
 
 class _Folding(dict):
@@ -53,8 +55,8 @@ def fold(text: str | None) -> str:
 class Lexicon:
     """Stems and phrases with their weights, and how three figures of a text turn into a score.
 
-    An entry begins at the start of a word.  Where several begin at one word,
-    the longest counts, so an entry of weight 0 is an exception to shorter ones.
+    An entry begins at the start of a word.  An entry of weight 0 is an exception: what it covers does not count.  Of
+    the other entries that begin at one word, the longest counts.
     """
 
     weights: dict[str, float] = field(default_factory=dict)
@@ -70,29 +72,52 @@ class Lexicon:
         return automaton
 
 
+def counting_entries(folded: str, matcher: ahocorasick.Automaton | None) -> dict[int, float]:
+    """Weight of the entry that counts at each place of a folded text; a place is the blank before a word."""
+    found = sorted((end - size, -end, weight) for end, (size, weight) in (matcher.iter(folded) if matcher else ()))
+    counting: dict[int, float] = {}
+    covered = -1  # where the exceptions so far end
+    for start, end, weight in found:
+        if weight == 0:
+            covered = max(covered, -end)
+        elif -end > covered:
+            counting.setdefault(start, weight)
+    return counting
+
+
 def figures(text: str | None, matcher: ahocorasick.Automaton | None) -> tuple[float, float, float]:
     """Largest weight, and the sum of weights for a text of its length, damped in two ways."""
     folded = fold(text)
-    longest: dict[int, tuple[int, float]] = {}
-    for end, (size, weight) in matcher.iter(folded) if matcher else ():
-        start = end - size
-        if size > longest.get(start, (0, 0))[0]:
-            longest[start] = size, weight
-    total = sum(weight for _, weight in longest.values())
-    words = folded.count(" ") - 1
-    return max((w for _, w in longest.values()), default=0.0), math.log1p(total), 10 * total / (10 + words)
-
-
-def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Labelled texts of each class that have a stem, or a whole word (with a blank after it), counted by batch."""
-    for batch in batches:
-        counts = Counter(), Counter()
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            words = fold(text).split()
-            found = {w[:k] for w in set(words) for k in STEMS if k <= len(w)} | {w + " " for w in set(words)}
-            counts[toxic].update(found)
-        terms = list(counts[0].keys() | counts[1].keys())
-        yield pd.DataFrame({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
+    weights = counting_entries(folded, matcher).values()
+    total, words = sum(weights), folded.count(" ") - 1
+    return max(weights, default=0.0), math.log1p(total), 10 * total / (10 + words)
+
+
+def _stems_and_words(folded: str) -> set[str]:
+    """Beginnings of a text's words, and its whole words with a blank after them."""
+    words = set(folded.split())
+    return {w[:k] for w in words for k in STEMS if k <= len(w)} | {w + " " for w in words}
+
+
+def _phrases_around(folded: str, matcher: ahocorasick.Automaton) -> set[str]:
+    """Phrases of two and three words, with a blank after them, that hold a word where an entry counts."""
+    places, words = counting_entries(folded, matcher), folded.split()
+    starts = accumulate((len(w) + 1 for w in words), initial=0)
+    hits = [k for k, start in enumerate(starts) if start in places]
+    return {" ".join(words[a : a + n]) + " " for k in hits for n in PHRASES for a in range(max(0, k - n + 1), k + 1) if a + n <= len(words)}
+
+
+def _term_counts(terms_of: Callable[[], Callable[[str], set[str]]]):
+    """Labelled texts of each class that have a term, counted by batch; ``terms_of`` is called once in each task."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms_in = terms_of()
+        for batch in batches:
+            counts = Counter(), Counter()
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                counts[toxic].update(terms_in(fold(text)))
+            terms = list(counts[0].keys() | counts[1].keys())
+            yield pd.DataFrame({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
+    return count
 
 
 def _fit_scale(x: np.ndarray, y: np.ndarray, steps: int = 40) -> tuple[float, ...]:
@@ -108,14 +133,18 @@ def _fit_scale(x: np.ndarray, y: np.ndarray, steps: int = 40) -> tuple[float, ..
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "toxic", sample: int = 20_000, entries: int = 5_000, least: int = 3) -> Lexicon:
+                  label_col: str = "toxic", sample: int = 20_000, least: int = 3) -> Lexicon:
     """Learn stems, exceptions and the scale from labelled texts.
 
-    At most ``sample`` labelled rows are used, chosen by a hash of the id, and
-    at most ``entries`` stems; these bound what the driver holds.  A stem needs
-    ``least`` toxic texts and must be far more frequent among them.  A longer
-    form of a stem that clean texts use becomes an exception.  Rows without a
-    label are left out; without toxic rows every text scores low.
+    At most ``sample`` labelled rows are used, chosen by a hash of the id.  This
+    bounds what the driver holds: every entry occurs in ``least`` of these texts.
+    A stem must be far more frequent in toxic texts.  Exceptions are longer
+    forms of a stem, and phrases of two or three words around one, that clean
+    texts use more than toxic ones.
+
+    Rows without a label, or whose id has no text, are left out, and repeated
+    rows count as often as they occur.  Without toxic or without clean rows
+    every text scores low.
     """
     chosen = (labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("id"), "id").limit(sample))
@@ -128,20 +157,29 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     def share(column: str):
         return (F.col(column) + 0.5) / (of[int(column == "toxic")] + 1)
 
-    terms = scratch(rows.mapInPandas(_stem_counts, "term string, clean long, toxic long").groupBy("term")
-                    .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-                    .withColumn("weight", F.log(share("toxic") / share("clean"))), "toxicity-terms")
-    toxic = terms.filter((F.col("toxic") >= least) & (F.col("weight") > 2)).orderBy(F.desc("toxic"), "term").limit(entries)
+    def weighed(terms_of: Callable[[], Callable[[str], set[str]]]) -> DataFrame:
+        return (rows.mapInPandas(_term_counts(terms_of), "term string, clean long, toxic long").groupBy("term")
+                .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+                .withColumn("weight", F.log(share("toxic") / share("clean"))))
+
+    harmless = (F.col("weight") < 0) & (F.col("clean") >= least)
+    terms = scratch(weighed(lambda: _stems_and_words), "toxicity-terms")
+    toxic = terms.filter((F.col("toxic") >= least) & (F.col("weight") > 2))
     weights = {r.term: r.weight for r in toxic.collect()}
-    stems = F.broadcast(toxic.select(F.rtrim("term").alias("stem")).distinct())
-    harmless = (terms.filter((F.col("weight") < 0) & (F.col("clean") >= least) & F.col("term").endswith(" "))
-                .withColumn("stem", F.explode(F.array(*[F.substring("term", 1, k) for k in STEMS])))
-                .join(stems, "stem", "left_semi").select("term", "clean").distinct()
-                .orderBy(F.desc("clean"), "term").limit(entries))
-    weights |= {r.term: 0.0 for r in harmless.collect()}
+    stems = toxic.select(F.rtrim("term").alias("stem")).distinct()
+    words = (terms.filter(harmless & F.col("term").endswith(" "))
+             .withColumn("stem", F.explode(F.array(*[F.substring("term", 1, k) for k in STEMS])))
+             .join(stems, "stem", "left_semi").select("term").distinct())
+    weights |= {r.term: 0.0 for r in words.collect()}
     # A stem adds nothing where a shorter one has about its weight.
     short = {t: w for t, w in weights.items() if w == 0 or not any(weights.get(t[:k], 0) >= w - 0.5 for k in STEMS if k < len(t))}
     lexicon = Lexicon(short)
+    if short:
+        def around() -> Callable[[str], set[str]]:
+            matcher = Lexicon(short).matcher()
+            return lambda folded: _phrases_around(folded, matcher)
+
+        lexicon = Lexicon(short | {r.term: 0.0 for r in weighed(around).filter(harmless).select("term").collect()})
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = lexicon.matcher()
@@ -155,7 +193,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def toxicity_scores(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", out: str = "score") -> DataFrame:
-    """Add the toxicity of every whole text, from 0 to 1; null texts score like empty ones.  There is no shuffle."""
+    """Add the toxicity of every whole text, from 0 to 1, as the last column.  There is no shuffle.
+
+    Null texts score like empty ones, and equal texts alike.  If the table has a
+    column named ``out``, that stays, and the new one's name gets underscores.
+    """
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -164,7 +206,7 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", o
             sums = [base + sum(a * b for a, b in zip(scale, figures(t, matcher))) for t in texts]
             yield pd.Series([1 / (1 + math.exp(-max(-30.0, min(30.0, s)))) for s in sums], dtype=float)
 
-    return docs.withColumn(out, score(F.col(text_col).cast("string")))
+    return docs.withColumn(free_name(docs, out), score(F.col(text_col).cast("string")))
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
