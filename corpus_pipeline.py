@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.bpe import bpe_round_trip
-from creditlens.llm.common import read_table, scratch
+from creditlens.llm.common import free_name, read_table, scratch
 from creditlens.llm.line_dedup import drop_boilerplate
 from creditlens.llm.mixing import curriculum_mix, training_order
 from creditlens.llm.near_dedup import near_duplicates
@@ -23,7 +23,8 @@ from creditlens.llm.toxicity import learn_lexicon, toxicity_scores
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a lexicon learned from the labelled ones finds more likely harmless than toxic."""
     lexicon = learn_lexicon(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity_scores(docs, lexicon, out="_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
+    score = free_name(docs, "_toxicity")
+    return toxicity_scores(docs, lexicon, out=score).filter(F.col(score) < 0.5).drop(score)
 
 
 def drop_source_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
