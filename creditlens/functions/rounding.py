@@ -8,12 +8,13 @@ double instead, which differs near ties.
 
 ``round_exact`` reproduces Python's result with JVM expressions only:
 
-* the double is read as a decimal (its shortest decimal text);
+* whole units and the fraction ``f`` below one are split, which is exact, and
+  each is read as a decimal (its shortest decimal text);
 * if that text is not exactly halfway between two results, ordinary rounding
   is already right, because the exact binary value lies on the same side;
-* at a textual tie ``T / 10**(n+1)``, the sign of ``x * 10**(n+1) - T`` is
+* at a textual tie, where ``f`` reads ``T / 10**(n+1)``, the sign of ``f * 10**(n+1) - T`` is
   found exactly with an error-free product (Veltkamp/Dekker ``TwoProduct``):
-  ``p + e == x * c`` exactly, ``p - T`` is exact by Sterbenz's lemma, and the
+  ``p + e == f * c`` exactly, ``p - T`` is exact by Sterbenz's lemma, and the
   rounded sum ``(p - T) + e`` keeps the sign of the exact one.  An exact tie
   goes to the even neighbour, as in Python.
 
@@ -46,20 +47,21 @@ def round_exact_sql(x: str, places: int) -> str:
         raise ValueError("places must be between 0 and 10")
     v = f"CAST(({x}) AS DOUBLE)"
     a = f"abs({v})"
-    d = f"try_cast({a} AS DECIMAL(38,18))"
+    f = f"({a} % 1.0D)"
+    d = f"(try_cast({a} - {f} AS DECIMAL(20,0)) + CAST({f} AS DECIMAL(17,17)))"
     scaled = f"({d} * CAST({10 ** places} AS DECIMAL(12,0)))"
     low = f"floor({scaled})"
     tie = f"(({scaled} - {low}) = CAST(0.5 AS DECIMAL(2,1)))"
     c = float(10 ** (places + 1))
     c_hi, c_lo = _split(c)
-    ca = f"({a} * {_d(_SPLITTER)})"
-    a_hi = f"({ca} - ({ca} - {a}))"
-    a_lo = f"({a} - {a_hi})"
-    prod = f"({a} * {_d(c)})"
-    err = (f"((({a_hi} * {_d(c_hi)} - {prod}) + {a_hi} * {_d(c_lo)} + {a_lo} * {_d(c_hi)})"
-           f" + {a_lo} * {_d(c_lo)})")
-    diff = f"(({prod} - CAST({low} * 10 + 5 AS DOUBLE)) + {err})"
-    down = f"({a} < {_d(2.0 ** 52 / c)} AND ({diff} < 0 OR ({diff} = 0 AND {low} % 2 = 0)))"
+    cf = f"({f} * {_d(_SPLITTER)})"
+    f_hi = f"({cf} - ({cf} - {f}))"
+    f_lo = f"({f} - {f_hi})"
+    prod = f"({f} * {_d(c)})"
+    err = (f"((({f_hi} * {_d(c_hi)} - {prod}) + {f_hi} * {_d(c_lo)} + {f_lo} * {_d(c_hi)})"
+           f" + {f_lo} * {_d(c_lo)})")
+    diff = f"(({prod} - CAST({low} % {10 ** places} * 10 + 5 AS DOUBLE)) + {err})"
+    down = f"({diff} < 0 OR ({diff} = 0 AND {low} % 2 = 0))"
     rounded = f"CASE WHEN {tie} AND {down} THEN {low} ELSE round({scaled}, 0) END"
     magnitude = (f"CAST(CAST({rounded} AS DECIMAL(38,{places})) / {10 ** places} "
                  f"AS DECIMAL(38,{places}))")
@@ -71,8 +73,7 @@ def round_exact_sql(x: str, places: int) -> str:
 def round_exact(x: str, places: int) -> Column:
     """Round a double (SQL expression ``x``) like Python's ``round``; returns decimal(38, places).
 
-    NaN and infinities give null; callers decide how to show them.  Ties are
-    resolved exactly for magnitudes below ``2**52 / 10**(places+1)``.
+    NaN and infinities give null; callers decide how to show them.
     """
     return F.expr(round_exact_sql(x, places))
 

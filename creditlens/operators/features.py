@@ -6,6 +6,8 @@ replace null/NaN/infinity with 0, then round each value to the nearest float32.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,21 @@ def sql_string(text: str) -> str:
 
 def _literal_map_sql(entries: dict[str, int]) -> str:
     if not entries:
-        return "map()"
+        return "CAST(map() AS MAP<STRING, INT>)"
     return "map(" + ", ".join(f"{sql_string(k)}, {int(v)}" for k, v in entries.items()) + ")"
 
 
 def encoded_sql(col: str, entries: dict[str, int]) -> str:
-    """Integer code of the exactly equal label; unseen or null gives -1."""
-    return f"coalesce(try_element_at({_literal_map_sql(entries)}, `{col}`), -1)"
+    """Integer code of the exactly equal label; unseen or null gives -1.
+
+    Spark searches a map entry by entry.  So the labels are dealt by checksum
+    over maps of some four entries, and a row is looked up in one of them.
+    """
+    maps: list[dict[str, int]] = [{} for _ in range(len(entries) // 4 + 1)]
+    for label, code in entries.items():
+        maps[zlib.crc32(label.encode()) % len(maps)][label] = code
+    dealt = f"crc32(CAST(CAST(`{col}` AS STRING) AS BINARY)) % {len(maps)}"
+    return f"coalesce(try_element_at(get(array({', '.join(map(_literal_map_sql, maps))}), CAST({dealt} AS INT)), `{col}`), -1)"
 
 
 def encoded(col: str, entries: dict[str, int]) -> Column:
@@ -51,7 +61,7 @@ def encode_categories(df: DataFrame, lookup: dict[str, dict[str, int]]) -> DataF
     """Add ``<feature>_code`` for every dictionary feature that is a column of ``df``.
 
     Dictionary features missing from the table are skipped.  The dictionary
-    is a small literal map, so the lookup is a projection with no join.
+    is part of the plan, so the lookup is a projection with no join.
     """
     cols = {f"{f}_code": encoded(f, entries) for f, entries in lookup.items() if f in df.columns}
     return df.withColumns(cols) if cols else df

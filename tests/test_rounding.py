@@ -15,6 +15,8 @@ def test_round_and_format_match_python(spark):
     values += [rng.randint(0, 100000) / 1000 for _ in range(2000)]
     values += [rng.random() for _ in range(2000)]
     values += [a / b for a in range(1, 60) for b in range(1, 40)]
+    values += [sign * rng.randint(0, 2 ** 53) / 2 ** bits for bits in range(0, 50) for sign in (1, -1) for _ in range(40)]
+    values += [float(f"{rng.randint(0, 10 ** digits)}.{rng.choice(['5', '05', '125', '005', '0005'])}") for digits in range(6, 18) for _ in range(80)]
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     rows = df.select("x", round_double("x", 2).alias("r2"), round_double("x", 4).alias("r4"),
                      format_fixed("x", 2).alias("f2"), format_fixed("x", 1).alias("f1"),
