@@ -5,8 +5,8 @@ A backend is a picklable object with a ``model_version`` and a
 (lists of ``{"role", "content"}``) and returning one output per transcript: a
 string, UTF-8 bytes, a transcript whose last message is the reply, or a dict
 with ``generated_text``.  Decoding is greedy, so re-running a task after an
-executor loss gives the same text.  Generation runs in ``mapInPandas`` on
-Arrow batches; a failing call is repeated with ever smaller parts of its batch,
+executor loss gives the same text.  Generation runs in ``mapInArrow``, and only
+some hundred transcripts at a time become Python objects; a failing call is repeated with ever smaller parts of its batch,
 so that only the failing row carries an ``error``.
 """
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from creditlens.functions.text import REPLACEMENT_CHAR, one_line
 
 MAX_NEW_TOKENS = 250
+MAX_TRANSCRIPTS = 500  # handed to a backend in one call
 MIN_COMMENT_CHARS = 5
 ERROR_PREFIX = "[LLM Error]"
 
@@ -123,21 +125,21 @@ def generate_text(df: DataFrame, backend, keys: list[str], messages: str = "mess
                            T.StructField("generated", T.StringType()),
                            T.StructField("error", T.StringType())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            raw = list(pdf[messages])
-            todo = [i for i, v in enumerate(raw) if v is not None]
-            transcripts = [_as_transcript(raw[i]) for i in todo]
-            texts: list[str | None] = [None] * len(raw)
-            errors: list[str | None] = [None] * len(raw)
-            for i, (text, error) in zip(todo, replies(backend, transcripts, max_new_tokens) if todo else []):
-                texts[i], errors[i] = text, error
-            out = pdf[keys].copy()
-            out["generated"] = texts
-            out["error"] = errors
-            yield out
-
-    return df.select(*keys, messages).mapInPandas(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, MAX_TRANSCRIPTS):
+                batch = whole.slice(start, MAX_TRANSCRIPTS)
+                raw = batch.column(len(keys)).to_pylist()
+                todo = [i for i, v in enumerate(raw) if v is not None]
+                transcripts = [_as_transcript(raw[i]) for i in todo]
+                texts: list[str | None] = [None] * len(raw)
+                errors: list[str | None] = [None] * len(raw)
+                for i, (text, error) in zip(todo, replies(backend, transcripts, max_new_tokens) if todo else []):
+                    texts[i], errors[i] = text, error
+                yield pa.RecordBatch.from_arrays([*batch.columns[:len(keys)], pa.array(texts, pa.string()), pa.array(errors, pa.string())],
+                                                 [*keys, "generated", "error"])
+
+    return df.select(*keys, messages).mapInArrow(run, schema)
 
 
 def chat(system: Column, user: Column) -> Column:

@@ -112,3 +112,17 @@ def test_model_is_loaded_once_in_a_worker(spark, scratch):
     with open(f"{scratch}/loads") as notes:
         workers = notes.read().split()
     assert len(workers) == len(set(workers)) < 32
+
+
+def test_a_backend_gets_some_hundred_transcripts_at_a_time(spark):
+    class Counting:
+        model_version = "counting"
+
+        def generate(self, batch, max_new_tokens):
+            return [f"{m[-1]['content']} of {len(batch)}" for m in batch]
+
+    chats = spark.range(0, 2300, 1, 1).withColumn("messages", F.when(F.col("id") % 7 > 0, cm.chat(F.lit("made up"), F.col("id").cast("string"))))
+    got = {r.id: r.generated for r in cm.generate_text(chats, Counting(), ["id"]).collect()}
+    assert len(got) == 2300 and all((text is None) == (i % 7 == 0) for i, text in got.items())
+    answered = {i: text.split(" of ") for i, text in got.items() if text}
+    assert all(int(asked) == i and int(size) <= cm.MAX_TRANSCRIPTS for i, (asked, size) in answered.items())
